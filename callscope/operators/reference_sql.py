@@ -1,0 +1,87 @@
+"""DuckDB SQL that states what the operators return, written independently.
+
+Used only by tests to check the Spark plans against a second engine. Tables
+are registered as views under their own names. Pairing is an inequality join
+with ``min(seq)`` here, where the Spark operator uses a window.
+"""
+
+# Month abbreviations January to December, as a DuckDB list literal.
+_MONTHS = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
+_EVENT_RE = (
+    r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{1,2}), (\d{4}) @ "
+    r"(\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})"
+)
+
+
+def _event_time(col: str) -> str:
+    norm = f"regexp_replace({col}, '\\s+', ' ', 'g')"
+    g = [f"regexp_extract({norm}, '{_EVENT_RE}', {i})" for i in range(8)]
+    text = (
+        f"printf('%04d-%02d-%02d %02d:%02d:%02d.%s', {g[3]}::int, list_position({_MONTHS}, {g[1]}), "
+        f"{g[2]}::int, {g[4]}::int, {g[5]}::int, {g[6]}::int, rpad(left({g[7]}, 3), 3, '0'))"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({norm}, '{_EVENT_RE}') AND {g[6]}::int < 60 "
+        f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S.%g') END)"
+    )
+
+
+def _call_time(col: str) -> str:
+    pat = r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}):(\d{3})"
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '{pat}') AND regexp_extract({col}, '{pat}', 6)::int < 60 "
+        f"THEN try_strptime(regexp_replace({col}, '{pat}', '\\1-\\2-\\3 \\4:\\5:\\6.\\7'), "
+        f"'%Y-%m-%d %H:%M:%S.%g') END)"
+    )
+
+
+def _duration(col: str) -> str:
+    pat = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '{pat}') AND isfinite(TRY_CAST({col} AS DOUBLE)) "
+        f"THEN round(TRY_CAST({col} AS DOUBLE) * 1000, 6) END)"
+    )
+
+
+EVENT_TIME_SQL = _event_time("timestamp")
+
+# Typed calls from the processed export: one row per seq, bad values null.
+CALLS_SQL = f"""
+SELECT seq, {_call_time('timestamp')} AS timestamp, service_name, event_code, event_provider,
+       trace_id, transaction_id, message, callee, {_duration('call_duration')} AS duration_ms
+FROM (SELECT DISTINCT * FROM call_records)
+"""
+
+# Client lines with pairing, by brute force: the smallest later response seq.
+PAIRING_SQL = f"""
+WITH client AS (
+  SELECT *, contains(message, '->') AS is_request, contains(message, '<-') AS is_response,
+         {EVENT_TIME_SQL} AS event_time
+  FROM (SELECT DISTINCT * FROM log_lines)
+  WHERE contains(message, '-> Client') OR contains(message, '<- Client')
+), nxt AS (
+  SELECT q.seq, min(r.seq) AS response_seq
+  FROM client q JOIN client r
+    ON r.event_provider = q.event_provider AND r.seq > q.seq AND r.is_response
+  WHERE q.is_request
+  GROUP BY q.seq
+)
+SELECT c.*, n.response_seq, r.event_time AS response_time,
+       CAST(epoch_ms(r.event_time) - epoch_ms(c.event_time) AS DOUBLE) AS duration_ms
+FROM client c LEFT JOIN nxt n ON n.seq = c.seq LEFT JOIN client r ON r.seq = n.response_seq
+"""
+
+PAIR_CALLS_SQL = f"""
+SELECT seq, event_provider, is_request, is_response, response_seq, duration_ms
+FROM ({PAIRING_SQL})
+"""
+
+PREPARE_CALLS_SQL = f"""
+SELECT seq, event_time AS timestamp, service_name, event_code, event_provider, trace_id,
+       transaction_id, message, ingested_at, source_file,
+       CASE WHEN len(string_split(message, ':')) >= 3
+            THEN nullif(string_split(message, ':')[2], '') END AS callee,
+       duration_ms
+FROM ({PAIRING_SQL})
+WHERE is_request AND duration_ms IS NOT NULL
+"""
