@@ -1,0 +1,228 @@
+"""Jobs that write tables: preparation runs, exports, partitioned and upserted tables.
+
+Outputs go under the session's shared folder (``spark.checkpoint.dir``), one
+new folder per run, and each job returns its written table read back.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from callscope.functions.time import utc_date
+from callscope.operators import anomaly, critical_path, graph, prepare, quality, stats
+from callscope.plans.jobs import calls_of
+from callscope.session import run_folder
+from callscope.sources.calls import call_defects, load_calls
+from callscope.sources.export import read_calls_text, write_calls_text
+from callscope.sources.tables import read_call_records, read_log_lines
+from callscope.sources import upsert
+
+
+@dataclass
+class PreparationReport:
+    """What a preparation run read and wrote."""
+
+    source_rows: int
+    calls_written: int
+    target: str
+
+
+def run_preparation(lines: DataFrame, target: str, text: bool = False) -> PreparationReport:
+    """Prepare calls from raw lines and write them; counts come from observed metrics.
+
+    Writes Parquet, or the processed CSV export when ``text`` is true.
+    """
+    seen = Observation("lines_in")
+    made = Observation("calls_out")
+    counted = lines.observe(seen, F.count(F.lit(1)).alias("rows"))
+    calls = prepare.prepare_calls(counted).observe(made, F.count(F.lit(1)).alias("rows"))
+    if text:
+        write_calls_text(calls, target)
+    else:
+        calls.write.mode("overwrite").parquet(target)
+    return PreparationReport(int(seen.get["rows"]), int(made.get["rows"]), target)
+
+
+def prepare_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare the call table from raw lines, write it and read it back."""
+    target = run_folder(spark, "calls")
+    run_preparation(read_log_lines(spark, folder), target)
+    return spark.read.parquet(target)
+
+
+def export_calls_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prepared calls as the processed text export and read the text back."""
+    target = run_folder(spark, "calls-export")
+    write_calls_text(prepare.prepare_calls(read_log_lines(spark, folder)), target)
+    return read_calls_text(spark, target)
+
+
+def run_prepare_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare and export calls, load the export back and report the run with a summary."""
+    target = run_folder(spark, "calls-export")
+    report = run_preparation(read_log_lines(spark, folder), target, text=True)
+    loaded = load_calls(read_calls_text(spark, target))
+    summary = stats.dataset_summary(loaded)
+    return summary.select(
+        F.lit(report.source_rows).cast("bigint").alias("rows_in"),
+        F.lit(report.calls_written).cast("bigint").alias("rows_out"),
+        "num_records", "first_timestamp", "last_timestamp", "min_timestamp", "max_timestamp",
+    )
+
+
+def call_record_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export, write the typed table and, beside it, the rows that fail to parse."""
+    base = run_folder(spark, "calls-loaded")
+    records = read_call_records(spark, folder)
+    load_calls(records).write.mode("overwrite").parquet(f"{base}/calls")
+    call_defects(records).write.mode("overwrite").parquet(f"{base}/defects")
+    return spark.read.parquet(f"{base}/defects")
+
+
+def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the log with one row per line position and read it back."""
+    target = run_folder(spark, "log-lines")
+    prepare.dedupe_lines(read_log_lines(spark, folder)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the client lines that cannot pair (with reasons) and read them back."""
+    target = run_folder(spark, "quarantine")
+    client = prepare.client_lines(prepare.dedupe_lines(read_log_lines(spark, folder)))
+    quality.quarantine_bad_lines(client).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_calls_by_day(calls: DataFrame, target: str) -> None:
+    """Write calls partitioned by UTC request date, replacing only the days present."""
+    (
+        calls.withColumn("day", utc_date("timestamp"))
+        .repartition("day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(target)
+    )
+
+
+def write_calls_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare calls, write them by day and read the partitioned table back."""
+    target = run_folder(spark, "calls-by-day")
+    calls = prepare.prepare_calls(read_log_lines(spark, folder)).drop("ingested_at", "source_file")
+    write_calls_by_day(calls, target)
+    back = spark.read.parquet(target)
+    return back.select("seq", "day", *[c for c in back.columns if c not in ("seq", "day")])
+
+
+def daily_edge_history(calls: DataFrame) -> DataFrame:
+    """Calls and mean latency per UTC day and caller-callee edge."""
+    timed = calls.filter(
+        F.col("timestamp").isNotNull() & F.col("service_name").isNotNull() & F.col("callee").isNotNull()
+    ).withColumn("day", utc_date("timestamp"))
+    return timed.groupBy("day", "service_name", "callee").agg(
+        F.count(F.lit(1)).alias("calls"), F.avg("duration_ms").alias("avg_ms")
+    )
+
+
+def upsert_edge_history(calls: DataFrame, days: list[str], target: str) -> None:
+    """Recompute the given days and replace exactly those days' rows in ``target``.
+
+    Dynamic partition overwrite swaps whole day partitions at commit, so a
+    rerun replaces a day (edges absent from it disappear) and a stopped run
+    leaves the previous rows in place.
+    """
+    chosen = [F.lit(d).cast("date") for d in days]
+    rows = daily_edge_history(calls).filter(F.col("day").isin(*chosen))
+    (
+        rows.repartition("day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(target)
+    )
+
+
+def edge_history_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the daily edge history in several runs (out of order, one day twice)."""
+    target = run_folder(spark, "edge-history")
+    calls = calls_of(spark, folder).cache()
+    days = [
+        r[0].isoformat()
+        for r in daily_edge_history(calls).select("day").distinct().orderBy("day").collect()
+    ]
+    half = len(days) // 2
+    for batch in (days[half:], days[:half], days[:1]):
+        if batch:
+            upsert_edge_history(calls, batch, target)
+    calls.unpersist()
+    back = spark.read.parquet(target)
+    return back.select("day", "service_name", "callee", "calls", "avg_ms")
+
+
+def merge_call_records(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Upsert the export into a seq-keyed call table in seq-range batches, one twice."""
+    target = run_folder(spark, "call-table")
+    staging = run_folder(spark, "call-table-staging")
+    calls = load_calls(read_call_records(spark, folder))
+    bounds = calls.agg(F.min("seq"), F.max("seq")).first()
+    if bounds[0] is None:
+        upsert.merge_by_seq(spark, calls, target, staging)
+        return upsert.read_table(spark, target)
+    lo, hi = int(bounds[0]), int(bounds[1])
+    step = (hi - lo) // batches + 1
+    order = list(range(batches - 1, -1, -1)) + [batches // 2]
+    for i in order:
+        part = calls.filter((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+        upsert.merge_by_seq(spark, part, target, staging)
+    return upsert.read_table(spark, target)
+
+
+def serve_startup(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard start-up: load calls, list traces and callers, summarise.
+
+    The trace and caller lists are written as the start-up state; the
+    returned row holds the record count, time bounds and the incoming range.
+    """
+    state = run_folder(spark, "startup")
+    calls = load_calls(read_call_records(spark, folder)).cache()
+    stats.list_traces(calls).write.parquet(f"{state}/traces")
+    stats.list_services(calls).write.parquet(f"{state}/services")
+    summary = stats.dataset_summary(calls).crossJoin(graph.incoming_range(graph.dependency_edges(calls)))
+    summary.write.parquet(f"{state}/summary")
+    calls.unpersist()
+    return spark.read.parquet(f"{state}/summary")
+
+
+def latency_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-edge, per-hour-of-day latency baseline and the calls that deviate from it."""
+    return anomaly.flag_latency_anomalies(calls_of(spark, folder))
+
+
+def trace_critical_path(spark: SparkSession, folder: str) -> DataFrame:
+    """For every trace, the chain of calls that bounds its end-to-end latency."""
+    return critical_path.critical_paths(calls_of(spark, folder))
+
+
+__all__ = [
+    "PreparationReport",
+    "call_record_defects",
+    "daily_edge_history",
+    "dedupe_log_lines",
+    "edge_history_daily_upsert",
+    "export_calls_text",
+    "latency_anomaly_model",
+    "merge_call_records",
+    "prepare_calls",
+    "quarantine_bad_lines",
+    "run_preparation",
+    "run_prepare_and_summarize",
+    "serve_startup",
+    "trace_critical_path",
+    "upsert_edge_history",
+    "write_calls_by_day",
+    "write_calls_by_day_job",
+]
