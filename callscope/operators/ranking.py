@@ -60,3 +60,23 @@ def top_k_per_group(
         )
     final = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(name, F.row_number().over(final)).filter(F.col(name) <= k)
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, name: str, bucket_bits: int = 16) -> DataFrame:
+    """Add ``name``: the largest ``value_col`` over rows with a smaller ``order_col``.
+
+    Order values must be unique. Rows are split into buckets of the order
+    key; a running max inside each bucket is combined with the max of all
+    earlier buckets, taken from a small table with one row per bucket.
+    """
+    keyed = df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
+    tops = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_top"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.withColumn("_carry", F.max("_top").over(earlier)).select("_bucket", "_carry")
+    inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.withColumn("_in", F.max(value_col).over(inside))
+        .join(carried, "_bucket")
+        .withColumn(name, F.greatest(F.col("_in"), F.col("_carry")))
+        .drop("_bucket", "_in", "_carry")
+    )

@@ -25,14 +25,18 @@ def dedupe_by_seq(df: DataFrame) -> DataFrame:
 
 
 def load_calls(records: DataFrame) -> DataFrame:
-    """Processed export to typed calls: time parsed as UTC, seconds to ms.
+    """Processed export to typed calls, one per ``seq``: time parsed as UTC, seconds to ms.
 
     Unparseable times and durations become null and the row stays. Ids stay
     text, nothing is trimmed and extra columns pass through.
     """
+    return type_calls(dedupe_by_seq(records))
+
+
+def type_calls(records: DataFrame) -> DataFrame:
+    """Row-wise part of :func:`load_calls` (no dedupe), usable on streams too."""
     typed = (
-        dedupe_by_seq(records)
-        .withColumn("timestamp", parse_call_time("timestamp"))
+        records.withColumn("timestamp", parse_call_time("timestamp"))
         .withColumn("duration_ms", seconds_to_ms("call_duration"))
         .drop("call_duration")
     )

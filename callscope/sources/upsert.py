@@ -23,8 +23,8 @@ BLOCK = "seq_block"
 DELETED = "_deleted"
 
 
-def _blocked(df: DataFrame) -> DataFrame:
-    return df.withColumn(BLOCK, F.shiftright(F.col("seq"), BLOCK_BITS))
+def _blocked(df: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    return df.withColumn(BLOCK, F.shiftright(F.col("seq"), bits))
 
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
@@ -40,15 +40,16 @@ def merge_by_seq(
     target: str,
     staging: str,
     deletes: DataFrame | None = None,
+    block_bits: int = BLOCK_BITS,
 ) -> None:
     """Upsert ``rows`` (one per seq after dropping copies) and delete ``deletes`` seqs.
 
     A deleted seq is kept as a tombstone row (``_deleted`` true) so its block
     is rewritten like any other; :func:`read_table` hides tombstones.
     """
-    rows = _blocked(rows.dropDuplicates(["seq"])).withColumn(DELETED, F.lit(False))
+    rows = _blocked(rows.dropDuplicates(["seq"]), block_bits).withColumn(DELETED, F.lit(False))
     if deletes is not None:
-        gone = _blocked(deletes.select("seq").distinct().join(rows.select("seq"), "seq", "left_anti"))
+        gone = _blocked(deletes.select("seq").distinct().join(rows.select("seq"), "seq", "left_anti"), block_bits)
         rows = rows.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
     if not path_exists(spark, target):
         _write(rows, target, dynamic=False)
@@ -65,6 +66,9 @@ def merge_by_seq(
     _write(spark.read.parquet(step), target, dynamic=True)
 
 
-def read_table(spark: SparkSession, target: str) -> DataFrame:
-    """The live rows of the call table, without bookkeeping columns."""
-    return spark.read.parquet(target).filter(~F.col(DELETED)).drop(BLOCK, DELETED)
+def read_table(spark: SparkSession, target: str, blocks: list[int] | None = None) -> DataFrame:
+    """The live rows of the table (optionally only some blocks), without bookkeeping columns."""
+    table = spark.read.parquet(target)
+    if blocks is not None:
+        table = table.filter(F.col(BLOCK).isin(blocks))
+    return table.filter(~F.col(DELETED)).drop(BLOCK, DELETED)

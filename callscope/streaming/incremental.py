@@ -1,0 +1,147 @@
+"""Keep the call table current as export files arrive, file by file.
+
+A new file can hold lines with smaller ``seq`` than lines already seen, and a
+new response can become the next response of requests paired earlier. The
+state therefore keeps every client line, in blocks of ``seq``; per file the
+job recomputes only:
+
+* the blocks the file touches (all their requests re-pair inside the block),
+* per (provider, block), the first response, so a request whose block has no
+  later response finds the first one in a later block,
+* the requests whose response lies outside their own block ("open"
+  requests, including those still waiting), for the providers in the file.
+
+Every step is keyed and idempotent (upserts by ``seq``, rewritten blocks), and
+a file is recorded as processed only after its changes are in, so a stop at
+any point is repaired by processing the file again. Requests without a
+response stay pending (open) and out of the call table until one arrives.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from callscope.operators import prepare
+from callscope.session import path_exists, read_text_file, run_folder, write_text_file
+from callscope.sources import upsert
+from callscope.sources.tables import read_log_lines
+
+BLOCK = "_block"
+
+
+def _marker(state: str, name: str) -> str:
+    return f"{state}/processed/{hashlib.sha1(name.encode('utf-8')).hexdigest()}"
+
+
+def _answer(seq: str, time: str):
+    return F.struct(F.col(seq).alias("rseq"), F.col(time).alias("rtime"))
+
+
+def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, target: str, block_bits: int = 20) -> bool:
+    """Apply one export file's lines; False when the file was already processed."""
+    if read_text_file(spark, _marker(state, name)) is not None:
+        return False
+    prepare.check_log_columns(lines)
+    columns = [c for c in lines.columns]
+    client = (
+        prepare.with_event_time(prepare.client_lines(prepare.dedupe_lines(lines)))
+        .withColumn("is_request", prepare.is_request("message"))
+        .withColumn("is_response", prepare.is_response("message"))
+    )
+    store = f"{state}/lines"
+    upsert.merge_by_seq(spark, client, store, f"{state}/staging", block_bits=block_bits)
+
+    touched = [r[0] for r in client.select(F.shiftright("seq", block_bits)).distinct().collect()]
+    providers = client.filter(F.col("event_provider").isNotNull()).select("event_provider").distinct()
+    block_lines = upsert.read_table(spark, store, touched).withColumn(BLOCK, F.shiftright("seq", block_bits))
+
+    # First response per (provider, block): rewrite the touched blocks.
+    firsts = (
+        block_lines.filter(F.col("event_provider").isNotNull())
+        .groupBy("event_provider", BLOCK)
+        .agg(F.min(F.when(F.col("is_response"), _answer("seq", "event_time"))).alias("first"))
+    )
+    summary = f"{state}/summary"
+    (
+        firsts.repartition(BLOCK).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(summary)
+    )
+    later = Window.partitionBy("event_provider").orderBy(F.col(BLOCK).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = (
+        spark.read.parquet(summary)
+        .join(providers, "event_provider", "left_semi")
+        .withColumn("later", F.last("first", ignorenulls=True).over(later))
+        .select("event_provider", BLOCK, "later")
+    )
+
+    # Re-pair every request of the touched blocks inside its block.
+    ahead = Window.partitionBy("event_provider", BLOCK).orderBy(F.col("seq").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = (
+        block_lines.withColumn("_a", F.when(F.col("is_response"), _answer("seq", "event_time")))
+        .withColumn("local", F.last("_a", ignorenulls=True).over(ahead))
+        .filter(F.col("is_request") & F.col("event_provider").isNotNull())
+        .drop("_a")
+    )
+    # Open requests elsewhere (their block unchanged) of the providers in this file.
+    open_path = f"{state}/open"
+    reopened = None
+    if path_exists(spark, open_path):
+        reopened = (
+            upsert.read_table(spark, open_path)
+            .filter(~F.shiftright("seq", block_bits).isin(touched))
+            .join(providers, "event_provider", "left_semi")
+        )
+        reopened = (
+            upsert.read_table(spark, store)
+            .join(reopened.select("seq"), "seq", "left_semi")
+            .withColumn(BLOCK, F.shiftright("seq", block_bits))
+            .withColumn("local", F.lit(None).cast(local.schema["local"].dataType))
+        )
+    affected = local if reopened is None else local.unionByName(reopened)
+    resolved = affected.join(carry, ["event_provider", BLOCK], "left").withColumn(
+        "_found", F.coalesce("local", "later")
+    )
+    duration = (F.unix_millis(F.col("_found.rtime")) - F.unix_millis(F.col("event_time"))).cast("double")
+    outcome = resolved.withColumn("duration_ms", duration)
+
+    calls = prepare.with_callee(
+        outcome.filter(F.col("duration_ms").isNotNull()).withColumn("timestamp", F.col("event_time"))
+    ).select(*[c for c in columns if c != "callee"], "callee", "duration_ms")
+    dropped = outcome.filter(F.col("duration_ms").isNull()).select("seq")
+    upsert.merge_by_seq(spark, calls, target, f"{state}/staging", deletes=dropped)
+
+    # Requests answered outside their own block (or not yet) stay open.
+    still_open = outcome.filter(F.col("local").isNull()).select("seq", "event_provider")
+    closed = outcome.filter(F.col("local").isNotNull()).select("seq")
+    upsert.merge_by_seq(spark, still_open, open_path, f"{state}/staging", deletes=closed, block_bits=block_bits)
+
+    write_text_file(spark, _marker(state, name), name)
+    return True
+
+
+def export_files(lines: DataFrame) -> list[str]:
+    """Export files in ascending order of their smallest ``seq`` (a short list)."""
+    order = lines.groupBy("source_file").agg(F.min("seq").alias("first")).orderBy("first", "source_file")
+    return [r[0] for r in order.collect()]
+
+
+def run_incremental(spark: SparkSession, lines: DataFrame, state: str, block_bits: int = 20) -> DataFrame:
+    """Process every export file of ``lines`` not yet recorded in ``state``."""
+    target = f"{state}/calls"
+    for name in export_files(lines):
+        process_file(spark, lines.filter(F.col("source_file") == name), name, state, target, block_bits)
+    if not path_exists(spark, target):
+        return prepare.prepare_calls(lines.limit(0))
+    return upsert.read_table(spark, target)
+
+
+def prepare_calls_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the call table file by file from a folder's log lines."""
+    return run_incremental(spark, read_log_lines(spark, folder), run_folder(spark, "incremental"))
