@@ -85,3 +85,305 @@ SELECT seq, event_time AS timestamp, service_name, event_code, event_provider, t
 FROM ({PAIRING_SQL})
 WHERE is_request AND duration_ms IS NOT NULL
 """
+
+
+def _over_calls(body: str) -> str:
+    text = body.strip()
+    for lead in ("WITH RECURSIVE ", "WITH "):
+        if text.startswith(lead):
+            return f"{lead}calls AS ({CALLS_SQL}),\n{text[len(lead):]}"
+    return f"WITH calls AS ({CALLS_SQL})\n{text}"
+
+
+_EDGES = "SELECT service_name, callee, count(*) AS calls FROM calls WHERE service_name IS NOT NULL AND callee IS NOT NULL GROUP BY ALL"
+_NODES = f"SELECT service_name AS service FROM ({_EDGES}) UNION SELECT callee FROM ({_EDGES})"
+_INCOMING = f"""SELECT n.service, coalesce(sum(e.calls), 0)::BIGINT AS incoming_calls
+FROM ({_NODES}) n LEFT JOIN ({_EDGES}) e ON e.callee = n.service GROUP BY n.service"""
+_RANGE = f"""SELECT coalesce(min(c), 0)::BIGINT AS incoming_min, coalesce(max(c), 1)::BIGINT AS incoming_max
+FROM (SELECT callee, sum(calls) AS c FROM ({_EDGES}) GROUP BY callee)"""
+
+
+def _label(avg: str, code: str) -> str:
+    return f"{code} || ' (avg: ' || coalesce(printf('%.1f', {avg}), 'nan') || 'ms)'"
+
+
+def _within(ts: str, start: str, end: str) -> str:
+    return (
+        f"({ts} IS NOT NULL AND ({start} IS NULL OR epoch_ms({ts}) >= {start}::BIGINT * 1000) "
+        f"AND ({end} IS NULL OR epoch_ms({ts}) <= {end}::BIGINT * 1000))"
+    )
+
+
+# Quantile positions 1 + p (n - 1), interpolated linearly: DuckDB's quantile_cont.
+def _box(keys: str, source: str) -> str:
+    return f"""
+WITH v AS (SELECT {keys}, duration_ms AS v FROM {source} WHERE duration_ms IS NOT NULL),
+q AS (SELECT {keys}, count(*) AS n, min(v) AS min, max(v) AS max,
+        quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM v GROUP BY ALL)
+SELECT q.{keys.replace(', ', ', q.')}, q.n::BIGINT AS n, q.min, q.q1, q.median, q.q3, q.max,
+       min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS outliers
+FROM q JOIN v USING ({keys})
+GROUP BY ALL
+"""
+
+
+def _stats(keys: str, cond: str) -> str:
+    return _over_calls(f"""
+SELECT {keys}, count(*)::BIGINT AS calls, count(duration_ms)::BIGINT AS timed,
+       avg(duration_ms) AS avg_ms, min(duration_ms) AS min_ms, max(duration_ms) AS max_ms,
+       stddev_samp(duration_ms) AS stddev_ms,
+       quantile_cont(duration_ms, 0.5) AS p50_ms, quantile_cont(duration_ms, 0.95) AS p95_ms,
+       quantile_cont(duration_ms, 0.99) AS p99_ms
+FROM calls WHERE {cond} GROUP BY ALL""")
+
+
+# Depth per scope as a recursive walk over distinct edges; UNION removes repeated
+# (scope, node, depth) rows and the level cap (above any shortest path in a
+# scope) stops cycles, so the minimum depth is the fewest hops.
+def _depths(scope: str, source: str) -> str:
+    return f"""
+WITH RECURSIVE sc AS (SELECT * FROM {source} WHERE {scope} IS NOT NULL),
+edges AS (SELECT DISTINCT {scope}, service_name AS src, callee AS dst FROM sc WHERE callee IS NOT NULL),
+roots AS (SELECT DISTINCT {scope}, service_name AS node FROM sc
+          WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.{scope} = sc.{scope} AND e.dst = sc.service_name)),
+walk({scope}, node, depth) AS (
+  SELECT {scope}, node, 0 FROM roots
+  UNION
+  SELECT e.{scope}, e.dst, w.depth + 1
+  FROM walk w JOIN edges e ON e.{scope} = w.{scope} AND e.src IS NOT DISTINCT FROM w.node
+  WHERE w.depth < 64
+)
+SELECT {scope}, node AS service, min(depth)::INT AS depth FROM walk WHERE node IS NOT NULL GROUP BY ALL
+"""
+
+
+def _graph_nodes(scope: str, source: str) -> str:
+    return f"""
+WITH d AS ({_depths(scope, source)}),
+n AS (SELECT DISTINCT {scope}, s AS service FROM (
+        SELECT {scope}, unnest([service_name, callee]) AS s FROM {source} WHERE {scope} IS NOT NULL)
+      WHERE s IS NOT NULL)
+SELECT n.{scope}, n.service, coalesce(d.depth, 0)::INT AS depth, d.depth IS NOT NULL AS reachable
+FROM n LEFT JOIN d USING ({scope}, service)
+"""
+
+
+_REQ = "(SELECT * FROM view_requests)"
+
+
+def _selected(view: str, on: list[str], required: list[str]) -> str:
+    cond = " AND ".join([f"r.view = '{view}'"] + [f"r.{c} IS NOT NULL" for c in required])
+    match = " AND ".join(f"c.{k} = r.{k}" for k in on)
+    return (
+        f"(SELECT r.request_id, c.* FROM {_REQ} r JOIN calls c ON {match} "
+        f"WHERE {cond} AND {_within('c.timestamp', 'r.start_s', 'r.end_s')})"
+    )
+
+
+ORACLES = {
+    "load_calls": CALLS_SQL,
+    "pair_calls": PAIR_CALLS_SQL,
+    "prepare_calls": PREPARE_CALLS_SQL,
+    "client_lines": """SELECT DISTINCT * FROM log_lines
+        WHERE contains(message, '-> Client') OR contains(message, '<- Client')""",
+    "with_event_time": f"SELECT DISTINCT seq, timestamp, {EVENT_TIME_SQL} AS event_time FROM log_lines",
+    "with_callee": """SELECT DISTINCT seq, message,
+        CASE WHEN len(string_split(message, ':')) >= 3 THEN nullif(string_split(message, ':')[2], '') END AS callee
+        FROM log_lines WHERE contains(message, '-> Client') OR contains(message, '<- Client')""",
+    "dedupe_log_lines": "SELECT DISTINCT * FROM log_lines",
+    "in_time_range": _over_calls(f"SELECT * FROM calls WHERE {_within('timestamp', '1741132800', '1741219199')}"),
+    "select_calls": _over_calls("SELECT * FROM calls WHERE service_name = 'checkout' AND callee = 'payments'"),
+    "call_table": _over_calls(
+        "SELECT trace_id, seq, service_name, callee, event_code, duration_ms FROM calls WHERE trace_id IS NOT NULL"
+    ),
+    "dataset_summary": _over_calls("""
+        SELECT count(*)::BIGINT AS num_records, strftime(min(timestamp), '%Y-%m-%d %H:%M:%S') AS first_timestamp,
+               strftime(max(timestamp), '%Y-%m-%d %H:%M:%S') AS last_timestamp,
+               floor(epoch_ms(min(timestamp)) / 1000)::BIGINT AS min_timestamp,
+               floor(epoch_ms(max(timestamp)) / 1000)::BIGINT AS max_timestamp FROM calls"""),
+    "list_traces": _over_calls("""
+        SELECT trace_id, min(seq) AS first_seq, row_number() OVER (ORDER BY min(seq))::BIGINT AS position
+        FROM calls WHERE trace_id IS NOT NULL GROUP BY trace_id"""),
+    "list_services": _over_calls("""
+        SELECT service_name, row_number() OVER (ORDER BY service_name)::BIGINT AS position
+        FROM (SELECT DISTINCT service_name FROM calls WHERE service_name IS NOT NULL)"""),
+    "list_spans": _over_calls("""
+        SELECT trace_id, transaction_id, min(seq) AS first_seq,
+               row_number() OVER (PARTITION BY trace_id ORDER BY min(seq))::BIGINT AS position
+        FROM calls WHERE trace_id IS NOT NULL AND transaction_id IS NOT NULL GROUP BY trace_id, transaction_id"""),
+    "method_counts": _over_calls("""
+        SELECT event_code, count(*)::BIGINT AS calls,
+               row_number() OVER (ORDER BY count(*) DESC, event_code)::BIGINT AS rank
+        FROM calls WHERE event_code IS NOT NULL GROUP BY event_code"""),
+    "edge_method_counts": _over_calls("""
+        SELECT service_name, callee, event_code, count(*)::BIGINT AS calls,
+               row_number() OVER (PARTITION BY service_name, callee ORDER BY count(*) DESC, event_code)::BIGINT AS rank
+        FROM calls WHERE service_name IS NOT NULL AND callee IS NOT NULL AND event_code IS NOT NULL
+        GROUP BY service_name, callee, event_code"""),
+    "latency_matrix": _over_calls("""
+        SELECT service_name, callee, event_code, avg(duration_ms) AS avg_ms, count(*)::BIGINT AS calls
+        FROM calls WHERE service_name IS NOT NULL AND callee IS NOT NULL AND event_code IS NOT NULL
+          AND duration_ms IS NOT NULL GROUP BY ALL"""),
+    "dependency_edges": _over_calls(_EDGES),
+    "graph_nodes": _over_calls(_NODES),
+    "incoming_calls": _over_calls(_INCOMING),
+    "incoming_range": _over_calls(_RANGE),
+    "node_load": _over_calls(f"""
+        SELECT i.service, i.incoming_calls,
+               CASE WHEN r.incoming_max = r.incoming_min THEN 0.0
+                    ELSE (i.incoming_calls - r.incoming_min)::DOUBLE / (r.incoming_max - r.incoming_min) END AS load
+        FROM ({_INCOMING}) i, ({_RANGE}) r"""),
+    "trace_overlay": _over_calls("""
+        SELECT trace_id, service_name, callee, count(*)::BIGINT AS calls FROM calls
+        WHERE trace_id IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL GROUP BY ALL"""),
+    "dependency_graph_edges": _over_calls(f"""
+        WITH t AS (SELECT trace_id FROM calls WHERE trace_id IS NOT NULL ORDER BY seq LIMIT 1),
+        hit AS (SELECT DISTINCT service_name, callee FROM calls WHERE trace_id IN (SELECT trace_id FROM t))
+        SELECT e.service_name, e.callee, e.calls, 'Calls: ' || e.calls AS label,
+               EXISTS (SELECT 1 FROM hit h WHERE h.service_name = e.service_name AND h.callee = e.callee) AS in_trace
+        FROM ({_EDGES}) e"""),
+    "dependency_graph_nodes": _over_calls(f"""
+        WITH t AS (SELECT trace_id FROM calls WHERE trace_id IS NOT NULL ORDER BY seq LIMIT 1),
+        hit AS (SELECT unnest([service_name, callee]) AS s FROM calls WHERE trace_id IN (SELECT trace_id FROM t)),
+        r AS ({_RANGE})
+        SELECT i.service, i.incoming_calls,
+               CASE WHEN r.incoming_max = r.incoming_min THEN 0.0
+                    ELSE (i.incoming_calls - r.incoming_min)::DOUBLE / (r.incoming_max - r.incoming_min) END AS load,
+               i.service IN (SELECT s FROM hit WHERE s IS NOT NULL) AS in_trace
+        FROM ({_INCOMING}) i, r"""),
+    "trace_method_edges": _over_calls(f"""
+        SELECT trace_id, service_name, callee, event_code, avg(duration_ms) AS avg_ms,
+               {_label('avg(duration_ms)', 'event_code')} AS label
+        FROM calls WHERE trace_id IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL
+          AND event_code IS NOT NULL GROUP BY trace_id, service_name, callee, event_code"""),
+    "span_method_edges": _over_calls(f"""
+        SELECT transaction_id, service_name, callee, event_code, avg(duration_ms) AS avg_ms,
+               {_label('avg(duration_ms)', 'event_code')} AS label
+        FROM calls WHERE transaction_id IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL
+          AND event_code IS NOT NULL GROUP BY transaction_id, service_name, callee, event_code"""),
+    "span_summary": _over_calls("""
+        SELECT transaction_id, count(*)::BIGINT AS calls, count(DISTINCT trace_id)::BIGINT AS traces,
+               min(timestamp) AS first_time, max(timestamp) AS last_time, sum(duration_ms) AS total_ms
+        FROM calls WHERE transaction_id IS NOT NULL GROUP BY ALL"""),
+    "span_id_reuse": _over_calls("""
+        SELECT transaction_id, count(DISTINCT trace_id)::BIGINT AS traces, min(trace_id) AS first_trace,
+               count(*)::BIGINT AS calls
+        FROM calls WHERE transaction_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT trace_id) >= 2"""),
+    "busiest_traces": _over_calls("""
+        WITH t AS (SELECT trace_id, count(*) AS calls FROM calls WHERE trace_id IS NOT NULL GROUP BY ALL),
+        s AS (SELECT trace_id, count(DISTINCT x)::BIGINT AS services FROM
+              (SELECT trace_id, unnest([service_name, callee]) AS x FROM calls WHERE trace_id IS NOT NULL) GROUP BY ALL)
+        SELECT row_number() OVER (ORDER BY t.calls DESC, t.trace_id)::INT AS rank, t.trace_id,
+               t.calls::BIGINT AS calls, coalesce(s.services, 0)::BIGINT AS services
+        FROM t LEFT JOIN s USING (trace_id) QUALIFY rank <= 100"""),
+    "edge_calls_per_minute": _over_calls("""
+        SELECT service_name, callee, date_trunc('minute', timestamp) AS minute, count(*)::BIGINT AS calls,
+               avg(duration_ms) AS avg_ms
+        FROM calls WHERE timestamp IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL GROUP BY ALL"""),
+    "top_slowest_calls": _over_calls("""
+        SELECT service_name, callee, row_number() OVER (PARTITION BY service_name, callee
+                 ORDER BY duration_ms DESC, seq)::INT AS rank, seq, trace_id, event_code, duration_ms
+        FROM calls WHERE service_name IS NOT NULL AND callee IS NOT NULL AND duration_ms IS NOT NULL
+        QUALIFY rank <= 10"""),
+    "callee_only_services": _over_calls("""
+        SELECT callee AS service, count(service_name)::BIGINT AS incoming_calls FROM calls
+        WHERE callee IS NOT NULL AND callee NOT IN (SELECT service_name FROM calls WHERE service_name IS NOT NULL)
+        GROUP BY ALL"""),
+    "service_fan_out_fan_in": _over_calls(f"""
+        WITH e AS ({_EDGES})
+        SELECT n.service,
+               (SELECT count(*) FROM e WHERE e.service_name = n.service)::BIGINT AS fan_out,
+               (SELECT count(*) FROM e WHERE e.callee = n.service)::BIGINT AS fan_in,
+               coalesce((SELECT sum(calls) FROM e WHERE e.service_name = n.service), 0)::BIGINT AS calls_out,
+               coalesce((SELECT sum(calls) FROM e WHERE e.callee = n.service), 0)::BIGINT AS calls_in
+        FROM ({_NODES}) n"""),
+    "dependency_graph_diff": _over_calls("""
+        SELECT service_name, callee,
+               count(*) FILTER (WHERE timestamp::DATE = DATE '2025-03-04')::BIGINT AS calls_before,
+               count(*) FILTER (WHERE timestamp::DATE = DATE '2025-03-05')::BIGINT AS calls_after,
+               CASE WHEN calls_before = 0 THEN 'new' WHEN calls_after = 0 THEN 'gone' ELSE 'both' END AS status
+        FROM calls WHERE timestamp IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL
+          AND timestamp::DATE IN (DATE '2025-03-04', DATE '2025-03-05') GROUP BY ALL"""),
+    "service_load_per_hour": _over_calls(f"""
+        WITH t AS (SELECT date_trunc('hour', timestamp) AS hour, service_name, callee FROM calls
+                   WHERE timestamp IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL),
+        n AS (SELECT DISTINCT hour, unnest([service_name, callee]) AS service FROM t),
+        i AS (SELECT hour, callee AS service, count(*) AS c FROM t GROUP BY ALL), r AS ({_RANGE})
+        SELECT n.hour, n.service, coalesce(i.c, 0)::BIGINT AS incoming_calls,
+               CASE WHEN r.incoming_max = r.incoming_min THEN 0.0
+                    ELSE (coalesce(i.c, 0) - r.incoming_min)::DOUBLE / (r.incoming_max - r.incoming_min) END AS load
+        FROM n LEFT JOIN i USING (hour, service), r"""),
+    "edge_latency_stats": _stats("service_name, callee", "service_name IS NOT NULL AND callee IS NOT NULL"),
+    "method_latency_stats": _stats("event_code", "event_code IS NOT NULL"),
+    "latency_distribution": _over_calls(_box(
+        "trace_id, service_name, callee, event_code",
+        "(SELECT * FROM calls WHERE trace_id IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL AND event_code IS NOT NULL)",
+    )),
+    "trace_service_depths": _over_calls(_depths("trace_id", "calls")),
+    "span_service_depths": _over_calls(_depths("transaction_id", "calls")),
+    "trace_call_graph_nodes": _over_calls(_graph_nodes("trace_id", "calls")),
+    "span_call_graph_nodes": _over_calls(_graph_nodes("transaction_id", "calls")),
+    "view_trace_call_table": _over_calls(
+        f"SELECT request_id, seq, service_name, callee, event_code, duration_ms FROM {_selected('trace', ['trace_id'], ['trace_id'])}"
+    ),
+    "view_span_call_table": _over_calls(
+        f"SELECT request_id, seq, service_name, callee, event_code, duration_ms FROM {_selected('span', ['transaction_id'], ['transaction_id'])}"
+    ),
+    "view_trace_call_graph_edges": _over_calls(f"""
+        SELECT request_id, service_name, callee, event_code, avg(duration_ms) AS avg_ms,
+               {_label('avg(duration_ms)', 'event_code')} AS label
+        FROM {_selected('trace', ['trace_id'], ['trace_id'])}
+        WHERE service_name IS NOT NULL AND callee IS NOT NULL AND event_code IS NOT NULL
+        GROUP BY request_id, service_name, callee, event_code"""),
+    "view_trace_call_graph_nodes": _over_calls(
+        _graph_nodes("request_id", _selected("trace", ["trace_id"], ["trace_id"]))
+    ),
+    "view_span_call_graph_nodes": _over_calls(
+        _graph_nodes("request_id", _selected("span", ["transaction_id"], ["transaction_id"]))
+    ),
+    "view_heatmap": _over_calls(f"""
+        SELECT request_id, callee, event_code, avg(duration_ms) AS avg_ms
+        FROM {_selected('heatmap', ['service_name'], ['service_name'])}
+        WHERE callee IS NOT NULL AND event_code IS NOT NULL AND duration_ms IS NOT NULL GROUP BY ALL"""),
+    "view_dependency_edges": _over_calls(f"""
+        WITH g AS (SELECT r.request_id, r.trace_id AS sel, c.* FROM {_REQ} r JOIN calls c
+                   ON {_within('c.timestamp', 'r.start_s', 'r.end_s')}
+                   WHERE r.view = 'trace' AND c.service_name IS NOT NULL AND c.callee IS NOT NULL)
+        SELECT request_id, service_name, callee, count(*)::BIGINT AS calls, 'Calls: ' || count(*) AS label,
+               bool_or(coalesce(trace_id = sel, false)) AS in_trace
+        FROM g GROUP BY request_id, service_name, callee"""),
+    "view_edge_method_histogram": _over_calls("""
+        SELECT r.request_id, c.event_code, count(*)::BIGINT AS calls,
+               row_number() OVER (PARTITION BY r.request_id ORDER BY count(*) DESC, c.event_code)::INT AS rank
+        FROM view_requests r JOIN calls c ON c.service_name = r.service_name AND c.callee = r.callee
+        WHERE r.view = 'edge' AND c.event_code IS NOT NULL GROUP BY r.request_id, c.event_code"""),
+    "view_edge_latency_stats": _over_calls(_box(
+        "request_id, event_code",
+        f"(SELECT * FROM {_selected('edge', ['trace_id', 'service_name', 'callee'], ['trace_id', 'service_name', 'callee'])} WHERE event_code IS NOT NULL)",
+    )),
+    "unpaired_requests": f"""
+        SELECT seq, event_provider,
+               CASE WHEN event_provider IS NULL THEN 'null_provider'
+                    WHEN event_time IS NULL THEN 'bad_request_time'
+                    WHEN response_seq IS NULL THEN 'no_later_response'
+                    ELSE 'bad_response_time' END AS reason
+        FROM ({PAIRING_SQL}) WHERE is_request AND duration_ms IS NULL""",
+    "shared_responses": f"""
+        SELECT response_seq, any_value(event_provider) AS event_provider, count(*)::BIGINT AS requests,
+               min(seq) AS first_request_seq, max(seq) AS last_request_seq
+        FROM ({PAIRING_SQL}) WHERE is_request AND response_seq IS NOT NULL GROUP BY response_seq HAVING count(*) >= 2""",
+    "late_line_report": f"""
+        WITH l AS (SELECT DISTINCT * FROM log_lines),
+        t AS (SELECT source_file, (epoch_us(ingested_at) - epoch_us({EVENT_TIME_SQL})) / 1e6 AS late FROM l)
+        SELECT source_file, count(*)::BIGINT AS lines, count(late)::BIGINT AS timed_lines,
+               count(*) FILTER (WHERE late > 300)::BIGINT AS late_lines, max(late) AS max_lateness_s
+        FROM t GROUP BY ALL""",
+    "call_record_defects": f"""
+        SELECT seq, {_call_time('timestamp')} IS NULL AS bad_time, {_duration('call_duration')} IS NULL AS bad_duration,
+               timestamp, call_duration
+        FROM (SELECT DISTINCT * FROM call_records)
+        WHERE {_call_time('timestamp')} IS NULL OR {_duration('call_duration')} IS NULL""",
+}
