@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callscope.session import path_exists
 
@@ -51,7 +53,7 @@ def merge_by_seq(
     if deletes is not None:
         gone = _blocked(deletes.select("seq").distinct().join(rows.select("seq"), "seq", "left_anti"), block_bits)
         rows = rows.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-    if not path_exists(spark, target):
+    if _stored(spark, target) is None:
         _write(rows, target, dynamic=False)
         return
     keys = rows.select("seq", BLOCK)
@@ -66,9 +68,33 @@ def merge_by_seq(
     _write(spark.read.parquet(step), target, dynamic=True)
 
 
-def read_table(spark: SparkSession, target: str, blocks: list[int] | None = None) -> DataFrame:
-    """The live rows of the table (optionally only some blocks), without bookkeeping columns."""
-    table = spark.read.parquet(target)
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    """The stored table, or None when nothing with rows was ever written."""
+    if not path_exists(spark, target):
+        return None
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        return None
+
+
+def read_table(
+    spark: SparkSession, target: str, blocks: list[int] | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """The live rows of the table (optionally only some blocks), without bookkeeping columns.
+
+    A table that never received a row reads as empty with ``schema``.
+    """
+    table = _stored(spark, target)
+    if table is None:
+        if schema is None:
+            raise FileNotFoundError(f"no table rows under {target}")
+        return spark.createDataFrame([], schema)
     if blocks is not None:
         table = table.filter(F.col(BLOCK).isin(blocks))
     return table.filter(~F.col(DELETED)).drop(BLOCK, DELETED)
+
+
+def has_rows(spark: SparkSession, target: str) -> bool:
+    """True once the table has been written with at least one row."""
+    return _stored(spark, target) is not None

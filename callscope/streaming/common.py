@@ -5,7 +5,9 @@ Sources are folders of Parquet files that arrive in ascending ``seq``
 share its ``seq``; they are dropped with Spark's streaming dedupe keyed on
 ``seq``, whose state is bounded by a watermark on a time derived from ``seq``:
 once the stream has moved ``tolerance`` positions past a ``seq``, its state is
-evicted (a copy arriving that late would also be dropped).
+evicted (a copy arriving that late would also be dropped). The derived time
+is ``seq + 1`` seconds: Spark treats a time equal to the watermark, which
+starts at the epoch, as late.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_
 def drop_copies(stream: DataFrame, tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:
     """Keep the first row per ``seq`` with bounded dedupe state."""
     return (
-        stream.withColumn("_seq_time", F.timestamp_seconds(F.col("seq")))
+        stream.withColumn("_seq_time", F.timestamp_seconds(F.col("seq") + 1))
         .withWatermark("_seq_time", f"{tolerance} seconds")
         .dropDuplicates(["seq", "_seq_time"])
         .drop("_seq_time")

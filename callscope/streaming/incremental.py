@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.operators import prepare
-from callscope.session import path_exists, read_text_file, run_folder, write_text_file
+from callscope.session import read_text_file, run_folder, write_text_file
 from callscope.sources import upsert
 from callscope.sources.tables import read_log_lines
 
@@ -56,7 +56,9 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
 
     touched = [r[0] for r in client.select(F.shiftright("seq", block_bits)).distinct().collect()]
     providers = client.filter(F.col("event_provider").isNotNull()).select("event_provider").distinct()
-    block_lines = upsert.read_table(spark, store, touched).withColumn(BLOCK, F.shiftright("seq", block_bits))
+    block_lines = upsert.read_table(spark, store, touched, schema=client.schema).withColumn(
+        BLOCK, F.shiftright("seq", block_bits)
+    )
 
     # First response per (provider, block): rewrite the touched blocks.
     firsts = (
@@ -92,14 +94,14 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
     # Open requests elsewhere (their block unchanged) of the providers in this file.
     open_path = f"{state}/open"
     reopened = None
-    if path_exists(spark, open_path):
+    if upsert.has_rows(spark, open_path):
         reopened = (
             upsert.read_table(spark, open_path)
             .filter(~F.shiftright("seq", block_bits).isin(touched))
             .join(providers, "event_provider", "left_semi")
         )
         reopened = (
-            upsert.read_table(spark, store)
+            upsert.read_table(spark, store, schema=client.schema)
             .join(reopened.select("seq"), "seq", "left_semi")
             .withColumn(BLOCK, F.shiftright("seq", block_bits))
             .withColumn("local", F.lit(None).cast(local.schema["local"].dataType))
@@ -137,9 +139,7 @@ def run_incremental(spark: SparkSession, lines: DataFrame, state: str, block_bit
     target = f"{state}/calls"
     for name in export_files(lines):
         process_file(spark, lines.filter(F.col("source_file") == name), name, state, target, block_bits)
-    if not path_exists(spark, target):
-        return prepare.prepare_calls(lines.limit(0))
-    return upsert.read_table(spark, target)
+    return upsert.read_table(spark, target, schema=prepare.prepare_calls(lines.limit(0)).schema)
 
 
 def prepare_calls_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,4 +72,5 @@ def run_prepare_stream(spark: SparkSession, source: str, state: str, files_per_b
     lines = file_stream(spark, source, schema, files_per_batch)
     target = f"{state}/calls"
     run_to_end(prepare_stream(lines, state, target))
-    return upsert.read_table(spark, target)
+    empty = prepare.prepare_calls(spark.createDataFrame([], schema)).schema
+    return upsert.read_table(spark, target, schema=empty)
