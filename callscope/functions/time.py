@@ -37,26 +37,46 @@ def _utc_instant(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Col
     return F.when(s < 60, made)
 
 
+def _event_fields(t: Column) -> Column:
+    """Instant from normalised event-time text; string slicing only, one regex test."""
+    clock = F.substring_index(t, " ", -1)
+    sec_frac = F.substring_index(clock, ":", -1)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring_index(t, " ", 1)).cast("int")
+    day = F.substring_index(F.substring_index(t, ",", 1), " ", -1).cast("int")
+    year = F.substring_index(F.substring_index(t, " @", 1), " ", -1).cast("int")
+    hour = F.substring_index(clock, ":", 1).cast("int")
+    minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("int")
+    sec = F.substring_index(sec_frac, ".", 1).cast("int")
+    ms = F.rpad(F.substring(F.substring_index(sec_frac, ".", -1), 1, 3), 3, "0").cast("int")
+    return F.when(t.rlike(_EVENT_TIME), _utc_instant(year, month, day, hour, minute, sec, ms))
+
+
+def _normalised(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s+", " ")
+
+
 def parse_event_time(text: Column | str = "timestamp") -> Column:
     """Raw line time to a timestamp cut to milliseconds, or null.
 
     White-space runs become one space; then month abbreviation, day, year,
     '@', H:m:s and a 1 to 6 digit fraction. A missing fraction, a full month
-    name, impossible dates, '-', empty text and null give null.
+    name, impossible dates, '-', empty text and null give null. On large
+    tables prefer :func:`add_event_time`, which normalises the text once.
     """
-    t = F.regexp_replace(_col(text), r"\s+", " ")
+    return _event_fields(_normalised(_col(text)))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _EVENT_TIME, i)
-
-    ok = t.rlike(_EVENT_TIME)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(1)).cast("int")
-    ms = F.rpad(F.substring(part(7), 1, 3), 3, "0").cast("int")
-    inst = _utc_instant(
-        part(3).cast("int"), month, part(2).cast("int"), part(4).cast("int"),
-        part(5).cast("int"), part(6).cast("int"), ms,
+
+def add_event_time(df, source: str = "timestamp", target: str = "event_time"):
+    """Add the parsed event time as a column, normalising the text only once.
+
+    The normalised text is its own projection, so Catalyst keeps it as one
+    evaluation instead of inlining the regex into every field it feeds.
+    """
+    return (
+        df.withColumn("_norm_time", _normalised(F.col(source)))
+        .withColumn(target, _event_fields(F.col("_norm_time")))
+        .drop("_norm_time")
     )
-    return F.when(ok, inst)
 
 
 def parse_call_time(text: Column | str = "timestamp") -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import callee_of, is_client_line, is_request, is_response
-from callscope.functions.time import parse_event_time
+from callscope.functions.time import add_event_time
 
 REQUIRED_LOG_COLUMNS = ("seq", "message", "timestamp", "event_provider")
 
@@ -48,7 +48,7 @@ def client_lines(lines: DataFrame) -> DataFrame:
 
 def with_event_time(lines: DataFrame, source: str = "timestamp", target: str = "event_time") -> DataFrame:
     """Add the parsed line time (UTC, cut to milliseconds; null if unparseable)."""
-    return lines.withColumn(target, parse_event_time(source))
+    return add_event_time(lines, source, target)
 
 
 def with_callee(lines: DataFrame) -> DataFrame:
@@ -87,12 +87,10 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
     )
 
     # First response of every (provider, chunk) present (null when the chunk
-    # has none), then the first one in any later chunk of the provider.
-    firsts = (
-        local.filter(F.col("event_provider").isNotNull())
-        .groupBy(*keys)
-        .agg(F.min("_answer").alias("_first"))
-    )
+    # has none), then the first one in any later chunk of the provider. No
+    # filter on the provider here: the summary then reads the same shuffle as
+    # the window (exchange reuse), and a null provider matches no join key.
+    firsts = local.groupBy(*keys).agg(F.min("_answer").alias("_first"))
     later = Window.partitionBy("event_provider").orderBy(F.col("_chunk").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )

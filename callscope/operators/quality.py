@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.time import parse_event_time
+from callscope.functions.time import add_event_time
 
 
 def unpaired_requests(paired: DataFrame) -> DataFrame:
@@ -82,10 +82,11 @@ def quarantine_bad_lines(client: DataFrame) -> DataFrame:
     response with a bad time still blocks the requests that reach it.
     """
     reason = F.when(F.col("event_provider").isNull(), "null_provider").when(
-        parse_event_time("timestamp").isNull(), "bad_time"
+        F.col("_t").isNull(), "bad_time"
     )
     return (
-        client.withColumn("reason", reason)
+        add_event_time(client, "timestamp", "_t")
+        .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .select("seq", "reason", "timestamp", "event_provider", "message")
     )
@@ -93,7 +94,7 @@ def quarantine_bad_lines(client: DataFrame) -> DataFrame:
 
 def late_line_report(lines: DataFrame, late_after_s: int = 300) -> DataFrame:
     """Per export file: lines, timed lines, lines ingested late and the worst lateness."""
-    timed = lines.withColumn("_t", parse_event_time("timestamp"))
+    timed = add_event_time(lines, "timestamp", "_t")
     lateness = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("_t"))) / 1e6
     return (
         timed.withColumn("_late", lateness)
