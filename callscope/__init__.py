@@ -8,7 +8,7 @@ dashboard selection (trace, span, caller, edge, time range) shows.
 
 Every operator is a plain function from DataFrames to a DataFrame built from
 built-in Spark SQL expressions, joins, windows and aggregations, so Catalyst
-plans it and nothing is collected to the driver.
+plans it and nothing is collected to Spark's driver.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -4,7 +4,7 @@ All of these are breadth-first searches written as a DataFrame loop: each
 level joins the frontier with the distinct edges, drops nodes already reached
 (``left_anti``) and is checkpointed to the shared folder so lineage stays
 short. Every scope (trace, span, view request) is searched in the same job;
-the driver only checks whether the new frontier is empty. Edges are distinct
+Spark's driver only checks whether the new frontier is empty. Edges are distinct
 per scope before the loop, so a busy trace costs its distinct edges, not its
 calls. Cycles end the search because reached nodes never come back.
 """

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the operators return, written independently.
+"""DuckDB SQL that states what the operators return, written independently of them.
 
 Used only by tests to check the Spark plans against a second engine. Tables
 are registered as views under their own names. Pairing is an inequality join
