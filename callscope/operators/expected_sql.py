@@ -387,3 +387,158 @@ ORACLES = {
         FROM (SELECT DISTINCT * FROM call_records)
         WHERE {_call_time('timestamp')} IS NULL OR {_duration('call_duration')} IS NULL""",
 }
+
+
+# Density grid per group: Silverman bandwidth, 50 points from min to max, Gaussian kernel.
+def _density(keys: str, source: str) -> str:
+    return f"""
+WITH v AS (SELECT {keys}, duration_ms AS v FROM {source} WHERE duration_ms IS NOT NULL),
+g AS (SELECT {keys}, count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS s,
+             quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM v GROUP BY ALL),
+b AS (SELECT *, 0.9 * (CASE WHEN iqr = 0 THEN s ELSE least(s, iqr / 1.34) END) * pow(n, -0.2) AS h
+      FROM g WHERE n >= 2),
+p AS (SELECT b.*, i AS point, lo + i * (hi - lo) / 49 AS x FROM b, range(50) t(i) WHERE h > 0)
+SELECT p.{keys.replace(', ', ', p.')}, p.point::INT AS point, p.x,
+       sum(exp(-(((p.x - v.v) / p.h) ^ 2) / 2) / sqrt(2 * pi())) / any_value(p.n * p.h) AS density
+FROM p JOIN v USING ({keys}) GROUP BY p.{keys.replace(', ', ', p.')}, p.point, p.x
+"""
+
+
+_CLOSURE = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT service_name AS src, callee AS dst FROM ({_EDGES})),
+walk(service, dependency, hops) AS (
+  SELECT src, dst, 1 FROM e
+  UNION
+  SELECT w.service, e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.dependency WHERE w.hops < 64
+)
+SELECT service, dependency, min(hops)::INT AS hops FROM walk GROUP BY ALL
+"""
+
+_LATE_RULE = f"""
+WITH c AS ({CALLS_SQL}),
+m AS (SELECT *, max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM c)
+SELECT time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start, service_name, callee, count(*)::BIGINT AS calls
+FROM m WHERE timestamp IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL
+  AND (before IS NULL OR timestamp >= before - INTERVAL 10 MINUTE)
+GROUP BY ALL
+"""
+
+_RAW_TEXT = "CASE WHEN {c} IN ('', 'NA', 'null', 'None') THEN NULL ELSE {c} END AS {c}"
+
+ORACLES.update({
+    "provider_pairing_quality": f"""
+        WITH p AS ({PAIRING_SQL}),
+        shared AS (SELECT response_seq FROM p WHERE is_request AND response_seq IS NOT NULL
+                   GROUP BY response_seq HAVING count(*) >= 2)
+        SELECT event_provider, count(*)::BIGINT AS client_lines,
+               count(*) FILTER (WHERE is_request)::BIGINT AS requests,
+               count(*) FILTER (WHERE is_response)::BIGINT AS responses,
+               count(*) FILTER (WHERE is_request AND duration_ms IS NOT NULL)::BIGINT AS calls,
+               (count(*) FILTER (WHERE is_request) - count(*) FILTER (WHERE is_request AND duration_ms IS NOT NULL))::BIGINT AS unpaired,
+               count(*) FILTER (WHERE is_request AND duration_ms IS NOT NULL
+                                AND response_seq IN (SELECT response_seq FROM shared))::BIGINT AS shared_calls,
+               count(*) FILTER (WHERE is_request AND duration_ms < 0)::BIGINT AS negative_calls
+        FROM p WHERE event_provider IS NOT NULL GROUP BY ALL""",
+    "quarantine_bad_lines": f"""
+        SELECT seq, CASE WHEN event_provider IS NULL THEN 'null_provider' ELSE 'bad_time' END AS reason,
+               timestamp, event_provider, message
+        FROM (SELECT DISTINCT * FROM log_lines)
+        WHERE (contains(message, '-> Client') OR contains(message, '<- Client'))
+          AND (event_provider IS NULL OR {EVENT_TIME_SQL} IS NULL)""",
+    "heavy_hitter_providers": """
+        WITH l AS (SELECT DISTINCT * FROM log_lines), n AS (SELECT count(*) AS total FROM l)
+        SELECT event_provider, count(*)::BIGINT AS lines_est FROM l, n WHERE event_provider IS NOT NULL
+        GROUP BY event_provider, total HAVING count(*) >= total * 0.01""",
+    "read_raw_log_csv": "SELECT (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS record_no, "
+        + ", ".join(_RAW_TEXT.format(c=c) for c in
+                    ["timestamp", "service_name", "event_code", "event_provider", "trace_id", "transaction_id", "message"])
+        + " FROM (SELECT DISTINCT * FROM log_lines)",
+    "write_calls_by_day": f"""
+        SELECT seq, timestamp::DATE AS day, timestamp, service_name, event_code, event_provider, trace_id,
+               transaction_id, message, callee, duration_ms FROM ({PREPARE_CALLS_SQL})""",
+    "stream_prepare_calls": PREPARE_CALLS_SQL,
+    "prepare_calls_incremental": PREPARE_CALLS_SQL,
+    "merge_call_records": CALLS_SQL,
+    "stream_method_counts": _over_calls(
+        "SELECT event_code, count(*)::BIGINT AS calls FROM calls WHERE event_code IS NOT NULL GROUP BY ALL"),
+    "stream_edge_counts_windowed": _LATE_RULE,
+    "edge_history_daily_upsert": _over_calls("""
+        SELECT timestamp::DATE AS day, service_name, callee, count(*)::BIGINT AS calls, avg(duration_ms) AS avg_ms
+        FROM calls WHERE timestamp IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL GROUP BY ALL"""),
+    "serve_startup": _over_calls(f"""
+        SELECT count(*)::BIGINT AS num_records, strftime(min(timestamp), '%Y-%m-%d %H:%M:%S') AS first_timestamp,
+               strftime(max(timestamp), '%Y-%m-%d %H:%M:%S') AS last_timestamp,
+               floor(epoch_ms(min(timestamp)) / 1000)::BIGINT AS min_timestamp,
+               floor(epoch_ms(max(timestamp)) / 1000)::BIGINT AS max_timestamp,
+               any_value(r.incoming_min) AS incoming_min, any_value(r.incoming_max) AS incoming_max
+        FROM calls, ({_RANGE}) r"""),
+    "run_prepare_and_summarize": f"""
+        WITH c AS ({PREPARE_CALLS_SQL})
+        SELECT (SELECT count(*) FROM log_lines)::BIGINT AS rows_in, count(*)::BIGINT AS rows_out,
+               count(*)::BIGINT AS num_records, strftime(min(timestamp), '%Y-%m-%d %H:%M:%S') AS first_timestamp,
+               strftime(max(timestamp), '%Y-%m-%d %H:%M:%S') AS last_timestamp,
+               floor(epoch_ms(min(timestamp)) / 1000)::BIGINT AS min_timestamp,
+               floor(epoch_ms(max(timestamp)) / 1000)::BIGINT AS max_timestamp FROM c""",
+    "trace_summary": _over_calls(f"""
+        WITH d AS ({_depths('trace_id', 'calls')}),
+        s AS (SELECT trace_id, count(DISTINCT x) AS services FROM
+              (SELECT trace_id, unnest([service_name, callee]) AS x FROM calls WHERE trace_id IS NOT NULL) GROUP BY ALL)
+        SELECT c.trace_id, count(*)::BIGINT AS calls, any_value(coalesce(s.services, 0))::BIGINT AS services,
+               count(DISTINCT c.transaction_id)::BIGINT AS spans, min(c.timestamp) AS first_time,
+               max(c.timestamp) AS last_time, sum(c.duration_ms) AS total_ms,
+               (SELECT max(depth) FROM d WHERE d.trace_id = c.trace_id)::INT AS max_depth
+        FROM calls c LEFT JOIN s USING (trace_id) WHERE c.trace_id IS NOT NULL GROUP BY c.trace_id"""),
+    "latency_outlier_calls": _over_calls(f"""
+        WITH g AS (SELECT * FROM calls WHERE trace_id IS NOT NULL AND service_name IS NOT NULL
+                   AND callee IS NOT NULL AND event_code IS NOT NULL AND duration_ms IS NOT NULL),
+        q AS (SELECT trace_id, service_name, callee, event_code, quantile_cont(duration_ms, 0.25) AS q1,
+                     quantile_cont(duration_ms, 0.75) AS q3 FROM g GROUP BY ALL)
+        SELECT g.seq, g.trace_id, g.service_name, g.callee, g.event_code, g.duration_ms,
+               CASE WHEN g.duration_ms < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS side
+        FROM g JOIN q USING (trace_id, service_name, callee, event_code)
+        WHERE g.duration_ms < q.q1 - 1.5 * (q.q3 - q.q1) OR g.duration_ms > q.q3 + 1.5 * (q.q3 - q.q1)"""),
+    "latency_density": _over_calls(_density(
+        "trace_id, service_name, callee, event_code",
+        "(SELECT * FROM calls WHERE trace_id IS NOT NULL AND service_name IS NOT NULL AND callee IS NOT NULL AND event_code IS NOT NULL)",
+    )),
+    "view_edge_latency_density": _over_calls(_density(
+        "request_id, event_code",
+        f"(SELECT * FROM {_selected('edge', ['trace_id', 'service_name', 'callee'], ['trace_id', 'service_name', 'callee'])} WHERE event_code IS NOT NULL)",
+    )),
+    "view_span_call_graph_edges": _over_calls(f"""
+        SELECT request_id, service_name, callee, event_code, avg(duration_ms) AS avg_ms,
+               {_label('avg(duration_ms)', 'event_code')} AS label
+        FROM {_selected('span', ['transaction_id'], ['transaction_id'])}
+        WHERE service_name IS NOT NULL AND callee IS NOT NULL AND event_code IS NOT NULL
+        GROUP BY request_id, service_name, callee, event_code"""),
+    "view_dependency_nodes": _over_calls(f"""
+        WITH g AS (SELECT r.request_id, r.trace_id AS sel, c.* FROM {_REQ} r JOIN calls c
+                   ON {_within('c.timestamp', 'r.start_s', 'r.end_s')}
+                   WHERE r.view = 'trace' AND c.service_name IS NOT NULL AND c.callee IS NOT NULL),
+        n AS (SELECT DISTINCT request_id, unnest([service_name, callee]) AS service FROM g),
+        i AS (SELECT request_id, callee AS service, count(*) AS c FROM g GROUP BY ALL),
+        hit AS (SELECT DISTINCT r.request_id, unnest([c.service_name, c.callee]) AS service
+                FROM {_REQ} r JOIN calls c ON c.trace_id = r.trace_id
+                WHERE r.view = 'trace' AND {_within('c.timestamp', 'r.start_s', 'r.end_s')}),
+        r AS ({_RANGE})
+        SELECT n.request_id, n.service, coalesce(i.c, 0)::BIGINT AS incoming_calls,
+               CASE WHEN r.incoming_max = r.incoming_min THEN 0.0
+                    ELSE (coalesce(i.c, 0) - r.incoming_min)::DOUBLE / (r.incoming_max - r.incoming_min) END AS load,
+               EXISTS (SELECT 1 FROM hit h WHERE h.request_id = n.request_id AND h.service = n.service) AS in_trace
+        FROM n LEFT JOIN i USING (request_id, service), r"""),
+    "transitive_dependencies": _over_calls(_CLOSURE),
+    "global_service_depths": _over_calls(f"""
+        WITH e AS ({_EDGES}),
+        g AS (SELECT 'all' AS k, service_name, callee FROM e),
+        d AS ({_depths('k', 'g')})
+        SELECT n.service, coalesce(d.depth, 0)::INT AS depth, d.depth IS NOT NULL AS reachable
+        FROM ({_NODES}) n LEFT JOIN d USING (service)"""),
+    "dependency_cycles": _over_calls(f"""
+        WITH t AS ({_CLOSURE}),
+        m AS (SELECT a.service, a.dependency AS member FROM t a JOIN t b
+              ON a.service = b.dependency AND a.dependency = b.service)
+        SELECT service, least(service, min(member)) AS group_id,
+               (count(DISTINCT member) FILTER (WHERE member <> service) + 1)::INT AS size,
+               EXISTS (SELECT 1 FROM calls c WHERE c.service_name = m.service AND c.callee = m.service) AS self_call
+        FROM m GROUP BY service"""),
+})

@@ -16,7 +16,7 @@ from callscope.operators import anomaly, critical_path, graph, prepare, quality,
 from callscope.plans.jobs import calls_of
 from callscope.session import run_folder
 from callscope.sources.calls import call_defects, load_calls
-from callscope.sources.export import read_calls_text, write_calls_text
+from callscope.sources.export import export_frame, read_calls_text, write_calls_text, write_export_frame
 from callscope.sources.tables import read_call_records, read_log_lines
 from callscope.sources import upsert
 
@@ -33,16 +33,18 @@ class PreparationReport:
 def run_preparation(lines: DataFrame, target: str, text: bool = False) -> PreparationReport:
     """Prepare calls from raw lines and write them; counts come from observed metrics.
 
-    Writes Parquet, or the processed CSV export when ``text`` is true.
+    Writes Parquet, or the processed CSV export when ``text`` is true. Each
+    count is observed in a stage that runs once per row: the line count at the
+    scan, the call count on the written frame.
     """
     seen = Observation("lines_in")
     made = Observation("calls_out")
     counted = lines.observe(seen, F.count(F.lit(1)).alias("rows"))
-    calls = prepare.prepare_calls(counted).observe(made, F.count(F.lit(1)).alias("rows"))
+    calls = prepare.prepare_calls(counted)
     if text:
-        write_calls_text(calls, target)
+        write_export_frame(export_frame(calls).observe(made, F.count(F.lit(1)).alias("rows")), target)
     else:
-        calls.write.mode("overwrite").parquet(target)
+        calls.observe(made, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
     return PreparationReport(int(seen.get["rows"]), int(made.get["rows"]), target)
 
 

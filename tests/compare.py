@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -24,6 +25,8 @@ def _norm(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return _norm(pd.Timestamp(value))
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
             return None
