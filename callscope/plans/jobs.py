@@ -14,15 +14,25 @@ from pyspark.sql import functions as F
 
 from callscope.operators import depth, graph, latency, prepare, quality, select, stats
 from callscope.plans import views
-from callscope.sources.calls import load_calls
+from callscope.sources.calls import dedupe_by_seq, load_calls, type_calls
 from callscope.sources.tables import read_call_records, read_log_lines, read_view_requests
 
 
 def calls_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed calls of a folder's processed export."""
+    """Typed calls of a folder's processed export, one per ``seq``."""
     return load_calls(read_call_records(spark, folder))
 
 
+def rows_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed export rows with copies still in.
+
+    Rows sharing a ``seq`` are full copies, so a selection may filter or join
+    these first and drop copies afterwards: the filter then reaches the scan
+    and only selected rows are shuffled.
+    """
+    return type_calls(read_call_records(spark, folder))
+
+
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return graph.dependency_edges(calls_of(spark, folder))
 
@@ -100,12 +110,12 @@ def load_calls_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def in_time_range(spark: SparkSession, folder: str, start_s: int = 1741132800, end_s: int = 1741219199) -> DataFrame:
     """Calls in a closed range of whole epoch seconds (default: 2025-03-05 UTC)."""
-    return select.in_time_range(calls_of(spark, folder), start_s, end_s)
+    return dedupe_by_seq(select.in_time_range(rows_of(spark, folder), start_s, end_s))
 
 
 def select_calls(spark: SparkSession, folder: str, service_name: str = "checkout", callee: str = "payments") -> DataFrame:
     """Calls on one caller-callee edge, compared exactly."""
-    return select.select_calls(calls_of(spark, folder), service_name=service_name, callee=callee)
+    return dedupe_by_seq(select.select_calls(rows_of(spark, folder), service_name=service_name, callee=callee))
 
 
 def call_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +348,8 @@ def global_service_depths(spark: SparkSession, folder: str) -> DataFrame:
 # ----- dashboard views, for every request ------------------------------------
 
 def _views(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return calls_of(spark, folder), read_view_requests(spark, folder)
+    """Export rows with copies (views select first, then drop copies) and requests."""
+    return rows_of(spark, folder), read_view_requests(spark, folder)
 
 
 def view_trace_call_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,26 +390,24 @@ def view_span_call_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_dependency_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Trace requests: dependency-graph nodes in range with load and highlight."""
-    calls, reqs = _views(spark, folder)
-    return views.dependency_nodes(calls, reqs)
+    rows, reqs = _views(spark, folder)
+    return views.dependency_nodes(calls_of(spark, folder), reqs, rows)
 
 
 def view_dependency_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Trace requests: dependency-graph edges in range with counts and highlight."""
-    calls, reqs = _views(spark, folder)
-    return views.dependency_edges(calls, reqs)
+    rows, reqs = _views(spark, folder)
+    return views.dependency_edges(calls_of(spark, folder), reqs, rows)
 
 
 def view_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Heatmap requests: mean latency per callee and method of the caller in range."""
-    calls, reqs = _views(spark, folder)
-    return views.heatmap(calls, reqs)
+    return views.heatmap(calls_of(spark, folder), read_view_requests(spark, folder))
 
 
 def view_edge_method_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Edge requests: calls per method on the edge over the whole table."""
-    calls, reqs = _views(spark, folder)
-    return views.edge_method_histogram(calls, reqs)
+    return views.edge_method_histogram(calls_of(spark, folder), read_view_requests(spark, folder))
 
 
 def view_edge_latency_stats(spark: SparkSession, folder: str) -> DataFrame:

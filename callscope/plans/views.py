@@ -28,12 +28,16 @@ def requests_of(requests: DataFrame, view: str, *required: str) -> DataFrame:
 
 
 def selected_calls(calls: DataFrame, requests: DataFrame, on: list[str], ranged: bool = True) -> DataFrame:
-    """Calls each request selects: equal on ``on`` (exactly) and, if ``ranged``, in its range."""
+    """Calls each request selects: equal on ``on`` (exactly) and, if ``ranged``, in its range.
+
+    ``calls`` may still hold copies of a row (same ``seq``); they are dropped
+    after the selection, so only selected rows are shuffled for it.
+    """
     req = requests.select(REQUEST, *on, "start_s", "end_s")
     chosen = req.join(calls, on)
     if ranged:
         chosen = chosen.filter(within_epoch_seconds("timestamp", F.col("start_s"), F.col("end_s")))
-    return chosen.drop("start_s", "end_s")
+    return chosen.drop("start_s", "end_s").dropDuplicates([REQUEST, "seq"])
 
 
 def trace_requests(requests: DataFrame) -> DataFrame:
@@ -76,10 +80,12 @@ def _trace_hits(calls: DataFrame, requests: DataFrame) -> DataFrame:
     return selected_calls(calls, requests.filter(F.col("trace_id").isNotNull()), ["trace_id"])
 
 
-def dependency_nodes(calls: DataFrame, requests: DataFrame) -> DataFrame:
+def dependency_nodes(calls: DataFrame, requests: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """For every trace request: graph nodes in its range with load and trace highlight.
 
     Load is scaled by the incoming range of the whole table, as at start-up.
+    ``rows`` (the calls with copies still in) may be given for the trace
+    selection; ``calls`` must hold one row per ``seq``.
     """
     reqs = requests_of(requests, "trace")
     edges = _graph_edges_in_range(calls, reqs)
@@ -87,7 +93,7 @@ def dependency_nodes(calls: DataFrame, requests: DataFrame) -> DataFrame:
     received = edges.groupBy(REQUEST, F.col("callee").alias("service")).agg(F.sum("calls").alias("_in"))
     bounds = graph.incoming_range(graph.dependency_edges(calls))
     touched = (
-        _trace_hits(calls, reqs)
+        _trace_hits(calls if rows is None else rows, reqs)
         .select(REQUEST, F.explode(F.array("service_name", "callee")).alias("service"))
         .filter(F.col("service").isNotNull())
         .distinct()
@@ -109,12 +115,15 @@ def dependency_nodes(calls: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def dependency_edges(calls: DataFrame, requests: DataFrame) -> DataFrame:
-    """For every trace request: graph edges in its range with counts, labels and highlight."""
+def dependency_edges(calls: DataFrame, requests: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """For every trace request: graph edges in its range with counts, labels and highlight.
+
+    ``rows`` as in :func:`dependency_nodes`.
+    """
     reqs = requests_of(requests, "trace")
     edges = _graph_edges_in_range(calls, reqs)
     touched = (
-        _trace_hits(calls, reqs)
+        _trace_hits(calls if rows is None else rows, reqs)
         .filter(F.col("service_name").isNotNull() & F.col("callee").isNotNull())
         .select(REQUEST, "service_name", "callee")
         .distinct()
