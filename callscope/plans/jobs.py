@@ -422,4 +422,8 @@ def view_edge_latency_density(spark: SparkSession, folder: str) -> DataFrame:
     return views.edge_latency_density(calls, reqs)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+__all__ = [
+    name
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+]

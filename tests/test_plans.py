@@ -18,7 +18,7 @@ ONE_ROW_CROSS = {"node_load", "dependency_graph_nodes", "service_load_per_hour",
 SINGLE_PARTITION = {"dataset_summary", "dependency_graph_edges", "dependency_graph_nodes", "incoming_range",
                     "list_services", "list_traces", "method_counts", "node_load", "service_load_per_hour",
                     "heavy_hitter_providers", "view_dependency_nodes", "busiest_traces", "latency_heatmap_wide"}
-SKIP = {"calls_of", "prepared_calls", "read_call_records", "read_log_lines", "read_view_requests", "load_calls"}
+SKIP = {"calls_of", "rows_of", "prepared_calls"}
 NAMES = sorted(n for n in jobs.__all__ if callable(getattr(jobs, n)) and n not in SKIP and not n[0].isupper())
 
 
