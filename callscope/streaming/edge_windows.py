@@ -4,7 +4,8 @@ A call is late when its time is more than ``late_after`` before the largest
 time of any call earlier in the stream (smaller ``seq``). The rule is per
 row, not per micro-batch, so it is applied inside each batch: the running
 maximum over earlier rows of the batch (bucketed prefix maxima) is combined
-with the maximum of all earlier batches, kept as one small file per batch.
+with the maximum of all earlier batches, kept as a running maximum in one
+small file per batch (the next batch reads only the latest).
 Every batch writes its window counts to its own folder; a re-run batch
 rewrites the same folder, so restarts never count twice. The result is the
 sum over batch folders.
@@ -26,11 +27,12 @@ EDGE = ["service_name", "callee"]
 
 
 def _earlier_max(spark: SparkSession, state: str, batch_id: int):
-    done = [n for n in list_children(spark, f"{state}/maxes") if n.startswith("batch=")]
-    earlier = [f"{state}/maxes/{n}" for n in done if int(n.split("=")[1]) < batch_id]
+    """Largest time of all batches before ``batch_id``: the latest batch's running max."""
+    done = [int(n.split("=")[1]) for n in list_children(spark, f"{state}/maxes") if n.startswith("batch=")]
+    earlier = [b for b in done if b < batch_id]
     if not earlier:
         return None
-    return spark.read.parquet(*earlier).agg(F.max("max_time")).first()[0]
+    return spark.read.parquet(f"{state}/maxes/batch={max(earlier)}").first()["max_time"]
 
 
 def count_batch(batch: DataFrame, prior_max, late_after_s: int) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +65,8 @@ def edge_window_stream(records: DataFrame, state: str, late_after_s: int = 600)
         prior = _earlier_max(spark, state, batch_id)
         counts, top = count_batch(batch, prior, late_after_s)
         counts.write.mode("overwrite").parquet(f"{state}/counts/batch={batch_id}")
-        top.write.mode("overwrite").parquet(f"{state}/maxes/batch={batch_id}")
+        running = top.select(F.greatest(F.col("max_time"), F.lit(prior).cast("timestamp")).alias("max_time"))
+        running.coalesce(1).write.mode("overwrite").parquet(f"{state}/maxes/batch={batch_id}")
 
     return (
         calls.writeStream.outputMode("append")
