@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.operators.depth import service_depths
-from callscope.session import cut_lineage
+from callscope.session import materialize
 
 _COLS = ["trace_id", "seq", "service_name", "callee", "event_code", "timestamp", "duration_ms"]
 
 
 def critical_paths(calls: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Per trace, the critical path as ordered steps (1 = outermost call)."""
-    timed = cut_lineage(
+    timed, _ = materialize(
         calls.filter(
             F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("duration_ms").isNotNull()
         )
         .select(*_COLS)
         .withColumn("_start", F.unix_millis("timestamp"))
-        .withColumn("_end", F.col("_start") + F.col("duration_ms"))
+        .withColumn("_end", F.col("_start") + F.col("duration_ms")),
+        "path-calls",
     )
     roots = (
         service_depths(calls, "trace_id")
@@ -43,12 +44,13 @@ def critical_paths(calls: DataFrame, max_steps: int | None = None) -> DataFrame:
     best = Window.partitionBy("trace_id").orderBy(
         F.col("_root").desc(), F.col("_end").desc(), F.col("_start"), F.col("seq")
     )
-    first = cut_lineage(
+    first, _ = materialize(
         flagged.withColumn("_any_root", F.max("_root").over(has_root))
         .filter(F.col("_root") | ~F.col("_any_root"))
         .withColumn("_r", F.row_number().over(best))
         .filter(F.col("_r") == 1)
-        .select(*timed.columns)
+        .select(*timed.columns),
+        "path-step",
     )
     steps = [first.withColumn("step", F.lit(1))]
     frontier = first
@@ -70,10 +72,11 @@ def critical_paths(calls: DataFrame, max_steps: int | None = None) -> DataFrame:
             & (timed["_start"] <= parent["_p_end"]),
         ).select(*[timed[c] for c in timed.columns])
         pick = Window.partitionBy("trace_id").orderBy(F.col("_end").desc(), F.col("seq"))
-        nxt = cut_lineage(
-            children.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1).drop("_r")
+        nxt, found = materialize(
+            children.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1).drop("_r"),
+            "path-step",
         )
-        if nxt.isEmpty():
+        if found == 0:
             break
         n += 1
         steps.append(nxt.withColumn("step", F.lit(n)))

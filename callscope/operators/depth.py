@@ -2,8 +2,8 @@
 
 All of these are breadth-first searches written as a DataFrame loop: each
 level joins the frontier with the distinct edges, drops nodes already reached
-(``left_anti``) and is checkpointed to the shared folder so lineage stays
-short. Every scope (trace, span, view request) is searched in the same job;
+(``left_anti``) and is written once to the shared folder, which cuts lineage
+and gives the level's size from an observed count. Every scope (trace, span, view request) is searched in the same job;
 Spark's driver only checks whether the new frontier is empty. Edges are distinct
 per scope before the loop, so a busy trace costs its distinct edges, not its
 calls. Cycles end the search because reached nodes never come back.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.session import cut_lineage
+from callscope.session import materialize
 
 
 def _step(frontier: DataFrame, edges: DataFrame, scope: list[str], node: str, src: str, dst: str, null_safe: bool) -> DataFrame:
@@ -36,12 +36,12 @@ def bfs_depths(callers: DataFrame, edges: DataFrame, scope: list[str], max_level
     stops a root. Returns scope, ``node`` and ``depth`` for every node reached
     from a root, roots at depth 0 (a null root included; callers drop it).
     """
-    edges = cut_lineage(edges.select(*scope, "src", "dst").distinct())
+    edges, _ = materialize(edges.select(*scope, "src", "dst").distinct(), "bfs-edges")
     targets = edges.select(*scope, F.col("dst").alias("node")).distinct()
     roots = callers.select(*scope, "node").distinct().join(
         targets, [*scope, "node"], "left_anti"
     )
-    frontier = cut_lineage(roots)
+    frontier, _ = materialize(roots, "bfs-level")
     levels = [frontier.withColumn("depth", F.lit(0))]
     depth = 0
     while max_levels is None or depth < max_levels:
@@ -53,8 +53,8 @@ def bfs_depths(callers: DataFrame, edges: DataFrame, scope: list[str], max_level
         reached = levels[0].select(*scope, "node")
         for lvl in levels[1:]:
             reached = reached.unionByName(lvl.select(*scope, "node"))
-        fresh = cut_lineage(step.join(reached, [*scope, "node"], "left_anti"))
-        if fresh.isEmpty():
+        fresh, found = materialize(step.join(reached, [*scope, "node"], "left_anti"), "bfs-level")
+        if found == 0:
             break
         depth += 1
         levels.append(fresh.withColumn("depth", F.lit(depth)))
@@ -132,10 +132,12 @@ def transitive_dependencies(edges: DataFrame) -> DataFrame:
     A breadth-first search from every service at once; a service is its own
     dependency only through a self-call or a cycle.
     """
-    links = cut_lineage(
-        edges.select(F.col("service_name").alias("src"), F.col("callee").alias("dst")).distinct()
+    links, _ = materialize(
+        edges.select(F.col("service_name").alias("src"), F.col("callee").alias("dst")).distinct(), "closure-edges"
+    )
+    frontier, _ = materialize(
+        links.select(F.col("src").alias("service"), F.col("dst").alias("dependency")), "closure-level"
     )
-    frontier = cut_lineage(links.select(F.col("src").alias("service"), F.col("dst").alias("dependency")))
     levels = [frontier.withColumn("hops", F.lit(1))]
     hops = 1
     while True:
@@ -147,8 +149,8 @@ def transitive_dependencies(edges: DataFrame) -> DataFrame:
         reached = levels[0].select("service", "dependency")
         for lvl in levels[1:]:
             reached = reached.unionByName(lvl.select("service", "dependency"))
-        fresh = cut_lineage(step.join(reached, ["service", "dependency"], "left_anti"))
-        if fresh.isEmpty():
+        fresh, found = materialize(step.join(reached, ["service", "dependency"], "left_anti"), "closure-level")
+        if found == 0:
             break
         hops += 1
         levels.append(fresh.withColumn("hops", F.lit(hops)))

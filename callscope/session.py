@@ -1,7 +1,8 @@
 """Session-level helpers: the shared work folder and lineage cutting.
 
 Iterative jobs (graph traversal) and jobs that write tables need a folder that
-every executor can reach. It comes from the session's ``spark.checkpoint.dir``.
+every executor can reach; iterative jobs cut lineage by writing each step
+there (:func:`materialize`). It comes from the session's ``spark.checkpoint.dir``.
 Only a local-mode session without that setting gets a fresh scratch folder, so
 tests and single-machine runs work out of the box.
 """
@@ -12,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,10 +42,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and drop its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    Cuts lineage like a checkpoint but in a single job (a reliable checkpoint
+    computes its input twice unless cached); the row count is observed during
+    the write, so checking for an empty result costs no extra job.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["n"])
 
 
 def local_path(path: str) -> str:
