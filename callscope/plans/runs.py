@@ -135,12 +135,24 @@ def upsert_edge_history(calls: DataFrame, days: list[str], target: str) -> None:
 
     Dynamic partition overwrite swaps whole day partitions at commit, so a
     rerun replaces a day (edges absent from it disappear) and a stopped run
-    leaves the previous rows in place.
+    leaves the previous rows in place. Every processed day also gets one
+    marker row, so a day that now has no calls is replaced too;
+    :func:`read_edge_history` leaves the markers out.
     """
-    chosen = [F.lit(d).cast("date") for d in days]
-    rows = daily_edge_history(calls).filter(F.col("day").isin(*chosen))
+    spark = calls.sparkSession
+    rows = daily_edge_history(calls).filter(F.col("day").isin(*[F.lit(d).cast("date") for d in days]))
+    markers = spark.createDataFrame([(d,) for d in days], "day string").select(
+        F.col("day").cast("date").alias("day"),
+        F.lit(None).cast("string").alias("service_name"),
+        F.lit(None).cast("string").alias("callee"),
+        F.lit(0).cast("bigint").alias("calls"),
+        F.lit(None).cast("double").alias("avg_ms"),
+        F.lit(True).alias("_marker"),
+    )
     (
-        rows.repartition("day")
+        rows.withColumn("_marker", F.lit(False))
+        .unionByName(markers)
+        .repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -148,6 +160,12 @@ def upsert_edge_history(calls: DataFrame, days: list[str], target: str) -> None:
     )
 
 
+def read_edge_history(spark: SparkSession, target: str) -> DataFrame:
+    """The daily edge history without the per-day marker rows."""
+    back = spark.read.parquet(target).filter(~F.col("_marker"))
+    return back.select("day", "service_name", "callee", "calls", "avg_ms")
+
+
 def edge_history_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily edge history in several runs (out of order, one day twice)."""
     target = run_folder(spark, "edge-history")
@@ -161,8 +179,7 @@ def edge_history_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
         if batch:
             upsert_edge_history(calls, batch, target)
     calls.unpersist()
-    back = spark.read.parquet(target)
-    return back.select("day", "service_name", "callee", "calls", "avg_ms")
+    return read_edge_history(spark, target)
 
 
 def merge_call_records(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
@@ -224,6 +241,7 @@ __all__ = [
     "run_prepare_and_summarize",
     "serve_startup",
     "trace_critical_path",
+    "read_edge_history",
     "upsert_edge_history",
     "write_calls_by_day",
     "write_calls_by_day_job",

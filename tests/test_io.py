@@ -101,5 +101,8 @@ def test_edge_history_rerun_replaces_a_day(spark):
     runs.upsert_edge_history(calls, ["2025-03-03", "2025-03-04"], target)
     runs.upsert_edge_history(calls.filter("seq != 2"), ["2025-03-03"], target)
     runs.upsert_edge_history(calls.filter("seq != 2"), ["2025-03-03"], target)
-    got = sorted((r["day"].isoformat(), r["callee"], r["calls"]) for r in spark.read.parquet(target).collect())
+    got = sorted((r["day"].isoformat(), r["callee"], r["calls"]) for r in runs.read_edge_history(spark, target).collect())
     assert got == [("2025-03-03", "b", 1), ("2025-03-04", "b", 1)]
+    runs.upsert_edge_history(calls.filter("seq = 3"), ["2025-03-03"], target)
+    got = sorted((r["day"].isoformat(), r["callee"], r["calls"]) for r in runs.read_edge_history(spark, target).collect())
+    assert got == [("2025-03-04", "b", 1)]
