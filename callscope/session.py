@@ -56,11 +56,6 @@ def materialize(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     return spark.read.schema(df.schema).parquet(path), int(seen.get["n"])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can test a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
