@@ -6,6 +6,7 @@ new folder per run, and each job returns its written table read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,9 @@ from callscope.sources.tables import read_call_records, read_log_lines
 from callscope.sources import upsert
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class PreparationReport:
     """What a preparation run read and wrote."""
@@ -45,7 +49,9 @@ def run_preparation(lines: DataFrame, target: str, text: bool = False) -> Prepar
         write_export_frame(export_frame(calls).observe(made, F.count(F.lit(1)).alias("rows")), target)
     else:
         calls.observe(made, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-    return PreparationReport(int(seen.get["rows"]), int(made.get["rows"]), target)
+    report = PreparationReport(int(seen.get["rows"]), int(made.get["rows"]), target)
+    LOG.info("prepared calls: %d lines read, %d calls written to %s", report.source_rows, report.calls_written, target)
+    return report
 
 
 def prepare_calls(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,3 +106,10 @@ def test_edge_history_rerun_replaces_a_day(spark):
     runs.upsert_edge_history(calls.filter("seq = 3"), ["2025-03-03"], target)
     got = sorted((r["day"].isoformat(), r["callee"], r["calls"]) for r in runs.read_edge_history(spark, target).collect())
     assert got == [("2025-03-04", "b", 1)]
+
+
+def test_preparation_reports_lines_and_calls(spark):
+    report = runs.run_preparation(pairing_lines(spark), f"{_scratch()}/calls")
+    assert (report.source_rows, report.calls_written) == (19, 6)
+    text = runs.run_preparation(pairing_lines(spark), f"{_scratch()}/export", text=True)
+    assert (text.source_rows, text.calls_written) == (19, 6)
