@@ -80,13 +80,17 @@ def add_event_time(df, source: str = "timestamp", target: str = "event_time"):
 
 
 def parse_call_time(text: Column | str = "timestamp") -> Column:
-    """Processed export time 'yyyy-MM-dd HH:mm:ss:SSS' (UTC) to a timestamp, or null."""
+    """Processed export time 'yyyy-MM-dd HH:mm:ss:SSS' (UTC) to a timestamp, or null.
+
+    The shape is checked with one regex; the fields then sit at fixed
+    positions and are cut out with plain substrings.
+    """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _CALL_TIME, i).cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
-    inst = _utc_instant(part(1), part(2), part(3), part(4), part(5), part(6), part(7))
+    inst = _utc_instant(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2), field(21, 3))
     return F.when(t.rlike(_CALL_TIME), inst)
 
 
