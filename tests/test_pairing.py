@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from callscope.operators import depth, graph, prepare, quality, stats
+from callscope.operators import depth, graph, prepare, quality, select, stats
 from tests.builders import PAIRING_DURATIONS, pairing_lines
 
 
@@ -93,3 +93,10 @@ def test_chunked_pairing_matches_a_scan(spark, lines, chunk):
     got = {int(r.seq): (None if pd.isna(r.response_seq) else int(r.response_seq))
            for r in paired.itertuples() if r.is_request}
     assert got == want
+
+
+def test_time_range_bounds_are_instants(spark):
+    calls = prepare.prepare_calls(pairing_lines(spark))
+    summary = stats.dataset_summary(calls).first()
+    kept = select.in_time_range(calls, summary["min_timestamp"], summary["max_timestamp"])
+    assert sorted(r["seq"] for r in kept.collect()) == [0, 2, 4, 11, 13]
