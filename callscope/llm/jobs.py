@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import lengths, mixing, nearest, pieces, quality, token_files, topk, toxicity
+from callscope.llm import near_copies as near_copy_join
 from callscope.sources.tables import read_table
 
 
@@ -66,3 +67,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = toxicity.train_severity(documents, read_table(spark, folder, "labels"))
     return toxicity.score_severity(documents.select("doc_id", "text"), model).drop("text")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and its number of links."""
+    return near_copy_join.join_near_copies(read_table(spark, folder, "documents")).drop("text_hash", "class_key")
