@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import lengths, mixing, nearest, pieces, quality, token_files, topk, toxicity
+from callscope.llm import lengths, main_text, mixing, nearest, pieces, quality, token_files, topk, toxicity
 from callscope.llm import near_copies as near_copy_join
 from callscope.sources.tables import read_table
 
@@ -72,3 +72,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to, and its number of links."""
     return near_copy_join.join_near_copies(read_table(spark, folder, "documents")).drop("text_hash", "class_key")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages, main_text.train_labeller(pages))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -85,6 +85,22 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return plan
 
 
+def _hash(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+
+
+def _planned(documents: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes and hashes, and each source's threshold."""
+    rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash(seed).alias("hash"))
+    rows, _ = materialize(rows, "mix-sizes")
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return rows, _thresholds(rows, source_targets(sizes, weights, share, most)).withColumnRenamed("source", "of")
+
+
+def _times() -> Column:
+    return F.col("rounds") + (F.col("hash") <= F.col("prefix")).cast("long")
+
+
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 11
 ) -> DataFrame:
@@ -97,12 +113,18 @@ def mix_sources(
     and are taken or left together. The result depends on the rows alone, not on
     their order or partitions. An empty table gives an empty result.
     """
-    mark = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), mark.alias("hash"))
-    rows, _ = materialize(rows, "mix-sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = _thresholds(rows, source_targets(sizes, weights, share, most)).withColumnRenamed("source", "of")
-    times = F.col("rounds") + (F.col("hash") <= F.col("prefix")).cast("long")
+    rows, plan = _planned(documents, weights, share, most, seed)
     return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", (times * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", (_times() * F.col("size")).alias("taken")
     )
+
+
+def mixed_documents(
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 11
+) -> DataFrame:
+    """The rows of ``documents`` as often as :func:`mix_sources` takes them."""
+    _, plan = _planned(documents, weights, share, most, seed)
+    plan = plan.select("of", F.struct("rounds", "prefix").alias("_plan"))
+    times = F.col("_plan.rounds") + (_hash(seed) <= F.col("_plan.prefix")).cast("long")
+    chosen = documents.join(plan, documents["source"].eqNullSafe(F.col("of"))).withColumn("_times", times.cast("int"))
+    return chosen.filter("_times > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_times")))).select(*documents.columns)
