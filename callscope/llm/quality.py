@@ -91,7 +91,7 @@ def _loaded(data: bytes):
     return pickle.loads(data)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, keep: Column | None = None, rows: int = 8_000) -> CompressionModel:
+def train_quality(documents: DataFrame, labels: DataFrame, keep: Column | None = None, rows: int = 6_000) -> CompressionModel:
     """Fit on up to ``rows`` labelled documents for which ``keep``, a condition on doc_id, holds."""
     return fit_compression(labelled_sample(documents, labels, "quality", rows, keep))
 

@@ -84,7 +84,9 @@ def fit_severity(sample: list[tuple[str, int]], most: int = 3_000, steps: int =
     toxic texts in the sample every text is clean.
     """
     labels = np.array([label for _, label in sample], dtype=int)
-    found = [features(t) for t, _ in sample]
+    common = Counter(name for text, label in sample if label for name in features(text))
+    common = {name for name, count in common.items() if count > 1}
+    found = [features(t) & common for t, _ in sample]  # only what several toxic texts share can tell
     if not labels.any() or labels.all():
         return SeverityModel({}, np.array([9.0, 10.0]))
     names = {n: k for k, n in enumerate(telling_features(found, labels, most))}
@@ -116,7 +118,7 @@ def _loaded(data: bytes):
     return pickle.loads(data)
 
 
-def train_severity(documents: DataFrame, labels: DataFrame, keep: Column | None = None, rows: int = 8_000) -> SeverityModel:
+def train_severity(documents: DataFrame, labels: DataFrame, keep: Column | None = None, rows: int = 6_000) -> SeverityModel:
     """Fit on up to ``rows`` labelled documents for which ``keep``, a condition on doc_id, holds."""
     return fit_severity(labelled_sample(documents, labels, "toxic", rows, keep))
 
