@@ -29,7 +29,7 @@ WORDS, VALUES, TREES, PREFIX = 5, 128, 24, 8
 #: Texts of a cluster that are compared in one task; larger clusters are split into pairs of parts.
 PART = 512
 #: Word hashes that a worker keeps; it starts afresh beyond that.
-KEPT = 1_000_000
+KEPT = 400_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _words: dict[str, int] = {}

@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.batches import slices
+
 SPACE = "▁"
 #: Words up to this many characters are merged many at a time; longer ones have an agenda each.
 SHORT = 48
 #: Segmentations that a worker keeps; it starts afresh beyond that.
-KEPT = 1_000_000
+KEPT = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = re.compile(r"\n[^ \n]*| +[^ \n]*|[^ \n]+")
 
@@ -238,7 +240,8 @@ def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model, dropout, seed, variants)
         for batch in batches:
-            found = encoder.encode([t or "" for t in batch.column("text").to_pylist()], batch.column("_key").to_pylist())
+            texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column("_key").to_pylist()
+            found = [ids for part in slices(texts) for ids in encoder.encode(texts[part], keys[part])]
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
