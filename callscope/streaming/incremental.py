@@ -9,7 +9,7 @@ job recomputes only:
 * per (provider, block), the first response, so a request whose block has no
   later response finds the first one in a later block,
 * the requests whose response lies outside their own block ("open"
-  requests, including those still waiting), for the providers in the file.
+  requests, including those still waiting), for the providers in the touched blocks.
 
 Every step is keyed and idempotent (upserts by ``seq``, rewritten blocks), and
 a file is recorded as processed only after its changes are in, so a stop at
@@ -55,10 +55,11 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
     upsert.merge_by_seq(spark, client, store, f"{state}/staging", block_bits=block_bits)
 
     touched = [r[0] for r in client.select(F.shiftright("seq", block_bits)).distinct().collect()]
-    providers = client.filter(F.col("event_provider").isNotNull()).select("event_provider").distinct()
     block_lines = upsert.read_table(spark, store, touched, schema=client.schema).withColumn(
         BLOCK, F.shiftright("seq", block_bits)
     )
+    # All requests of the touched blocks are paired anew, so all their pods need later responses.
+    providers = block_lines.filter(F.col("event_provider").isNotNull()).select("event_provider").distinct()
 
     # First response per (provider, block): rewrite the touched blocks.
     firsts = (
