@@ -2,14 +2,15 @@
 
 Joining every request to every call in its range grows with requests times
 calls. Instead each time is mapped to an integer key, facts are summed per
-aligned block of ``2**level`` keys for every level, and each range is cut into
-at most two blocks per level (its canonical dyadic cover). A range total is
-then an equi-join on (level, block) plus a sum: work grows with facts times
-levels and requests times levels, never with their product.
+aligned block of ``64**level`` keys for every level, and each range is cut into
+the largest blocks that fit, fewer than 128 per level. A range total is then an
+equi-join on (level, block) plus a sum: work grows with facts times levels and
+requests times levels, never with their product.
 
 Keys: a time of whole second ``s`` maps to ``2s``, a time inside second ``s``
-to ``2s + 1``. A closed range of whole epoch seconds ``[a, b]`` compared as
-instants is then exactly the key range ``[2a, 2b]``.
+to ``2s + 1``, both counted from the start of the year 1, the first that a
+timestamp can hold. A closed range of whole epoch seconds ``[a, b]`` compared as
+instants is then exactly the key range from ``a``'s key to ``b``'s.
 """
 
 from __future__ import annotations
@@ -17,13 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Levels 0..LEVELS cover keys below 2**LEVELS: epoch seconds up to 2**33.
-LEVELS = 34
-_MAX_KEY = (1 << LEVELS) - 1
-
-
-def _shl(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
+# Bits of a key that one level adds, and levels 0..LEVELS: they cover all times up to the year 9999.
+BITS, LEVELS = 6, 6
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _shr(value: Column, bits: Column) -> Column:
@@ -31,41 +28,42 @@ def _shr(value: Column, bits: Column) -> Column:
 
 
 def time_key(ts: Column | str) -> Column:
-    """2 * whole seconds, plus 1 when the time is not on a whole second."""
+    """2 * whole seconds since the year 1, plus 1 when the time is not on a whole second."""
     ms = F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
     sec = F.floor(ms / 1000)
-    return (sec * 2 + F.when(ms % 1000 != 0, 1).otherwise(0)).cast("bigint")
+    return ((sec - _FIRST_SECOND) * 2 + F.when(ms % 1000 != 0, 1).otherwise(0)).cast("bigint")
+
+
+def _run(first: Column, end: Column) -> Column:
+    """The whole numbers from ``first`` up to, not including, ``end``."""
+    return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<bigint>"))
 
 
 def range_blocks(start_s: Column, end_s: Column) -> Column:
-    """Array of (level, block) structs covering key range [2 start, 2 end].
+    """Array of (level, block) structs covering the closed range of whole epoch seconds.
 
     A null bound is open; start after end gives an empty array.
     """
-    a = F.coalesce(start_s.cast("bigint") * 2, F.lit(0).cast("bigint"))
-    b = F.coalesce(end_s.cast("bigint") * 2, F.lit(_MAX_KEY).cast("bigint"))
-    b = F.least(b, F.lit(_MAX_KEY).cast("bigint"))
-    a = F.greatest(a, F.lit(0).cast("bigint"))
-
-    def lo(level: Column) -> Column:
-        return _shr(a + _shl(F.lit(1).cast("bigint"), level) - 1, level)
-
-    def hi(level: Column) -> Column:
-        return _shr(b + 1, level)
-
-    levels = F.sequence(F.lit(0), F.lit(LEVELS))
-
-    def per_level(level: Column) -> Column:
-        l0, h0 = lo(level), hi(level)
-        l1, h1 = lo(level + 1), hi(level + 1)
-        candidates = F.array_distinct(F.array(l0, l0 + 1, h0 - 2, h0 - 1))
-        inside = F.filter(
-            candidates,
-            lambda i: (i >= l0) & (i < h0) & ~((_shr(i, F.lit(1)) >= l1) & (_shr(i, F.lit(1)) < h1)),
-        )
-        return F.transform(inside, lambda i: F.struct(level.alias("level"), i.alias("block")))
-
-    blocks = F.flatten(F.transform(levels, per_level))
+    def key(bound: Column, open_end: int) -> Column:
+        within = F.least(F.greatest(bound.cast("bigint"), F.lit(_FIRST_SECOND)), F.lit(_LAST_SECOND + 1))
+        return (F.when(bound.isNull(), F.lit(open_end)).otherwise(within) - _FIRST_SECOND) * 2
+
+    a, b = key(start_s, _FIRST_SECOND), key(end_s, _LAST_SECOND + 1)
+
+    def lo(level: int) -> Column:
+        return F.shiftright(a + ((1 << BITS * level) - 1), BITS * level)
+
+    def hi(level: int) -> Column:
+        return F.shiftright(b + 1, BITS * level)
+
+    def of_level(level: int) -> Column:
+        first, end = lo(level), hi(level)
+        up, down = lo(level + 1) * (1 << BITS), hi(level + 1) * (1 << BITS)
+        inner = up < down  # what larger blocks cover
+        found = F.when(inner, F.concat(_run(first, up), _run(down, end))).otherwise(_run(first, end))
+        return F.transform(found, lambda i: F.struct(F.lit(level).alias("level"), i.alias("block")))
+
+    blocks = F.concat(*(of_level(level) for level in range(LEVELS + 1)))
     return F.when(a <= b, blocks).otherwise(F.array().cast("array<struct<level:int,block:bigint>>"))
 
 
@@ -75,7 +73,7 @@ def block_totals(facts: DataFrame, keys: list[str], ts: str, sums: dict[str, Col
         *[expr.alias(name) for name, expr in sums.items()]
     )
     expanded = per_key.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))).withColumn(
-        "block", _shr(F.col("_key"), F.col("level"))
+        "block", _shr(F.col("_key"), F.col("level") * BITS)
     )
     return expanded.groupBy(*keys, "level", "block").agg(*[F.sum(n).alias(n) for n in sums])
 
