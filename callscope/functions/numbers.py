@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number, optionally signed, with an optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def seconds_to_ms(text: Column | str) -> Column:
@@ -16,9 +16,9 @@ def seconds_to_ms(text: Column | str) -> Column:
     number give null.
     """
     t = F.col(text) if isinstance(text, str) else text
-    value = t.try_cast("double")
-    ok = t.rlike(_DECIMAL) & ~F.isnan(value) & (F.abs(value) < float("inf"))
-    return F.when(ok, F.round(value * 1000, 6))
+    ms = t.try_cast("double") * 1000
+    ok = t.rlike(_DECIMAL) & ~F.isnan(ms) & (F.abs(ms) < float("inf"))
+    return F.when(ok, F.round(ms, 6))
 
 
 def seconds_text(duration_ms: Column | str) -> Column:

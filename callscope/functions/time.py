@@ -16,10 +16,10 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # Raw export time, e.g. 'Mar 3, 2025 @ 10:00:00.123' (after white space is collapsed).
 _EVENT_TIME = (
-    r"^(" + "|".join(MONTHS) + r") (\d{1,2}), (\d{4}) @ (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})$"
+    r"^(" + "|".join(MONTHS) + r") (\d{1,2}), (\d{4}) @ (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})\z"
 )
 # Processed export time, e.g. '2025-03-03 10:00:05:269' (milliseconds after the last colon).
-_CALL_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}):(\d{3})$"
+_CALL_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}):(\d{3})\z"
 
 _MS_PER_DAY = 86_400_000
 
