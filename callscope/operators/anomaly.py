@@ -2,8 +2,8 @@
 
 The model learns, for every caller-callee edge and UTC hour of day, the median
 latency and the median absolute deviation (MAD) from it, both from mergeable
-quantile sketches. Hours with too few calls fall back to the edge's all-day
-baseline. A call is anomalous when its robust z-score,
+quantile sketches. An hour's baseline is blended with the edge's all-day one, with
+weight ``n / (n + prior_calls)`` for an hour of ``n`` calls. A call is anomalous when its robust z-score,
 ``(duration - median) / (1.4826 * MAD)``, exceeds the threshold in size
 (Iglewicz and Hoaglin's modified z-score).
 """
@@ -29,20 +29,20 @@ def _baseline(timed: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
     return med.join(mad, keys)
 
 
-def latency_baselines(calls: DataFrame, min_calls: int = 20, accuracy: int = 10000) -> DataFrame:
-    """Median and MAD per edge and hour of day, with the edge-wide fallback filled in."""
+def latency_baselines(calls: DataFrame, prior_calls: int = 20, accuracy: int = 10000) -> DataFrame:
+    """Median and MAD per edge and hour of day, blended with the edge's all-day values."""
     timed = _timed(calls)
     hourly = _baseline(timed, EDGE + ["hour_of_day"], accuracy)
     edge = _baseline(timed, EDGE, accuracy).select(
         *EDGE, F.col("median").alias("_e_median"), F.col("mad").alias("_e_mad")
     )
-    use_hour = F.col("n") >= min_calls
+    own = F.col("n") / (F.col("n") + prior_calls)
     return hourly.join(edge, EDGE).select(
         *EDGE,
         "hour_of_day",
         "n",
-        F.when(use_hour, F.col("median")).otherwise(F.col("_e_median")).alias("baseline_ms"),
-        F.when(use_hour, F.col("mad")).otherwise(F.col("_e_mad")).alias("mad_ms"),
+        (own * F.col("median") + (1 - own) * F.col("_e_median")).alias("baseline_ms"),
+        (own * F.col("mad") + (1 - own) * F.col("_e_mad")).alias("mad_ms"),
     )
 
 
@@ -56,14 +56,14 @@ def _timed(calls: DataFrame) -> DataFrame:
 
 
 def flag_latency_anomalies(
-    calls: DataFrame, threshold: float = 3.5, min_calls: int = 20, accuracy: int = 10000
+    calls: DataFrame, threshold: float = 3.5, prior_calls: int = 20, accuracy: int = 10000
 ) -> DataFrame:
     """Every timed call on an edge with its baseline, robust z-score and anomaly flag.
 
     A zero MAD (most calls identical) scores any different value as anomalous
     and equal values as 0.
     """
-    model = latency_baselines(calls, min_calls, accuracy)
+    model = latency_baselines(calls, prior_calls, accuracy)
     scored = _timed(calls).join(model, EDGE + ["hour_of_day"])
     diff = F.col("duration_ms") - F.col("baseline_ms")
     scale = F.col("mad_ms") * 1.4826

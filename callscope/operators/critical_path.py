@@ -21,7 +21,7 @@ from callscope.session import materialize
 _COLS = ["trace_id", "seq", "service_name", "callee", "event_code", "timestamp", "duration_ms"]
 
 
-def critical_paths(calls: DataFrame, max_steps: int | None = None) -> DataFrame:
+def critical_paths(calls: DataFrame) -> DataFrame:
     """Per trace, the critical path as ordered steps (1 = outermost call)."""
     timed, _ = materialize(
         calls.filter(
@@ -55,7 +55,7 @@ def critical_paths(calls: DataFrame, max_steps: int | None = None) -> DataFrame:
     steps = [first.withColumn("step", F.lit(1))]
     frontier = first
     n = 1
-    while max_steps is None or n < max_steps:
+    while True:
         parent = frontier.select(
             "trace_id",
             F.col("callee").alias("_p_callee"),

@@ -27,7 +27,7 @@ def _step(frontier: DataFrame, edges: DataFrame, scope: list[str], node: str, sr
     return frontier.join(renamed, cond)
 
 
-def bfs_depths(callers: DataFrame, edges: DataFrame, scope: list[str], max_levels: int | None = None) -> DataFrame:
+def bfs_depths(callers: DataFrame, edges: DataFrame, scope: list[str]) -> DataFrame:
     """Fewest hops from a root, per scope.
 
     ``callers``: scope columns and ``node`` (every caller, a null one included).
@@ -44,7 +44,7 @@ def bfs_depths(callers: DataFrame, edges: DataFrame, scope: list[str], max_level
     frontier, _ = materialize(roots, "bfs-level")
     levels = [frontier.withColumn("depth", F.lit(0))]
     depth = 0
-    while max_levels is None or depth < max_levels:
+    while True:
         step = (
             _step(frontier, edges, scope, "node", "src", "dst", null_safe=True)
             .select(*scope, F.col("_e_dst").alias("node"))

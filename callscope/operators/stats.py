@@ -238,30 +238,11 @@ def top_slowest_calls(calls: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_traces_per_service(calls: DataFrame, rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
-    """Estimated distinct traces per calling service.
+def approx_distinct_traces_per_service(calls: DataFrame) -> DataFrame:
+    """Distinct traces per calling service, 0 for a service whose calls have none.
 
-    A HyperLogLog++ sketch per service (relative standard deviation ``rsd``),
-    then an exact distinct count for the services whose estimate is small, so
-    small services are never off by one. The exact pass only touches pairs of
-    those services, deduplicated map-side.
+    Counted exactly: pairs of service and trace are combined before the shuffle, so a
+    hot service spreads over tasks by trace.
     """
-    pairs = calls.filter(F.col("service_name").isNotNull() & F.col("trace_id").isNotNull())
-    services = calls.select("service_name").filter(F.col("service_name").isNotNull()).distinct()
-    est = pairs.groupBy("service_name").agg(F.approx_count_distinct("trace_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= exact_below).select("service_name")
-    exact = (
-        pairs.join(small, "service_name", "left_semi")
-        .select("service_name", "trace_id")
-        .distinct()
-        .groupBy("service_name")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return (
-        services.join(est, "service_name", "left")
-        .join(exact, "service_name", "left")
-        .select(
-            "service_name",
-            F.coalesce("_exact", "_est", F.lit(0)).cast("bigint").alias("traces_est"),
-        )
-    )
+    pairs = calls.filter(F.col("service_name").isNotNull()).select("service_name", "trace_id").distinct()
+    return pairs.groupBy("service_name").agg(F.count("trace_id").alias("traces_est"))

@@ -49,7 +49,7 @@ def _paired(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines recording a client call or its response, one per line position."""
-    return prepare.client_lines(_unique_lines(spark, folder))
+    return prepare.dedupe_lines(prepare.client_lines(read_log_lines(spark, folder)))
 
 
 def with_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,17 +130,17 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_traces(spark: SparkSession, folder: str) -> DataFrame:
     """Traces in order of first appearance."""
-    return stats.list_traces(calls_of(spark, folder))
+    return stats.list_traces(rows_of(spark, folder))
 
 
 def list_services(spark: SparkSession, folder: str) -> DataFrame:
     """Calling services in name order."""
-    return stats.list_services(calls_of(spark, folder))
+    return stats.list_services(rows_of(spark, folder))
 
 
 def list_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of every trace in order of first appearance."""
-    return stats.list_spans(calls_of(spark, folder))
+    return stats.list_spans(rows_of(spark, folder))
 
 
 def method_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +196,7 @@ def top_slowest_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_traces_per_service(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct traces per calling service."""
-    return stats.approx_distinct_traces_per_service(calls_of(spark, folder))
+    return stats.approx_distinct_traces_per_service(rows_of(spark, folder))
 
 
 # ----- latency ---------------------------------------------------------------
@@ -312,22 +312,22 @@ def span_method_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_service_depths(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace: each reached service's fewest hops from a root."""
-    return depth.service_depths(calls_of(spark, folder), "trace_id")
+    return depth.service_depths(rows_of(spark, folder), "trace_id")
 
 
 def span_service_depths(spark: SparkSession, folder: str) -> DataFrame:
     """Per span: each reached service's fewest hops from a root."""
-    return depth.service_depths(calls_of(spark, folder), "transaction_id")
+    return depth.service_depths(rows_of(spark, folder), "transaction_id")
 
 
 def trace_call_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace: every service with depth and reachability."""
-    return depth.call_graph_nodes(calls_of(spark, folder), "trace_id")
+    return depth.call_graph_nodes(rows_of(spark, folder), "trace_id")
 
 
 def span_call_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per span: every service with depth and reachability."""
-    return depth.call_graph_nodes(calls_of(spark, folder), "transaction_id")
+    return depth.call_graph_nodes(rows_of(spark, folder), "transaction_id")
 
 
 def transitive_dependencies(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,13 @@
 Iterative jobs (graph traversal) and jobs that write tables need a folder that
 every executor can reach; iterative jobs cut lineage by writing each step
 there (:func:`materialize`). It comes from the session's ``spark.checkpoint.dir``.
-Only a local-mode session without that setting gets a fresh scratch folder, so
+A local-mode session without that setting gets a new folder under its warehouse, so
 tests and single-machine runs work out of the box.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors"
         )
-    base = tempfile.mkdtemp(prefix="callscope-")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    base = f"{warehouse}/callscope-{uuid.uuid4().hex[:12]}"
     spark.conf.set(_CHECKPOINT_KEY, base)
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir().rstrip("/")
