@@ -19,6 +19,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callscope.llm.batches import slices
 from callscope.session import materialize, run_folder
 
 INDEX_MAGIC, SEEK_MAGIC, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -53,16 +55,25 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.words = Tokenizer.from_file(path), {}
+        rule = self.tokenizer.normalizer
+        self.lower = rule is not None and rule.normalize_str("A") == "a"
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        out: list[bytes] = []
+        for k in range(0, len(texts), 4096):
+            found = self.tokenizer.encode_batch_fast(texts[k : k + 4096], add_special_tokens=False)
+            out += [array("I", x.ids).tobytes() for x in found]
+        return out
+
+    def _lowered(self, text: str) -> str:
+        """The text in lower case where that can't change its ids, so that fewer words differ."""
+        return text.lower() if self.lower and text.isascii() and "<|" not in text else text
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian 32-bit numbers."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-        split = [None if any(c in t for c in self.ODD_SPACES) else t.split() for t in texts]
+        split = [None if any(c in t for c in self.ODD_SPACES) else t.split() for t in map(self._lowered, texts)]
         new = list({w for words in split if words for w in words}.difference(self.words))
         self.words.update(zip(new, self._encoded(new)))
         get = self.words.__getitem__
@@ -167,9 +178,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                 sink = store.open_output_stream(f"{top}/{name}", compression=None)
                 writer, order = FrameWriter(sink), batch.column(2)[0].as_py()
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
-                writer.add(NO_ID if doc_id is None else doc_id, found + end)
-                ids += len(found) // 4 + 1
+            names = batch.column(0).to_pylist()
+            for part in slices(texts):
+                for doc_id, found in zip(names[part], encoder.encode(texts[part])):
+                    writer.add(NO_ID if doc_id is None else doc_id, found + end)
+                    ids += len(found) // 4 + 1
         if writer is not None:
             writer.close()
             sink.close()
