@@ -100,16 +100,19 @@ def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the client lines that cannot pair (with reasons) and read them back."""
     target = run_folder(spark, "quarantine")
-    client = prepare.client_lines(prepare.dedupe_lines(read_log_lines(spark, folder)))
+    client = prepare.dedupe_lines(prepare.client_lines(read_log_lines(spark, folder)))
     quality.quarantine_bad_lines(client).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def write_calls_by_day(calls: DataFrame, target: str) -> None:
-    """Write calls partitioned by UTC request date, replacing only the days present."""
+    """Write calls partitioned by UTC request date, replacing only the days present.
+
+    Each task writes one block of ``seq`` of one day, so no task grows with a day.
+    """
     (
         calls.withColumn("day", utc_date("timestamp"))
-        .repartition("day")
+        .repartition("day", F.shiftright("seq", upsert.BLOCK_BITS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -191,18 +194,16 @@ def edge_history_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def merge_call_records(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Upsert the export into a seq-keyed call table in seq-range batches, one twice."""
     target = run_folder(spark, "call-table")
-    staging = run_folder(spark, "call-table-staging")
     calls = load_calls(read_call_records(spark, folder))
     bounds = calls.agg(F.min("seq"), F.max("seq")).first()
     if bounds[0] is None:
-        upsert.merge_by_seq(spark, calls, target, staging)
-        return upsert.read_table(spark, target)
+        return calls
     lo, hi = int(bounds[0]), int(bounds[1])
     step = (hi - lo) // batches + 1
     order = list(range(batches - 1, -1, -1)) + [batches // 2]
     for i in order:
         part = calls.filter((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
-        upsert.merge_by_seq(spark, part, target, staging)
+        upsert.merge_by_seq(spark, part, target)
     return upsert.read_table(spark, target)
 
 

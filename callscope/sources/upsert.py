@@ -1,100 +1,95 @@
 """A call table keyed by ``seq`` that takes upserts and deletes by key.
 
-The table is Parquet partitioned by ``seq_block`` (``seq`` shifted right by
-``BLOCK_BITS``). A merge rewrites only the blocks its batch touches: the old
-rows of those blocks, minus the keys being replaced or deleted, plus the new
-rows, are first written to a staging folder and then swapped in with dynamic
-partition overwrite. A repeated batch leaves the table unchanged, and a merge
-stopped before its final commit leaves the previous table whole. Deleted
-keys stay as tombstone rows, so no file outside a merge's own output is removed.
+The table is Parquet in blocks of ``seq`` (``seq`` shifted right by ``BLOCK_BITS``).
+A merge writes the blocks its batch touches to a new folder: their old rows, minus
+the keys being replaced or deleted, plus the new rows. Then a new numbered file under
+``_versions`` says where each block lies now, and readers follow the highest number.
+A merge stopped at any point before that leaves the table as it was, and a repeated
+batch leaves it unchanged. Folders of earlier versions stay, so running readers
+finish; storage rules may expire them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callscope.session import path_exists
+from callscope.session import list_children, read_text_file, write_text_file
 
 BLOCK_BITS = 20
 BLOCK = "seq_block"
-DELETED = "_deleted"
+#: True in the one row without values that keeps an emptied block readable.
+MARKER = "_marker"
 
 
-def _blocked(df: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
-    return df.withColumn(BLOCK, F.shiftright(F.col("seq"), bits))
+def _version(spark: SparkSession, target: str) -> tuple[int, dict[str, str]]:
+    """The newest version's number and the folder of each of its blocks."""
+    numbers = [int(name) for name in list_children(spark, f"{target}/_versions") if name.isdigit()]
+    if not numbers:
+        return 0, {}
+    return max(numbers), json.loads(read_text_file(spark, f"{target}/_versions/{max(numbers)}"))
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(BLOCK).write.mode("overwrite").partitionBy(BLOCK)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _read_blocks(spark: SparkSession, target: str, places: dict[str, str]) -> DataFrame:
+    table = spark.read.parquet(*[f"{target}/{folder}/{BLOCK}={block}" for block, folder in places.items()])
+    return table.filter(~F.col(MARKER)).drop(MARKER)
 
 
 def merge_by_seq(
     spark: SparkSession,
     rows: DataFrame,
     target: str,
-    staging: str,
     deletes: DataFrame | None = None,
     block_bits: int = BLOCK_BITS,
 ) -> None:
     """Upsert ``rows`` (one per seq after dropping copies) and delete ``deletes`` seqs.
 
-    A deleted seq is kept as a tombstone row (``_deleted`` true) so its block
-    is rewritten like any other; :func:`read_table` hides tombstones.
+    A seq in both is upserted.
     """
-    rows = _blocked(rows.dropDuplicates(["seq"]), block_bits).withColumn(DELETED, F.lit(False))
+    rows = rows.dropDuplicates(["seq"])
+    keys = rows.select("seq")
     if deletes is not None:
-        gone = _blocked(deletes.select("seq").distinct().join(rows.select("seq"), "seq", "left_anti"), block_bits)
-        rows = rows.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-    if _stored(spark, target) is None:
-        _write(rows, target, dynamic=False)
-        return
-    keys = rows.select("seq", BLOCK)
-    touched = [r[0] for r in keys.select(BLOCK).distinct().collect()]
+        keys = keys.union(deletes.select("seq"))
+    block = F.shiftright(F.col("seq"), block_bits)
+    touched = [r[0] for r in keys.select(block).distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(target).filter(F.col(BLOCK).isin(touched))
-    kept = current.join(keys.select("seq"), "seq", "left_anti")
-    merged = kept.unionByName(rows, allowMissingColumns=True)
-    step = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    _write(merged, step, dynamic=False)
-    _write(spark.read.parquet(step), target, dynamic=True)
-
-
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored table, or None when nothing with rows was ever written."""
-    if not path_exists(spark, target):
-        return None
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        return None
+    number, places = _version(spark, target)
+    merged = rows
+    old = {str(b): places[str(b)] for b in touched if str(b) in places}
+    if old:
+        kept = _read_blocks(spark, target, old).join(keys, "seq", "left_anti")
+        merged = rows.unionByName(kept, allowMissingColumns=True)
+    markers = spark.createDataFrame([(b, True) for b in touched], f"{BLOCK} bigint, {MARKER} boolean")
+    folder = f"rows-{uuid.uuid4().hex}"
+    (
+        merged.withColumn(BLOCK, block.cast("bigint"))
+        .withColumn(MARKER, F.lit(False))
+        .unionByName(markers, allowMissingColumns=True)
+        .repartition(BLOCK)
+        .write.partitionBy(BLOCK)
+        .parquet(f"{target}/{folder}")
+    )
+    places |= {str(b): folder for b in touched}
+    write_text_file(spark, f"{target}/_versions/{number + 1}", json.dumps(places))
 
 
 def read_table(
     spark: SparkSession, target: str, blocks: list[int] | None = None, schema: StructType | None = None
 ) -> DataFrame:
-    """The live rows of the table (optionally only some blocks), without bookkeeping columns.
+    """The rows of the table's newest version (optionally only some blocks).
 
-    A table that never received a row reads as empty with ``schema``.
+    A table, or a choice of blocks, that never received a row reads as empty with ``schema``.
     """
-    table = _stored(spark, target)
-    if table is None:
+    _, places = _version(spark, target)
+    if blocks is not None:
+        places = {str(b): places[str(b)] for b in blocks if str(b) in places}
+    if not places:
         if schema is None:
             raise FileNotFoundError(f"no table rows under {target}")
         return spark.createDataFrame([], schema)
-    if blocks is not None:
-        table = table.filter(F.col(BLOCK).isin(blocks))
-    return table.filter(~F.col(DELETED)).drop(BLOCK, DELETED)
-
-
-def has_rows(spark: SparkSession, target: str) -> bool:
-    """True once the table has been written with at least one row."""
-    return _stored(spark, target) is not None
+    return _read_blocks(spark, target, places)

@@ -9,7 +9,8 @@ job recomputes only:
 * per (provider, block), the first response, so a request whose block has no
   later response finds the first one in a later block,
 * the requests whose response lies outside their own block ("open"
-  requests, including those still waiting), for the providers in the touched blocks.
+  requests, including those still waiting), for the providers in the touched blocks;
+  they are kept with all their columns, and leave once answered in their own block.
 
 Every step is keyed and idempotent (upserts by ``seq``, rewritten blocks), and
 a file is recorded as processed only after its changes are in, so a stop at
@@ -52,7 +53,7 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
         .withColumn("is_response", prepare.is_response("message"))
     )
     store = f"{state}/lines"
-    upsert.merge_by_seq(spark, client, store, f"{state}/staging", block_bits=block_bits)
+    upsert.merge_by_seq(spark, client, store, block_bits=block_bits)
 
     touched = [r[0] for r in client.select(F.shiftright("seq", block_bits)).distinct().collect()]
     block_lines = upsert.read_table(spark, store, touched, schema=client.schema).withColumn(
@@ -94,21 +95,14 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
     )
     # Open requests elsewhere (their block unchanged) of the providers in this file.
     open_path = f"{state}/open"
-    reopened = None
-    if upsert.has_rows(spark, open_path):
-        reopened = (
-            upsert.read_table(spark, open_path)
-            .filter(~F.shiftright("seq", block_bits).isin(touched))
-            .join(providers, "event_provider", "left_semi")
-        )
-        reopened = (
-            upsert.read_table(spark, store, schema=client.schema)
-            .join(reopened.select("seq"), "seq", "left_semi")
-            .withColumn(BLOCK, F.shiftright("seq", block_bits))
-            .withColumn("local", F.lit(None).cast(local.schema["local"].dataType))
-        )
-    affected = local if reopened is None else local.unionByName(reopened)
-    resolved = affected.join(carry, ["event_provider", BLOCK], "left").withColumn(
+    reopened = (
+        upsert.read_table(spark, open_path, schema=client.schema)
+        .withColumn(BLOCK, F.shiftright("seq", block_bits))
+        .filter(~F.col(BLOCK).isin(touched))
+        .join(providers, "event_provider", "left_semi")
+        .withColumn("local", F.lit(None).cast(local.schema["local"].dataType))
+    )
+    resolved = local.unionByName(reopened).join(carry, ["event_provider", BLOCK], "left").withColumn(
         "_found", F.coalesce("local", "later")
     )
     duration = (F.unix_millis(F.col("_found.rtime")) - F.unix_millis(F.col("event_time"))).cast("double")
@@ -118,12 +112,12 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
         outcome.filter(F.col("duration_ms").isNotNull()).withColumn("timestamp", F.col("event_time"))
     ).select(*[c for c in columns if c != "callee"], "callee", "duration_ms")
     dropped = outcome.filter(F.col("duration_ms").isNull()).select("seq")
-    upsert.merge_by_seq(spark, calls, target, f"{state}/staging", deletes=dropped)
+    upsert.merge_by_seq(spark, calls, target, deletes=dropped)
 
     # Requests answered outside their own block (or not yet) stay open.
-    still_open = outcome.filter(F.col("local").isNull()).select("seq", "event_provider")
+    still_open = outcome.filter(F.col("local").isNull()).select(*client.columns)
     closed = outcome.filter(F.col("local").isNotNull()).select("seq")
-    upsert.merge_by_seq(spark, still_open, open_path, f"{state}/staging", deletes=closed, block_bits=block_bits)
+    upsert.merge_by_seq(spark, still_open, open_path, deletes=closed, block_bits=block_bits)
 
     write_text_file(spark, _marker(state, name), name)
     return True

@@ -53,9 +53,11 @@ def prepare_stream(lines: DataFrame, state: str, target: str) -> StreamingQuery:
         spark = batch.sparkSession
         schema = batch.select(*columns).schema.add("event_time", "timestamp")
         pending = _pending_before(spark, state, batch_id, schema)
-        calls, still = pair_batch(batch.select(*columns), pending, columns)
+        batch = batch.select(*columns).persist()
+        calls, still = pair_batch(batch, pending, columns)
         still.write.mode("overwrite").parquet(f"{state}/pending/batch={batch_id}")
-        upsert.merge_by_seq(spark, calls, target, f"{state}/staging")
+        upsert.merge_by_seq(spark, calls, target)
+        batch.unpersist()
 
     return (
         deduped.writeStream.outputMode("append")

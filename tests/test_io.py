@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators import prepare
@@ -65,18 +66,55 @@ def test_raw_csv_reader_keeps_order_and_nulls(spark):
 
 
 def test_upsert_is_idempotent(spark):
-    target, staging = f"{_scratch()}/t", f"{_scratch()}/s"
+    target = f"{_scratch()}/t"
     rows = [(i, None, "s", "m", "p", "t", "x", "-> Client", "c", float(i)) for i in range(50)]
     df = spark.createDataFrame(rows, CALL_SCHEMA)
-    upsert.merge_by_seq(spark, df.filter("seq < 30"), target, staging, block_bits=3)
-    upsert.merge_by_seq(spark, df.filter("seq >= 20"), target, staging, block_bits=3)
-    upsert.merge_by_seq(spark, df.filter("seq >= 20"), target, staging, block_bits=3)
+    upsert.merge_by_seq(spark, df.filter("seq < 30"), target, block_bits=3)
+    upsert.merge_by_seq(spark, df.filter("seq >= 20"), target, block_bits=3)
+    upsert.merge_by_seq(spark, df.filter("seq >= 20"), target, block_bits=3)
     changed = df.filter("seq = 5").withColumn("duration_ms", F.lit(-1.0))
-    upsert.merge_by_seq(spark, changed, target, staging, deletes=df.filter("seq = 6").select("seq"), block_bits=3)
+    upsert.merge_by_seq(spark, changed, target, deletes=df.filter("seq = 6").select("seq"), block_bits=3)
     got = {r["seq"]: r["duration_ms"] for r in upsert.read_table(spark, target).collect()}
     assert got == {i: (-1.0 if i == 5 else float(i)) for i in range(50) if i != 6}
 
 
+@pytest.mark.parametrize("stop_at", ["the rows' write", "the version switch"])
+def test_stopped_merge_loses_no_row(spark, monkeypatch, stop_at):
+    target = f"{_scratch()}/t"
+    rows = [(i, None, "s", "m", "p", "t", "x", "-> Client", "c", float(i)) for i in range(20)]
+    df = spark.createDataFrame(rows, CALL_SCHEMA)
+    changed = df.filter("seq >= 10").withColumn("duration_ms", F.lit(-1.0))
+    before = {i: float(i) for i in range(20)}
+    after = {i: float(i) if i < 10 else -1.0 for i in range(20)}
+
+    def stored():
+        return {r["seq"]: r["duration_ms"] for r in upsert.read_table(spark, target).collect()}
+
+    upsert.merge_by_seq(spark, df, target, block_bits=3)
+    write = upsert.write_text_file
+
+    def stopped(*args):
+        if stop_at == "the version switch":
+            write(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(upsert, "write_text_file", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        upsert.merge_by_seq(spark, changed, target, block_bits=3)
+    assert stored() == (after if stop_at == "the version switch" else before)
+    monkeypatch.undo()
+    upsert.merge_by_seq(spark, changed, target, block_bits=3)
+    assert stored() == after
+
+
+def test_block_can_lose_all_its_rows(spark):
+    target = f"{_scratch()}/t"
+    df = spark.createDataFrame([(1, None, "s", "m", "p", "t", "x", "->", "c", 1.0)], CALL_SCHEMA)
+    upsert.merge_by_seq(spark, df, target)
+    upsert.merge_by_seq(spark, df.limit(0), target, deletes=df.select("seq"))
+    assert upsert.read_table(spark, target).collect() == []
+
+
 def test_days_are_replaced_not_appended(spark):
     calls = prepare.prepare_calls(pairing_lines(spark)).drop("ingested_at", "source_file")
     next_day = calls.withColumn("seq", F.col("seq") + 100).withColumn(
