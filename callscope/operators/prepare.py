@@ -71,6 +71,20 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
         .withColumn("is_response", is_response("message"))
     )
     keys = ["event_provider", "_chunk"]
+    # First response of every (provider, chunk) present (null when the chunk has none), then the
+    # first one in any later chunk of the provider. Minimums combine before the shuffle and copies
+    # don't change them, so this reads the lines as they come and shuffles one row per chunk and task.
+    firsts = lines.withColumn("_rseq", F.when(F.col("is_response"), F.col("seq"))).groupBy(*keys).agg(
+        F.min("_rseq").alias("rseq"), F.min_by("event_time", "_rseq").alias("rtime")
+    )
+    later = Window.partitionBy("event_provider").orderBy(F.col("_chunk").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    first = F.when(F.col("rseq").isNotNull(), F.struct("rseq", "rtime"))
+    carry = firsts.withColumn("_first", first).select(
+        *keys, F.last("_first", ignorenulls=True).over(later).alias("_later")
+    )
+
     lines = lines.repartition(*keys)
     if dedupe:
         lines = lines.dropDuplicates(keys + ["seq"])
@@ -86,18 +100,6 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
         "_local", F.last("_answer", ignorenulls=True).over(following)
     )
 
-    # First response of every (provider, chunk) present (null when the chunk
-    # has none), then the first one in any later chunk of the provider. No
-    # filter on the provider here: the summary then reads the same shuffle as
-    # the window (exchange reuse), and a null provider matches no join key.
-    firsts = local.groupBy(*keys).agg(F.min("_answer").alias("_first"))
-    later = Window.partitionBy("event_provider").orderBy(F.col("_chunk").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = firsts.withColumn("_later", F.last("_first", ignorenulls=True).over(later)).select(
-        *keys, "_later"
-    )
-
     paired = local.join(carry, on=keys, how="left")
     found = F.when(
         F.col("is_request") & F.col("event_provider").isNotNull(),

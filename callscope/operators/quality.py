@@ -50,19 +50,26 @@ def provider_pairing_quality(paired: DataFrame) -> DataFrame:
     """Per provider: client lines, requests, responses, calls, lost and suspicious calls.
 
     ``shared_calls`` counts calls whose response also answers another request;
-    ``negative_calls`` counts calls with a negative duration.
+    ``negative_calls`` counts calls with a negative duration. Lines are counted per
+    response first (a response and its requests come from one pod), then per provider.
     """
-    shared = _sharers(paired).select("response_seq", F.lit(True).alias("_shared"))
-    rows = paired.filter(F.col("event_provider").isNotNull()).join(shared, "response_seq", "left")
     is_call = F.col("is_request") & F.col("duration_ms").isNotNull()
-    agg = rows.groupBy("event_provider").agg(
+    per_response = paired.filter(F.col("event_provider").isNotNull()).groupBy("event_provider", "response_seq").agg(
         F.count(F.lit(1)).alias("client_lines"),
         F.count(F.when(F.col("is_request"), 1)).alias("requests"),
         F.count(F.when(F.col("is_response"), 1)).alias("responses"),
         F.count(F.when(is_call, 1)).alias("calls"),
-        F.count(F.when(is_call & F.coalesce(F.col("_shared"), F.lit(False)), 1)).alias("shared_calls"),
         F.count(F.when(is_call & (F.col("duration_ms") < 0), 1)).alias("negative_calls"),
     )
+    is_shared = F.col("response_seq").isNotNull() & (F.col("requests") >= 2)
+    agg = per_response.withColumn("shared_calls", F.when(is_shared, F.col("calls")).otherwise(0)).groupBy(
+        "event_provider"
+    ).agg(
+        *[
+            F.sum(c).alias(c)
+            for c in ("client_lines", "requests", "responses", "calls", "shared_calls", "negative_calls")
+        ]
+    )
     return agg.select(
         "event_provider",
         "client_lines",
