@@ -18,6 +18,7 @@ from callscope.plans.jobs import calls_of
 from callscope.session import run_folder
 from callscope.sources.calls import call_defects, load_calls
 from callscope.sources.export import export_frame, read_calls_text, write_calls_text, write_export_frame
+from callscope.sources.raw_csv import read_raw_log
 from callscope.sources.tables import read_call_records, read_log_lines
 from callscope.sources import upsert
 
@@ -61,6 +62,12 @@ def prepare_calls(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def prepare_raw_export(spark: SparkSession, path: str, target: str) -> PreparationReport:
+    """Prepare calls straight from raw CSV export files; a record's number is its line position."""
+    lines = read_raw_log(spark, path).drop("seq").withColumnRenamed("record_no", "seq")
+    return run_preparation(lines, target)
+
+
 def export_calls_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prepared calls as the processed text export and read the text back."""
     target = run_folder(spark, "calls-export")
@@ -243,6 +250,7 @@ __all__ = [
     "latency_anomaly_model",
     "merge_call_records",
     "prepare_calls",
+    "prepare_raw_export",
     "quarantine_bad_lines",
     "run_preparation",
     "run_prepare_and_summarize",

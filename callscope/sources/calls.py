@@ -34,8 +34,11 @@ def load_calls(records: DataFrame) -> DataFrame:
 
 
 def type_calls(records: DataFrame) -> DataFrame:
-    """Row-wise part of :func:`load_calls` (no dedupe), usable on streams too."""
-    typed = (
+    """Row-wise part of :func:`load_calls` (no dedupe), usable on streams too.
+
+    A call table that is typed already, as the preparation jobs write it, passes unchanged.
+    """
+    typed = records if "duration_ms" in records.columns else (
         records.withColumn("timestamp", parse_call_time("timestamp"))
         .withColumn("duration_ms", seconds_to_ms("call_duration"))
         .drop("call_duration")

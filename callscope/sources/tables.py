@@ -16,7 +16,7 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_call_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed call export as text columns (copies share ``seq``)."""
+    """Processed call export as text columns, or a written typed call table (copies share ``seq``)."""
     return read_table(spark, folder, "call_records")
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators import prepare
-from callscope.plans import runs
+from callscope.plans import jobs, runs
 from callscope.sources import upsert
 from callscope.sources.calls import load_calls
 from callscope.sources.export import read_calls_text, write_calls_text
 from callscope.sources.raw_csv import read_raw_log
-from tests.builders import CALL_SCHEMA, pairing_lines
+from tests.builders import CALL_SCHEMA, PAIRING_DURATIONS, pairing_lines
 
 UTC = dt.timezone.utc
 
@@ -78,6 +79,25 @@ def test_upsert_is_idempotent(spark):
     assert got == {i: (-1.0 if i == 5 else float(i)) for i in range(50) if i != 6}
 
 
+def test_raw_export_gives_the_calls_of_its_lines(spark):
+    folder, target = _scratch(), f"{_scratch()}/calls"
+    lines = pairing_lines(spark).toPandas().sort_values("seq")
+    for i in range(3):
+        part = lines[(lines.seq >= 7 * i) & (lines.seq < 7 * i + 7)].drop(columns="seq")
+        part.to_csv(os.path.join(folder, f"part-{i}.csv"), index=False)
+    report = runs.prepare_raw_export(spark, folder, target)
+    assert (report.source_rows, report.calls_written) == (19, 6)
+    got = {r["seq"]: r["duration_ms"] for r in spark.read.parquet(target).collect()}
+    assert got == PAIRING_DURATIONS
+
+
+def test_jobs_answer_alike_from_the_export_and_from_the_typed_table(spark, small):
+    folder = _scratch()
+    jobs.calls_of(spark, small).write.parquet(f"{folder}/call_records.parquet")
+    for job in (jobs.edge_latency_stats, jobs.list_traces, jobs.call_table):
+        assert Counter(map(repr, job(spark, folder).collect())) == Counter(map(repr, job(spark, small).collect()))
+
+
 @pytest.mark.parametrize("stop_at", ["the rows' write", "the version switch"])
 def test_stopped_merge_loses_no_row(spark, monkeypatch, stop_at):
     target = f"{_scratch()}/t"
