@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators import depth, graph, latency, prepare, quality, select, stats
+from callscope.operators import depth, graph, incidents, latency, prepare, quality, select, stats
 from callscope.plans import views
 from callscope.sources.calls import dedupe_by_seq, load_calls, type_calls
 from callscope.sources.tables import read_call_records, read_log_lines, read_view_requests
@@ -101,6 +101,21 @@ def heavy_hitter_providers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.heavy_hitter_providers(_unique_lines(spark, folder))
 
 
+def service_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of failed responses per hour, caller, callee and method."""
+    return incidents.service_error_rates(read_log_lines(spark, folder))
+
+
+def mispaired_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls timed against another call's response, with the latency their own gives."""
+    return incidents.mispaired_calls(read_log_lines(spark, folder))
+
+
+def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The most calls every service had open at once, and when."""
+    return incidents.peak_concurrent_calls(calls_of(spark, folder))
+
+
 # ----- selections and listings ----------------------------------------------
 
 def load_calls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,10 +62,13 @@ def prepare_calls(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def prepare_raw_export(spark: SparkSession, path: str, target: str) -> PreparationReport:
-    """Prepare calls straight from raw CSV export files; a record's number is its line position."""
+def prepare_raw_export(spark: SparkSession, path: str, target: str, text: bool = False) -> PreparationReport:
+    """Prepare calls straight from raw CSV export files; a record's number is its line position.
+
+    Writes Parquet with any extra columns, or the processed CSV export when ``text`` is true.
+    """
     lines = read_raw_log(spark, path).drop("seq").withColumnRenamed("record_no", "seq")
-    return run_preparation(lines, target)
+    return run_preparation(lines, target, text)
 
 
 def export_calls_text(spark: SparkSession, folder: str) -> DataFrame:
