@@ -3,22 +3,17 @@
 Sources are folders of Parquet files that arrive in ascending ``seq``
 (``maxFilesPerTrigger`` files per micro-batch, oldest first). Copies of a row
 share its ``seq``; they are dropped with Spark's streaming dedupe keyed on
-``seq``, whose state is bounded by a watermark on a time derived from ``seq``:
-once the stream has moved ``tolerance`` positions past a ``seq``, its state is
-evicted (a copy arriving that late would also be dropped). The derived time
-is ``seq + 1`` seconds: Spark treats a time equal to the watermark, which
-starts at the epoch, as late.
+``seq``. Its state keeps every ``seq``, so a row counts however late it arrives and
+a copy never does. For long logs give the session the RocksDB state store, which
+keeps state on disk.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-DEFAULT_TOLERANCE = 1_000_000
-
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``source`` in arrival order."""
@@ -29,14 +24,9 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_
     )
 
 
-def drop_copies(stream: DataFrame, tolerance: int = DEFAULT_TOLERANCE) -> DataFrame:
-    """Keep the first row per ``seq`` with bounded dedupe state."""
-    return (
-        stream.withColumn("_seq_time", F.timestamp_seconds(F.col("seq") + 1))
-        .withWatermark("_seq_time", f"{tolerance} seconds")
-        .dropDuplicates(["seq", "_seq_time"])
-        .drop("_seq_time")
-    )
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Keep the first row per ``seq``."""
+    return stream.dropDuplicates(["seq"])
 
 
 def run_to_end(query: StreamingQuery) -> None:

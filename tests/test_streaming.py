@@ -56,6 +56,15 @@ def test_method_counts_stream_restarts_without_double_counting(spark):
     assert got == want
 
 
+def test_rows_far_behind_the_newest_still_count(spark):
+    frame = _records()
+    frame["seq"] *= 100_000
+    land, state = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(frame, land, [(6_000_000, 12_000_000), (0, 6_000_000), (5_000_000, 7_000_000)], 0)
+    got = {r[0]: r[1] for r in method_counts.run_method_counts(spark, land, state).collect()}
+    assert got == frame.drop_duplicates("seq").groupby("event_code").size().to_dict()
+
+
 def test_edge_windows_apply_the_per_row_late_rule(spark):
     frame = _records()
     land, state = tempfile.mkdtemp(), tempfile.mkdtemp()
