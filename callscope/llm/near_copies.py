@@ -2,9 +2,9 @@
 
 1. Equal word sequences are one text. Each text has its 5-word shingles and a
    signature of minimum hashes.
-2. A forest of sorted tries proposes pairs. Each tree orders texts by a string of
-   signature values, so that texts which share the longest prefix are neighbours. The
-   shortest prefix that counts as a match is as long as the target recall allows.
+2. A forest of prefix trees proposes pairs. Each tree files texts under a string of
+   signature values. The prefix that texts must share is as long as the target recall
+   allows, and all texts that share one are compared, however many they are.
 3. Pairs whose signatures agree too little are dropped, and the rest are gathered
    into clusters.
 4. Every cluster is verified exactly, all texts against all, in blocks of bounded size.
@@ -28,6 +28,8 @@ from callscope.session import materialize
 WORDS, VALUES, TREES, PREFIX = 5, 128, 24, 8
 #: Texts of a cluster that are compared in one task; larger clusters are split into pairs of parts.
 PART = 512
+#: Texts that share a prefix and are compared in one task; more are dealt out in pairs of parts.
+CROWD = 512
 #: Word hashes that a worker keeps; it starts afresh beyond that.
 KEPT = 400_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -103,48 +105,69 @@ def _sketch(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long, node long, signature binary")
 
 
-def _forest_pairs(texts: DataFrame, prefix: int) -> DataFrame:
-    """Texts that are neighbours in a tree and share at least ``prefix`` values there."""
-    masks = [np.array([-1 << 16 * (4 - n) if n else 0], dtype=object)[0] for n in (min(prefix, 4), max(0, prefix - 4))]
+def connecting_pairs(block: np.ndarray, signatures: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of a block whose signatures agree in at least the share ``least``.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = tree_values()
+    Rows of a block stand together. Each is compared with all others of its block, except
+    those that the pairs found so far connect it to.
+    """
+    ends = np.searchsorted(block, block, side="right")
+    root = at = np.arange(len(block))
+    found = [at[:0]], [at[:0]]
+    apart = 1
+    while len(at := at[at + apart < ends[at]]):
+        new = at[root[at] != root[at + apart]]
+        parts = [new[k : k + 4096] for k in range(0, len(new), 4096)]
+        near = np.concatenate([at[:0], *(p[np.count_nonzero(signatures[p] == signatures[p + apart], axis=1) >= least * VALUES] for p in parts)])
+        if len(near):
+            found[0].append(near)
+            found[1].append(near + apart)
+            ones, others = root[near], root[near + apart]
+            root = root.copy()
+            np.minimum.at(root, np.maximum(ones, others), np.minimum(ones, others))
+            while (root[root] != root).any():
+                root = root[root]
+        apart += 1
+    return np.concatenate(found[0]), np.concatenate(found[1])
+
+
+def _forest_pairs(texts: DataFrame, prefix: int, least: float) -> DataFrame:
+    """Pairs that connect all texts which share ``prefix`` values in a tree and agree in the share ``least`` of all values."""
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = tree_values()[:, :prefix]
         for batch in batches:
-            node = batch.column(0).to_numpy()
             values = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u2").reshape(-1, VALUES)
             for tree, own in enumerate(chosen):
-                halves = [np.ascontiguousarray(values[:, own[h]]).astype(">u2").view(">i8").astype(np.int64).ravel() for h in (slice(0, 4), slice(4, 8))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(node), tree, dtype=np.int32)), *map(pa.array, halves), pa.array(node)], ["tree", "high", "low", "node"])
+                key = np.full(len(values), tree, dtype=np.uint64)
+                for k in own:
+                    key = scramble(key * STEP + values[:, k])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column(0)], ["prefix", "node"])
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            now = [c.to_numpy() for c in batch.columns]
-            rows = now if before is None else [np.concatenate(x) for x in zip(before, now)]
-            for apart in (1, 2):
-                tree, high, low = (x[apart:] ^ x[:-apart] for x in rows[:3])
-                near = np.flatnonzero((tree == 0) & (high & np.int64(masks[0]) == 0) & (low & np.int64(masks[1]) == 0))
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(rows[3][near]), pa.array(rows[3][near + apart])], ["a", "b"])
-            before = [x[-2:] for x in rows]
-
-    spread = texts.select("node", "signature").mapInArrow(strings, "tree int, high long, low long, node long")
-    ordered = spread.repartitionByRange("tree", "high", "low", "node").sortWithinPartitions("tree", "high", "low", "node")
-    pairs = ordered.mapInArrow(neighbours, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
-
-
-def _agreeing(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree in at least the share ``least`` of their values."""
-    one = texts.select(F.col("node").alias("a"), F.col("signature").alias("sa"))
-    other = texts.select(F.col("node").alias("b"), F.col("signature").alias("sb"))
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype="<u2").reshape(-1, VALUES) for c in ("sa", "sb")]
-            yield batch.select(["a", "b"]).filter(pa.array((sides[0] == sides[1]).mean(axis=1) >= least))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, VALUES), "<u2")
 
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "sa", "sb").mapInArrow(agree, "a long, b long")
+        def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
+            one, other = connecting_pairs(rows[0], rows[2], least)
+            return pa.RecordBatch.from_arrays([pa.array(rows[1][one]), pa.array(rows[1][other])], ["a", "b"])
+
+        for batch in batches:
+            signatures = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype="<u2").reshape(-1, VALUES)
+            rows = [np.concatenate(x) for x in zip(held, (batch.column(0).to_numpy(), batch.column(1).to_numpy(), signatures))]
+            whole = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0  # the last block may go on
+            yield pairs([x[:whole] for x in rows])
+            held = [x[whole:] for x in rows]
+        yield pairs(held)
+
+    spread = texts.select("node", "signature").mapInArrow(prefixes, "prefix long, node long")
+    crowds = spread.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    crowds = crowds.select("prefix", F.ceil(F.col("n") / CROWD).cast("int").alias("parts"))
+    dealt = spread.join(crowds, "prefix").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("parts = 1 or part <> other")
+    block = F.xxhash64("prefix", F.least("part", "other"), F.greatest("part", "other")).alias("block")
+    signed = dealt.select(block, "node").join(texts.select("node", "signature"), "node").select("block", "node", "signature")
+    pairs = signed.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -231,8 +254,7 @@ def join_near_copies(documents: DataFrame, similarity: float = 0.8, recall: floa
     texts = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n_copies"), least.alias("least"), F.first("signature").alias("signature"))
     texts, _ = materialize(texts.select("node", "n_copies", "least.*", "signature"), "texts")
     signed = texts.filter("signature is not null")
-    pairs = _agreeing(_forest_pairs(signed, shortest_prefix(similarity, recall)), signed, similarity - slack)
-    pairs, _ = materialize(pairs, "pairs")
+    pairs, _ = materialize(_forest_pairs(signed, shortest_prefix(similarity, recall), similarity - slack), "pairs")
     checked, _ = materialize(_verified(connected_components(pairs), texts, documents, similarity), "verified")
     groups = connected_components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = checked.groupBy("node").agg(F.sum("links").alias("n_links"))

@@ -77,6 +77,22 @@ def test_near_copies_equal_brute_force(spark, monkeypatch):
         assert found[a].class_id == min(k for k, t in enumerate(texts) if group[t] == group[text])
 
 
+@pytest.mark.parametrize("crowd", [4096, 64])
+def test_short_copies_meet_inside_large_families(spark, monkeypatch, crowd):
+    """Made-up texts: two short ones fill in a template that thousands of longer ones use too."""
+    monkeypatch.setattr(near_copies, "CROWD", crowd, raising=False)
+    texts = []
+    for family in range(2):
+        template = " ".join(f"t{family}w{k}" for k in range(64))
+        own = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+        texts += [f"{template} {own(f'f{family}s{k}', 7)}" for k in range(2)]
+        texts += [f"{template} {own(f'f{family}m{k}', 40)}" for k in range(3000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = near_copies.join_near_copies(documents).filter("n_links > 0").collect()
+    pairs = [(first + k, first) for first in range(0, len(texts), 3002) for k in (0, 1)]
+    assert sorted((r.doc_id, r.class_id) for r in linked) == pairs
+
+
 def test_one_document_of_each_class_stays(documents):
     kept = near_copies.keep_one_per_class(documents)
     assert kept.columns == documents.columns
