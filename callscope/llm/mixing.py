@@ -120,11 +120,15 @@ def mix_sources(
 
 
 def mixed_documents(
-    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 11
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 11, copy: str | None = None
 ) -> DataFrame:
-    """The rows of ``documents`` as often as :func:`mix_sources` takes them."""
+    """The rows of ``documents`` as often as :func:`mix_sources` takes them.
+
+    ``copy`` names a column to add that numbers the copies of a row from 1.
+    """
     _, plan = _planned(documents, weights, share, most, seed)
     plan = plan.select("of", F.struct("rounds", "prefix").alias("_plan"))
     times = F.col("_plan.rounds") + (_hash(seed) <= F.col("_plan.prefix")).cast("long")
     chosen = documents.join(plan, documents["source"].eqNullSafe(F.col("of"))).withColumn("_times", times.cast("int"))
-    return chosen.filter("_times > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_times")))).select(*documents.columns)
+    numbered = chosen.filter("_times > 0").withColumn(copy or "_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return numbered.select(*documents.columns, *([copy] if copy else []))

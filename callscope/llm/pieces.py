@@ -3,18 +3,20 @@
 Byte-pair merging keeps an agenda of neighbouring symbols that join to a known piece
 and takes the best piece first, the leftmost among equals. With dropout, each
 candidate merge is skipped with a given probability, decided by a hash of the seed,
-the variant, the word and the merge. The same text then has several segmentations,
-all of which decode to it exactly, and a rerun gives the same ones.
+the document, the word's position and the merge. Each occurrence of a word is thus cut
+on its own, all segmentations decode to the text exactly, and a rerun gives the same ones.
 
 No piece of such a model runs on past the start of a word, so words are segmented
-on their own. Each document draws one of ``variants`` ways to segment every word from a
-hash of its id; a worker computes each of them once.
+on their own. What a word is cut into depends only on which of its merges are skipped,
+so a worker first draws these for every occurrence, and segments a word once for each
+set of skipped merges.
 """
 
 from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -44,7 +46,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Segments words by the pieces and scores of a SentencePiece BPE model with byte fallback."""
 
-    def __init__(self, path: str, dropout: float, seed: int, variants: int):
+    def __init__(self, path: str, dropout: float):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -65,31 +67,59 @@ class PieceEncoder:
         self.pair_ids = np.array([pairs[p] for p in order] or [0], dtype=np.int32)
         self.scores = np.array([model.get_score(i) for i in range(len(self.pieces))], dtype=np.float64)
         self.text_of = [bytes([self.byte.index(i)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() if p in self.ids else b"" for i, p in enumerate(self.pieces)]
-        self.dropout, self.seed, self.variants = dropout, seed, variants
+        self.joined = {self.pieces[i].replace(SPACE, " "): i for i in pairs.values()}
+        self.longest = max(map(len, self.joined), default=0)
+        self.dropout = dropout
         self.limit = np.uint64(min(int(dropout * 2.0**64), 2**64 - 1))
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self.known: dict[tuple[str, int], bytes] = {}
+        self.merges: dict[str, np.ndarray] = {}
 
-    def _skipped(self, words: np.ndarray, starts: np.ndarray, merged: np.ndarray) -> np.ndarray:
-        """Which candidate merges dropout skips; words holds a hash for each word and variant."""
+    @staticmethod
+    def _marks(starts: np.ndarray, merged: np.ndarray) -> np.ndarray:
+        """A number for each merge: where in the word it starts and the piece it gives."""
+        with np.errstate(over="ignore"):
+            return starts.astype(np.uint64) * MIX + (merged.astype(np.uint64) << np.uint64(32))
+
+    def _skipped(self, draws: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Which candidate merges dropout skips; draws holds a hash for each occurrence of a word."""
         if not self.dropout:
-            return np.zeros(np.broadcast(words, starts, merged).shape, dtype=bool)
+            return np.zeros(np.broadcast(draws, marks).shape, dtype=bool)
         with np.errstate(over="ignore"):
-            key = words + starts.astype(np.uint64) * MIX + (merged.astype(np.uint64) << np.uint64(32))
-            return scramble(key) < self.limit
+            return scramble(draws + marks) < self.limit
+
+    def _possible(self, word: str) -> np.ndarray:
+        """Marks of all merges that the word can have."""
+        chars, n = self._symbols(word), len(word) + (not word.startswith("\n"))
+        found = [(a, self.joined[chars[a:b]]) for a in range(n) for b in range(a + 2, min(n, a + self.longest) + 1) if chars[a:b] in self.joined]
+        return self._marks(*np.array(found, dtype=np.int64).reshape(-1, 2).T)
+
+    def _outcomes(self, words: list[str], draws: np.ndarray) -> np.ndarray:
+        """A hash of the set of merges that each occurrence skips, 0 for none; long words count as all different."""
+        if not self.dropout:
+            return np.zeros(len(words), dtype=np.uint64)
+        number = {w: k for k, w in enumerate(dict.fromkeys(words))}
+        for w in number.keys() - self.merges.keys():
+            self.merges[w] = self._possible(w) if len(w) <= SHORT else np.empty(0, dtype=np.uint64)
+        each = [self.merges[w] for w in number]
+        marks, sizes = np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
+        long = np.fromiter((len(w) > SHORT for w in number), bool, len(number))
+        starts, names = np.cumsum(sizes) - sizes, scramble(marks)
+        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        out = np.where(long[at], draws, np.uint64(0))
+        for k in range(0, len(words), 16_384):
+            part = at[k : k + 16_384]
+            owner = np.repeat(np.arange(len(part)), sizes[part])
+            first = np.cumsum(sizes[part]) - sizes[part]
+            merge = np.arange(len(owner)) + (starts[part] - first)[owner]
+            skipped = np.flatnonzero(self._skipped(draws[k : k + 16_384][owner], marks[merge]))
+            np.add.at(out, k + owner[skipped], names[merge[skipped]])
+        return out
 
     def _points(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Code points of all words, one after another, and each word's length."""
         chars = [self._symbols(w) for w in words]
         return np.frombuffer("".join(chars).encode("utf-32-le"), dtype="<u4"), np.fromiter(map(len, chars), np.int64, len(chars))
 
-    def _word_hashes(self, points: np.ndarray, lengths: np.ndarray, variants: list[int]) -> np.ndarray:
-        """A hash of each word, its variant and the seed."""
-        ends = np.cumsum(lengths)
-        place = np.arange(len(points)) - np.repeat(ends - lengths, lengths)
-        with np.errstate(over="ignore"):
-            sums = np.add.reduceat(scramble(points + (place.astype(np.uint64) << np.uint64(24))), ends - lengths)
-            return scramble(sums + np.array(variants, dtype=np.uint64) * MIX + np.uint64(self.seed))
-
     def _symbols(self, word: str) -> str:
         """The word's characters, with the space before it unless it starts a line."""
         return word if word.startswith("\n") else " " + word
@@ -101,10 +131,10 @@ class PieceEncoder:
             out += [s] if s >= 0 else [self.byte[b] for b in chars[-s - 1].encode()]
         return out
 
-    def segment(self, word: str, variant: int) -> list[int]:
+    def segment(self, word: str, draw: int) -> list[int]:
         """One word by an agenda of its own, in O(n log n)."""
         chars = self._symbols(word)
-        key = self._word_hashes(*self._points([word]), [variant])
+        key = np.array([draw], dtype=np.uint64)
         symbol = [self.letters.get(c, -k - 1) for k, c in enumerate(chars)]
         after, before = list(range(1, len(chars) + 1)), list(range(-1, len(chars) - 1))
         agenda: list[tuple[float, int, int, int, int]] = []
@@ -112,7 +142,7 @@ class PieceEncoder:
         def offer(left: int) -> None:
             right = after[left]
             if right < len(chars) and (merged := self.pairs.get((symbol[left], symbol[right]))) is not None:
-                if not self._skipped(key, np.array([left]), np.array([merged]))[0]:
+                if not self._skipped(key, self._marks(np.array([left]), np.array([merged])))[0]:
                     heapq.heappush(agenda, (-self.scores[merged], left, symbol[left], symbol[right], merged))
 
         for k in range(len(chars) - 1):
@@ -140,10 +170,10 @@ class PieceEncoder:
     def _candidates(self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         merged = self._merged(left, right)
         ok = merged >= 0
-        ok[ok] = ~self._skipped(words[ok], starts[ok], merged[ok])
+        ok[ok] = ~self._skipped(words[ok], self._marks(starts[ok], merged[ok]))
         return merged, np.where(ok, self.scores[merged], -np.inf)
 
-    def segment_many(self, words: list[str], variants: list[int]) -> list[bytes]:
+    def segment_many(self, words: list[str], draws: list[int]) -> list[bytes]:
         """Short words together: each step takes the best merge of every word that still has one."""
         points, lengths = self._points(words)
         width, none = int(lengths.max()), -(2**31)
@@ -152,7 +182,7 @@ class PieceEncoder:
         letters = self.by_point[points]
         symbol[inside] = np.where(letters >= 0, letters, -1 - np.nonzero(inside)[1])
         start = np.tile(np.arange(width + 1, dtype=np.int32), (len(words), 1))
-        key = self._word_hashes(points, lengths, variants)
+        key = np.array(draws, dtype=np.uint64)
         merged, score = self._candidates(symbol[:, :-1], symbol[:, 1:], start[:, :-1], np.repeat(key[:, None], width, 1))
         rows, final = np.arange(len(words)), np.full_like(symbol, none)
         while len(rows):
@@ -185,21 +215,20 @@ class PieceEncoder:
             found[k] = np.array(self._spell(final[k][used[k]].tolist(), self._symbols(words[k])), dtype="<i4").tobytes()
         return found
 
-    def learn(self, wanted: list[tuple[str, int]]) -> None:
-        """Segment the words and variants that are not yet known."""
+    def learn(self, wanted: dict[tuple[str, int], int]) -> None:
+        """Segment words by the draws given for each word and set of skipped merges."""
         by_length = sorted(wanted, key=lambda x: len(x[0]))
         short = [x for x in by_length if len(x[0]) <= SHORT]
         for k in range(0, len(short), 4096):
             part = short[k : k + 4096]
-            for (word, variant), found in zip(part, self.segment_many(*map(list, zip(*part)))):
-                self.known[variant][word] = found
-        for word, variant in by_length[len(short) :]:
-            self.known[variant][word] = np.array(self.segment(word, variant), dtype="<i4").tobytes()
-
-    def encode(self, texts: list[str], keys: list[int]) -> list[bytes]:
-        """The ids of every text as little-endian 32-bit numbers; keys set the draw of each text."""
-        if sum(map(len, self.known)) > KEPT:
-            self.known = [{} for _ in range(self.variants)]
+            self.known.update(zip(part, self.segment_many([w for w, _ in part], [wanted[x] for x in part])))
+        for x in by_length[len(short) :]:
+            self.known[x] = np.array(self.segment(x[0], wanted[x]), dtype="<i4").tobytes()
+
+    def encode(self, texts: list[str], keys: np.ndarray) -> list[bytes]:
+        """The ids of every text as little-endian 32-bit numbers; keys set the draws of each text."""
+        if len(self.known) > KEPT or len(self.merges) > KEPT:
+            self.known, self.merges = {}, {}
         split = []
         for text in texts:
             if "  " in text or " \n" in text or text.startswith(" "):
@@ -207,12 +236,16 @@ class PieceEncoder:
                 split.append(["", *words] if text.startswith("\n") else words)
             else:
                 split.append(text.replace("\n", " \n").split(" ") if text else [])
-        draws = [key % self.variants for key in keys]
-        wanted: list[set[str]] = [set() for _ in range(self.variants)]
-        for words, variant in zip(split, draws):
-            wanted[variant].update(words)
-        self.learn([(w, v) for v, words in enumerate(wanted) for w in words.difference(self.known[v])])
-        return [b"".join(map(self.known[v].__getitem__, words)) for words, v in zip(split, draws)]
+        words = [w for part in split for w in part]
+        if not words:
+            return [b""] * len(texts)
+        with np.errstate(over="ignore"):
+            place = np.concatenate([np.arange(len(part), dtype=np.uint64) for part in split])
+            draws = scramble(np.repeat(keys, [len(part) for part in split]) + place * MIX)
+        cuts = list(zip(words, self._outcomes(words, draws).tolist()))
+        self.learn({x: draw for x, draw in zip(cuts, draws.tolist()) if x not in self.known})
+        found = map(self.known.__getitem__, cuts)
+        return [b"".join(itertools.islice(found, len(part))) for part in split]
 
     def decode(self, ids: bytes) -> str:
         """The text that the ids stand for."""
@@ -221,26 +254,27 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def piece_encoder(path: str, dropout: float, seed: int, variants: int) -> PieceEncoder:
-    """The encoder that this worker process keeps for a model and settings."""
-    return PieceEncoder(path, dropout, seed, variants)
+def piece_encoder(path: str, dropout: float) -> PieceEncoder:
+    """The encoder that this worker process keeps for a model and dropout."""
+    return PieceEncoder(path, dropout)
 
 
-def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 7, variants: int = 4) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 7, copy: str | None = None) -> DataFrame:
     """Encode every whole text: the rows and columns of ``documents`` plus token_ids (array<int>).
 
-    The draw of a document depends on ``seed`` and its doc_id, so reruns agree, and rows
-    that repeat a document get the same ids; another seed gives other segmentations. With ``dropout=0``
+    Every occurrence of a word has a draw of its own, which depends on ``seed``, the document and
+    the word's position, so reruns agree and another seed gives other segmentations. Rows that
+    repeat a document get the same ids, unless the column ``copy`` numbers them. With ``dropout=0``
     the ids are those of SentencePiece itself. Null and empty texts have no ids. A
     column that is already called token_ids is replaced.
     """
-    rows = documents.drop("token_ids").withColumn("_key", F.xxhash64(F.lit(seed), "doc_id"))
+    rows = documents.drop("token_ids").withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text", *([copy] if copy else [])))
     schema = documents.drop("token_ids").withColumn("token_ids", F.array(F.lit(0))).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model, dropout, seed, variants)
+        encoder = piece_encoder(model, dropout)
         for batch in batches:
-            texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column("_key").to_pylist()
+            texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column("_key").to_numpy().view(np.uint64)
             found = [ids for part in slices(texts) for ids in encoder.encode(texts[part], keys[part])]
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
@@ -254,7 +288,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     schema = encoded.drop("decoded").withColumn("decoded", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model, 0.0, 0, 1)
+        encoder = piece_encoder(model, 0.0)
         for batch in batches:
             column = batch.column("token_ids")
             texts = [None if x is None or not x.is_valid else encoder.decode(x.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()) for x in column]

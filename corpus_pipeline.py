@@ -34,13 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    """Documents as often as the mix of sources takes them, their copies numbered."""
+    return mixing.mixed_documents(docs, copy="_copy")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document, with merge-dropout."""
-    return pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model")).drop("text")
+    """Piece ids of every document, with merge-dropout that differs between its copies."""
+    return pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"), copy="_copy").drop("text", "_copy")
 
 
 STAGES = [

@@ -31,11 +31,25 @@ def test_dropout_varies_and_decodes_exactly(documents, tokenizers_dir):
 
 
 def test_long_and_short_words_merge_alike(tokenizers_dir):
-    encoder = pieces.PieceEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), 0.4, 3, 2)
+    encoder = pieces.PieceEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), 0.4)
     for word in ("international", "a", "", "  spaced", "\nstart", "ツé😀x"):
-        for variant in (0, 1):
-            many = encoder.segment_many([word, "filler"], [variant, 0])[0]
-            assert np.frombuffer(many, "<i4").tolist() == encoder.segment(word, variant)
+        for draw in (0, 1):
+            many = encoder.segment_many([word, "filler"], [draw, 0])[0]
+            assert np.frombuffer(many, "<i4").tolist() == encoder.segment(word, draw)
+
+
+def test_each_occurrence_and_copy_has_its_own_segmentation(spark, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
+    repeated = spark.createDataFrame([(1, " ".join(["international"] * 500), k) for k in (1, 2)], "doc_id long, text string, copy int")
+    one, two = (r.token_ids for r in pieces.encode_pieces(repeated, path, 0.3, copy="copy").orderBy("copy").collect())
+    assert one != two
+    encoder, first = pieces.PieceEncoder(path, 0.3), SentencePieceProcessor(model_file=path)
+    words = "".join(f"|{first.id_to_piece(i)}" for i in one).split("|▁")[1:]
+    assert len(words) == 500 and len(set(words)) > 10
+    draws = pieces.scramble(np.arange(500, dtype=np.uint64))
+    outcomes = encoder._outcomes(["international"] * 500, draws)
+    cuts = [tuple(encoder.segment("international", d)) for d in draws.tolist()]
+    assert len(set(zip(outcomes.tolist(), cuts))) == len(set(outcomes.tolist()))
 
 
 def test_token_files_round_trip(spark, documents, tokenizers_dir, tmp_path):
