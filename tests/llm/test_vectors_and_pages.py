@@ -69,6 +69,18 @@ def test_blocks_of_a_page():
     assert found[1].linked == 1 and found[5].path == ("html", "body", "article", "p") and page_blocks(None) == page_blocks("") == []
 
 
+@pytest.mark.parametrize("left_open", ["<button>", "<svg><path>", "<video src=v>", "<span><canvas></span>", "<select><option>"])
+def test_an_unclosed_element_ends_with_its_parent(left_open):
+    """Made-up pages with an element that is never closed in their menu."""
+    for menu in (f"<nav>{left_open}</nav>", f"<ul><li>{left_open}<li>News</ul>"):
+        assert page_blocks(f"{menu}<article><p>The story</article>")[-1].text == "The story"
+
+
+def test_formulas_and_buttons_stand_in_their_sentence():
+    page = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds; press <button>OK</button> or <svg><title>Icon</title><path/></svg>stop.<noscript><p>No</p></noscript>"
+    assert [b.text for b in page_blocks(page)] == ["So x=2 holds; press OK or stop."]
+
+
 def test_main_text_of_marked_and_other_layouts(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
     model = main_text.train_labeller(pages)
