@@ -55,8 +55,8 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     for k, (path, text, linked) in enumerate(blocks):
         out[k, [_slot(name, PATHS) for name in path]] = 1
         words = text.split()
-        slots = np.bincount([_slot(w, WORDS) for w in words[:64]], minlength=WORDS)
-        out[k, PATHS : PATHS + WORDS] = slots / min(64, len(words))
+        slots = np.bincount([_slot(w, WORDS) for w in words], minlength=WORDS)
+        out[k, PATHS : PATHS + WORDS] = slots / len(words)
         out[k, -2:] = np.log1p(len(words)) / 5, linked
     return out
 

@@ -81,6 +81,12 @@ def test_formulas_and_buttons_stand_in_their_sentence():
     assert [b.text for b in page_blocks(page)] == ["So x=2 holds; press OK or stop."]
 
 
+def test_all_words_of_a_block_count():
+    one, other = (main_text.Block(("p",), " ".join(["same"] * 64 + [end] * 64), 0.0) for end in ("story", "advert"))
+    vectors = main_text.block_vectors([one, other])
+    assert (vectors[0] != vectors[1]).any()
+
+
 def test_main_text_of_marked_and_other_layouts(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
     model = main_text.train_labeller(pages)
