@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from callscope.llm import mixing, near_copies, quality, toxicity
+from callscope.llm import mixing, near_copies, quality, samples, toxicity
 
 
 def plain_targets(sizes: dict, weights=(5, 2, 1)) -> dict:
@@ -122,6 +122,15 @@ def test_toxicity_on_held_out_rows(spark, data_root):
     assert all(0 <= r.severity <= 2 for r in found.values())
 
 
+def test_labelled_texts_are_whole_or_left_out(spark):
+    """Made-up texts, one of them with its telling passage at the end."""
+    long = "word " * 5000 + "telling end"
+    documents = spark.createDataFrame([(1, long), (2, "short"), (3, "brief")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    assert sorted(samples.labelled_sample(documents, labels, "toxic", 3)) == [("brief", 0), ("short", 0), (long, 1)]
+    assert sorted(samples.labelled_sample(documents, labels, "toxic", 3, chars=10)) == [("brief", 0), ("short", 0)]
+
+
 def test_classifiers_take_odd_rows(spark, documents):
     labels = spark.createDataFrame([(5, 1, 0), (None, None, 1), (8, 0, None)], "doc_id long, quality int, toxic int")
     scored = quality.score_quality(documents, quality.train_quality(documents, labels)).collect()
