@@ -542,3 +542,30 @@ ORACLES.update({
                EXISTS (SELECT 1 FROM calls c WHERE c.service_name = m.service AND c.callee = m.service) AS self_call
         FROM m GROUP BY service"""),
 })
+
+# Own time by cutting every call's run at the ends of its nested calls: a piece is waited for if some nested call covers it.
+SELF_TIME_SQL = _over_calls("""
+WITH t AS (SELECT seq, callee, event_code, epoch_ms(timestamp)::DOUBLE AS a, duration_ms AS d FROM calls
+           WHERE timestamp IS NOT NULL AND duration_ms >= 0),
+n AS (SELECT p.seq, greatest(c.a - p.a, 0) AS s, least(c.a - p.a + c.d, p.d) AS e
+      FROM (SELECT DISTINCT * FROM call_links) l JOIN t c ON c.seq = l.seq JOIN t p ON p.seq = l.parent_seq
+      WHERE l.seq <> l.parent_seq AND least(c.a - p.a + c.d, p.d) > greatest(c.a - p.a, 0)),
+cuts AS (SELECT seq, s AS x FROM n UNION SELECT seq, e FROM n),
+pieces AS (SELECT seq, x, lead(x) OVER (PARTITION BY seq ORDER BY x) AS y FROM cuts),
+waits AS (SELECT seq, sum(y - x) AS w FROM pieces p
+          WHERE y IS NOT NULL AND EXISTS (SELECT 1 FROM n WHERE n.seq = p.seq AND n.s <= p.x AND n.e >= p.y) GROUP BY seq)
+SELECT callee, event_code, count(*)::BIGINT AS calls, sum(d) AS total_ms, sum(d - coalesce(w, 0)) AS self_ms
+FROM t LEFT JOIN waits USING (seq) WHERE callee IS NOT NULL AND event_code IS NOT NULL GROUP BY ALL""")
+
+# What each request selects, by joining it to all of its calls.
+ANSWERS_SQL = _over_calls(f"""
+SELECT r.request_id, r.view, count(c.seq)::BIGINT AS calls,
+       count(DISTINCT CASE WHEN c.service_name IS NOT NULL AND c.callee IS NOT NULL THEN (c.service_name, c.callee) END)::BIGINT AS edges,
+       count(DISTINCT c.event_code)::BIGINT AS methods, avg(c.duration_ms) AS avg_ms
+FROM view_requests r LEFT JOIN calls c ON r.view = 'histogram' OR ({_within('c.timestamp', 'r.start_s', 'r.end_s')} AND CASE r.view
+       WHEN 'trace' THEN c.trace_id = r.trace_id WHEN 'span' THEN c.transaction_id = r.transaction_id
+       WHEN 'heatmap' THEN c.service_name = r.service_name
+       WHEN 'edge' THEN c.trace_id = r.trace_id AND c.service_name = r.service_name AND c.callee = r.callee END)
+GROUP BY r.request_id, r.view""")
+
+ORACLES |= {"service_self_time": SELF_TIME_SQL, "answer_view_requests": ANSWERS_SQL}

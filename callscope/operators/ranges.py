@@ -15,6 +15,8 @@ instants is then exactly the key range from ``a``'s key to ``b``'s.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,15 +69,28 @@ def range_blocks(start_s: Column, end_s: Column) -> Column:
     return F.when(a <= b, blocks).otherwise(F.array().cast("array<struct<level:int,block:bigint>>"))
 
 
-def block_totals(facts: DataFrame, keys: list[str], ts: str, sums: dict[str, Column]) -> DataFrame:
-    """Sums per (keys, level, block), pre-combined per (keys, time key) first."""
+def block_totals(
+    facts: DataFrame,
+    keys: list[str],
+    ts: str,
+    sums: dict[str, Column],
+    merge: Callable[[str], Column] = F.sum,
+    needed: DataFrame | None = None,
+) -> DataFrame:
+    """Sums per (keys, level, block), pre-combined per (keys, time key) first.
+
+    ``needed`` names the blocks that anyone asks for, by any of the keys besides level and
+    block; others are dropped before they are shuffled.
+    """
     per_key = facts.groupBy(*keys, time_key(ts).alias("_key")).agg(
         *[expr.alias(name) for name, expr in sums.items()]
     )
     expanded = per_key.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))).withColumn(
         "block", _shr(F.col("_key"), F.col("level") * BITS)
     )
-    return expanded.groupBy(*keys, "level", "block").agg(*[F.sum(n).alias(n) for n in sums])
+    if needed is not None:
+        expanded = expanded.join(needed, needed.columns, "left_semi")
+    return expanded.groupBy(*keys, "level", "block").agg(*[merge(n).alias(n) for n in sums])
 
 
 def range_totals(
@@ -88,16 +103,19 @@ def range_totals(
     request_key: str = "request_id",
     start: str = "start_s",
     end: str = "end_s",
+    merge: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
     """Per request and ``group``: sums of facts whose time is in the request's range.
 
     ``match`` columns must be equal between request and fact (may be empty).
     Returns request key, ``group`` and the summed columns; only combinations
-    with facts in range appear.
+    with facts in range appear. ``merge`` combines what ``sums`` gives for parts of a
+    range, ``F.bit_or`` for bitmaps.
     """
-    totals = block_totals(facts, match + group, ts, sums)
     cover = requests.select(
         request_key, *match, F.explode(range_blocks(F.col(start), F.col(end))).alias("_b")
     ).select(request_key, *match, F.col("_b.level").alias("level"), F.col("_b.block").alias("block"))
+    needed = cover.select(*match, "level", "block").distinct()
+    totals = block_totals(facts, match + group, ts, sums, merge, needed)
     joined = cover.join(totals, [*match, "level", "block"])
-    return joined.groupBy(request_key, *match, *group).agg(*[F.sum(n).alias(n) for n in sums])
+    return joined.groupBy(request_key, *match, *group).agg(*[merge(n).alias(n) for n in sums])

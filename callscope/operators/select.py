@@ -5,18 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.time import within_epoch_seconds
-
 TABLE_COLUMNS = ["seq", "service_name", "callee", "event_code", "duration_ms"]
+#: The last whole second that fits into a timestamp.
+LAST_SECOND = 9_223_372_036_854
 
 
 def in_time_range(calls: DataFrame, start_s: int | None, end_s: int | None) -> DataFrame:
     """Calls whose request time is in the closed range of whole epoch seconds.
 
     Bounds compare as instants (a call at ``end_s + 0.5`` is out); a null
-    bound is open; a null time is never in range.
+    bound is open; a null time is never in range. Bounds are plain timestamps in the
+    plan, so a scan of a stored call table skips files by their statistics.
     """
-    return calls.filter(within_epoch_seconds("timestamp", start_s, end_s))
+    def instant(second: int) -> F.Column:
+        return F.timestamp_seconds(F.lit(max(-LAST_SECOND, min(second, LAST_SECOND))))
+
+    kept = F.col("timestamp").isNotNull()
+    if start_s is not None:
+        kept = kept & (F.col("timestamp") >= instant(start_s))
+    if end_s is not None:
+        kept = kept & (F.col("timestamp") <= instant(end_s))
+    return calls.filter(kept)
 
 
 def select_calls(calls: DataFrame, **equal_to: str) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators import depth, graph, incidents, latency, prepare, quality, select, stats
+from callscope.operators import depth, graph, incidents, latency, nesting, prepare, quality, select, stats
 from callscope.plans import views
 from callscope.sources.calls import dedupe_by_seq, load_calls, type_calls
-from callscope.sources.tables import read_call_records, read_log_lines, read_view_requests
+from callscope.sources.tables import read_call_records, read_log_lines, read_table, read_view_requests
 
 
 def calls_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +116,11 @@ def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.peak_concurrent_calls(calls_of(spark, folder))
 
 
+def service_self_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Own time of every called method, without the time it waited for nested calls."""
+    return nesting.service_self_time(calls_of(spark, folder), read_table(spark, folder, "call_links"))
+
+
 # ----- selections and listings ----------------------------------------------
 
 def load_calls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.time import utc_date
-from callscope.operators import anomaly, critical_path, graph, prepare, quality, stats
+from callscope.operators import anomaly, critical_path, graph, judged, prepare, quality, stats
+from callscope.plans import answers
 from callscope.plans.jobs import calls_of
-from callscope.session import run_folder
+from callscope.session import run_folder, setting
 from callscope.sources.calls import call_defects, load_calls
 from callscope.sources.export import export_frame, read_calls_text, write_calls_text, write_export_frame
 from callscope.sources.raw_csv import read_raw_log
-from callscope.sources.tables import read_call_records, read_log_lines
+from callscope.sources.tables import read_call_records, read_log_lines, read_table, read_view_requests
 from callscope.sources import upsert
 
 
@@ -233,11 +234,46 @@ def serve_startup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{state}/summary")
 
 
+def write_call_table(calls: DataFrame, target: str, file_rows: int = 4_000_000) -> None:
+    """Write typed calls in order of their time, so that a query over a time range skips other files.
+
+    Times are written as microseconds, since Parquet keeps no statistics of Spark's default type.
+    """
+    ordered = calls.repartitionByRange("timestamp", "seq").sortWithinPartitions("timestamp", "seq")
+    with setting(calls.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        ordered.write.mode("overwrite").option("maxRecordsPerFile", file_rows).parquet(target)
+
+
+def answer_view_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the call table once and say for every dashboard request what it selects.
+
+    The text export is typed and written first. A call table that an earlier job wrote in
+    its place is read as it is.
+    """
+    table = read_call_records(spark, folder)
+    if "duration_ms" not in table.columns:
+        target = run_folder(spark, "call-table")
+        write_call_table(load_calls(table), target)
+        table = spark.read.parquet(target)
+    return answers.answer_requests(table, read_view_requests(spark, folder))
+
+
 def latency_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per-edge, per-hour-of-day latency baseline and the calls that deviate from it."""
     return anomaly.flag_latency_anomalies(calls_of(spark, folder))
 
 
+def judged_call_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn normal latencies and people's verdicts, store the model, report how well it does and flag all calls."""
+    base = run_folder(spark, "latency-model")
+    calls = read_table(spark, folder, "watched_calls")
+    judged.learn_latency(calls).save(f"{base}/model")
+    scored = judged.score_latency(calls, judged.load_model(spark, f"{base}/model"), learnt_from=True)
+    judged.judged_report(scored).write.parquet(f"{base}/report")
+    LOG.info("held-out verdicts: %s", spark.read.parquet(f"{base}/report").first())
+    return scored.select("call_id", "expected_ms", "score", "anomalous")
+
+
 def trace_critical_path(spark: SparkSession, folder: str) -> DataFrame:
     """For every trace, the chain of calls that bounds its end-to-end latency."""
     return critical_path.critical_paths(calls_of(spark, folder))
@@ -245,11 +281,13 @@ def trace_critical_path(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [
     "PreparationReport",
+    "answer_view_requests",
     "call_record_defects",
     "daily_edge_history",
     "dedupe_log_lines",
     "edge_history_daily_upsert",
     "export_calls_text",
+    "judged_call_anomalies",
     "latency_anomaly_model",
     "merge_call_records",
     "prepare_calls",
@@ -261,6 +299,7 @@ __all__ = [
     "trace_critical_path",
     "read_edge_history",
     "upsert_edge_history",
+    "write_call_table",
     "write_calls_by_day",
     "write_calls_by_day_job",
 ]

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("log_lines", "call_records", "view_requests")
+TABLES = ("log_lines", "call_records", "view_requests", "call_links")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
