@@ -7,6 +7,7 @@ new folder per run, and each job returns its written table read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from callscope.plans import answers
 from callscope.plans.jobs import calls_of
 from callscope.session import run_folder, setting
 from callscope.sources.calls import call_defects, load_calls
-from callscope.sources.export import export_frame, read_calls_text, write_calls_text, write_export_frame
+from callscope.sources.export import EXPORT_COLUMNS, export_frame, read_calls_text, write_calls_text, write_export_frame
 from callscope.sources.raw_csv import read_raw_log
 from callscope.sources.tables import read_call_records, read_log_lines, read_table, read_view_requests
 from callscope.sources import upsert
@@ -36,10 +37,10 @@ class PreparationReport:
     target: str
 
 
-def run_preparation(lines: DataFrame, target: str, text: bool = False) -> PreparationReport:
+def run_preparation(lines: DataFrame, target: str, text: bool = False, extras: Sequence[str] = ()) -> PreparationReport:
     """Prepare calls from raw lines and write them; counts come from observed metrics.
 
-    Writes Parquet, or the processed CSV export when ``text`` is true. Each
+    Writes Parquet, or the processed CSV export when ``text`` is true, there with the columns ``extras`` too. Each
     count is observed in a stage that runs once per row: the line count at the
     scan, the call count on the written frame.
     """
@@ -48,7 +49,7 @@ def run_preparation(lines: DataFrame, target: str, text: bool = False) -> Prepar
     counted = lines.observe(seen, F.count(F.lit(1)).alias("rows"))
     calls = prepare.prepare_calls(counted)
     if text:
-        write_export_frame(export_frame(calls).observe(made, F.count(F.lit(1)).alias("rows")), target)
+        write_export_frame(export_frame(calls, extras=extras).observe(made, F.count(F.lit(1)).alias("rows")), target)
     else:
         calls.observe(made, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
     report = PreparationReport(int(seen.get["rows"]), int(made.get["rows"]), target)
@@ -66,10 +67,10 @@ def prepare_calls(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_raw_export(spark: SparkSession, path: str, target: str, text: bool = False) -> PreparationReport:
     """Prepare calls straight from raw CSV export files; a record's number is its line position.
 
-    Writes Parquet with any extra columns, or the processed CSV export when ``text`` is true.
+    Writes Parquet, or the processed CSV export when ``text`` is true. Extra columns follow the known ones.
     """
     lines = read_raw_log(spark, path).drop("seq").withColumnRenamed("record_no", "seq")
-    return run_preparation(lines, target, text)
+    return run_preparation(lines, target, text, [c for c in lines.columns if c not in EXPORT_COLUMNS])
 
 
 def export_calls_text(spark: SparkSession, folder: str) -> DataFrame:

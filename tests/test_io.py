@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from collections import Counter
 
@@ -15,7 +16,8 @@ from callscope.plans import jobs, runs
 from callscope.sources import upsert
 from callscope.sources.calls import load_calls
 from callscope.sources.export import read_calls_text, write_calls_text
-from callscope.sources.raw_csv import read_raw_log
+from callscope.session import setting
+from callscope.sources.raw_csv import read_raw_log, read_whole_files
 from tests.builders import CALL_SCHEMA, PAIRING_DURATIONS, pairing_lines
 
 UTC = dt.timezone.utc
@@ -32,6 +34,7 @@ def test_export_round_trip(spark):
         (1, t, "web", "a.B", "p1", "t1", "x1", '-> Client:cart:Get, "quoted"\nnext line', " cart ", 0.0),
         (2, t, None, "", "p1", None, "x1", "-> Client:über:Get", "über", -4.0),
         (3, t, "web", "a.B", "p1", "t1", "x1", "-> Client:cart:Get", None, 1234567.0),
+        (4, t, "\\N", "\\\\N", "N", "t1", "x1", "\\N", "\\\\\\N", 1.0),
     ]
     calls = spark.createDataFrame(rows, CALL_SCHEMA)
     path = f"{_scratch()}/export"
@@ -43,7 +46,7 @@ def test_export_round_trip(spark):
     for r in rows:
         got = back[r[0]]
         assert got["message"] == r[7] and got["callee"] == r[8] and got["service_name"] == r[2]
-        assert got["duration_ms"] == r[9] and got["timestamp"] == t.replace(tzinfo=None)
+        assert got["event_code"] == r[3] and got["duration_ms"] == r[9] and got["timestamp"] == t.replace(tzinfo=None)
     assert {r["timestamp"] for r in text.collect()} == {"2025-03-03 10:00:05:269"}
 
 
@@ -66,6 +69,24 @@ def test_raw_csv_reader_keeps_order_and_nulls(spark):
     ]
 
 
+def test_one_file_is_read_by_many_tasks(spark):
+    """Records made up of several lines, quotes and blank lines, in files cut at places that fall inside records."""
+    folder, draw = _scratch(), random.Random(4)
+    header = "timestamp,event_provider,message\n"
+    fields = ["plain", '"a, b"', '"two\nlines"', '"""quoted"" and\n\n\nfour lines"', "", "NA", " x ", '"\r\n"', "é😀", '"' + "long\n" * 40 + '"']
+    for name in ("part-0.csv", "part-1.csv"):
+        rows = [",".join(draw.choice(fields) for _ in range(2)) + f",{k}" for k in range(300)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(header + "\n".join(rows[:150]) + "\n\n" + "\n".join(rows[150:]))
+    with open(os.path.join(folder, "part-2.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header)
+    want = read_whole_files(spark, folder).orderBy("record_no").collect()
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "999"), setting(spark, "spark.sql.files.openCostInBytes", "0"):
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        got = read_raw_log(spark, folder).orderBy("record_no").collect()
+    assert got == want and len(got) == 600
+
+
 def test_upsert_is_idempotent(spark):
     target = f"{_scratch()}/t"
     rows = [(i, None, "s", "m", "p", "t", "x", "-> Client", "c", float(i)) for i in range(50)]
@@ -91,6 +112,14 @@ def test_raw_export_gives_the_calls_of_its_lines(spark):
     assert got == PAIRING_DURATIONS
 
 
+def test_extra_columns_reach_the_text_export(spark):
+    folder, target = _scratch(), f"{_scratch()}/export"
+    lines = pairing_lines(spark).toPandas().sort_values("seq").drop(columns="seq")
+    lines.assign(pod_zone="z1").to_csv(os.path.join(folder, "part-0.csv"), index=False)
+    runs.prepare_raw_export(spark, folder, target, text=True)
+    assert {r["pod_zone"] for r in read_calls_text(spark, target, ["pod_zone"]).collect()} == {"z1"}
+
+
 def test_jobs_answer_alike_from_the_export_and_from_the_typed_table(spark, small):
     folder = _scratch()
     jobs.calls_of(spark, small).write.parquet(f"{folder}/call_records.parquet")
