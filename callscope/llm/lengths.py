@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,11 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.totals import totals_before
+from callscope.session import materialize
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: White space in runs so long that the pattern's look-ahead would exhaust the stack.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 @functools.lru_cache(maxsize=2)
 def _encoding(path: str):
     import tiktoken
@@ -29,13 +35,27 @@ def _encoding(path: str):
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_count(encoding, text: str) -> int:
+    """Number of tokens of the whole text.
+
+    A very long run of white space is one piece, without its last character if more text
+    follows; it is encoded apart from the text around it, which gives the same tokens.
+    """
+    total = at = 0
+    for run in BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def encoded_lengths(documents: DataFrame, ranks: str) -> DataFrame:
     """doc_id and n_tokens of every document, encoded whole; 0 for null and empty texts."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        encoding = _encoding(ranks)
         for batch in batches:
-            counts = pa.array([len(encode(t)) if t else 0 for t in batch.column(1).to_pylist()], pa.int64())
+            counts = pa.array([token_count(encoding, t) if t else 0 for t in batch.column(1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), counts], ["doc_id", "n_tokens"])
 
     kept = documents.select("doc_id", "text")
@@ -54,7 +74,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     No documents give no rows.
     """
     sums = lengths.groupBy(F.col("n_tokens").alias("context_limit")).agg(F.count(F.lit(1)).alias("documents"))
-    sums = sums.withColumn("tokens", F.col("context_limit") * F.col("documents"))
+    sums, _ = materialize(sums.withColumn("tokens", F.col("context_limit") * F.col("documents")), "length-counts")
     suffix = totals_before(
         sums, [F.col("context_limit").desc()], {"longer_documents": "documents", "longer_tokens": "tokens"}, "lengths"
     )

@@ -66,10 +66,18 @@ class CompressionModel:
         return 1 / (1 + np.exp(-np.clip(np.c_[x, np.ones(len(x))] @ self.weights, -30, 30)))
 
 
+def spread_pieces(texts: list[bytes], size: int, piece: int = 128) -> bytes:
+    """At most ``size`` bytes in pieces that lie evenly all through the texts."""
+    whole = b"\n".join(texts)
+    if len(whole) <= size:
+        return whole
+    return b"".join(whole[a : a + piece] for a in np.linspace(0, len(whole) - piece, size // piece).astype(int))
+
+
 def fit_compression(sample: list[tuple[str, int]], dictionary_bytes: int = 400_000) -> CompressionModel:
     """Build dictionaries from one half of the sample and calibrate on the other.
 
-    Each dictionary takes an equal share of every text of its kind. Without texts of
+    Each dictionary takes pieces from all through the texts of its kind. Without texts of
     either kind, in either half, every text scores the share of good ones in the
     sample (0.5 for an empty sample).
     """
@@ -78,8 +86,7 @@ def fit_compression(sample: list[tuple[str, int]], dictionary_bytes: int = 400_0
     if not all(kinds) or len({label for _, label in halves[1]}) < 2:
         share = (sum(label for _, label in sample) + 1) / (len(sample) + 2)
         return CompressionModel(b"", b"", weights=(0.0, 0.0, np.log(share / (1 - share))))
-    data = [b"\n".join(t[: max(64, dictionary_bytes // len(texts))] for t in texts)[:dictionary_bytes] for texts in kinds]
-    model = CompressionModel(*data)
+    model = CompressionModel(*(spread_pieces(texts, dictionary_bytes) for texts in kinds))
     x = model.measure([t for t, _ in halves[1]])
     model.centre, model.spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     model.weights = logistic((x - model.centre) / model.spread, np.array([label for _, label in halves[1]], dtype=float))

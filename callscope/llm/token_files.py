@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import struct
 import uuid
 import zlib
@@ -44,11 +45,15 @@ WORDS_KEPT = 500_000
 class WordEncoder:
     """Ids of whole texts from a tokenizer that never joins across white space.
 
-    Each distinct word is encoded once and its ids are reused. Texts with control
-    characters that Python and the tokenizer's patterns split differently are encoded whole.
+    Each distinct word is encoded once and its ids are reused. Where the tokenizer keeps
+    letters and punctuation apart, so does this encoder, and words with the same letters
+    share their ids. Texts with control characters that Python and the tokenizer's patterns
+    split differently are encoded whole.
     """
 
     ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
+    #: Words of letters alone that the tokenizer sees as one text.
+    RUN = 2_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -57,6 +62,12 @@ class WordEncoder:
         self.tokenizer, self.words = Tokenizer.from_file(path), {}
         rule = self.tokenizer.normalizer
         self.lower = rule is not None and rule.normalize_str("A") == "a"
+        pieces = self.tokenizer.pre_tokenizer
+        self.apart = pieces is not None and all(len(pieces.pre_tokenize_str(f"a{mark}")) == 2 for mark in string.punctuation)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.ends[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
@@ -65,6 +76,31 @@ class WordEncoder:
             out += [array("I", x.ids).tobytes() for x in found]
         return out
 
+    def _encoded_letters(self, words: list[str]) -> list[bytes]:
+        """The same for words of letters alone: many at once, cut where a token ends a word."""
+        out: list[bytes] = []
+        for k in range(0, len(words), self.RUN):
+            run = words[k : k + self.RUN]
+            ids = np.array(self.tokenizer.encode(" ".join(run), add_special_tokens=False).ids, dtype="<u4")
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            # Letters can become several pieces in the tokenizer's normal form; the count shows it.
+            out += [data[a:b] for a, b in zip([0, *cuts], cuts)] if len(cuts) == len(run) else self._encoded(run)
+        return out
+
+    def _learn(self, new: set[str]) -> None:
+        """Keep the ids of new words, put together from their letters and the punctuation after them."""
+        parts = {}
+        if self.apart:
+            bare = ((w, w.rstrip(string.punctuation)) for w in new)
+            parts = {w: (core, w[len(core) :]) for w, core in bare if len(core) < len(w) and core[-1:].isalnum()}
+        missing = new.difference(parts).union(*parts.values()).difference(self.words)
+        letters = [w for w in missing if w.isalpha()]
+        self.words.update(zip(letters, self._encoded_letters(letters)))
+        others = list(missing.difference(letters))
+        self.words.update(zip(others, self._encoded(others)))
+        self.words.update((w, self.words[core] + self.words[tail]) for w, (core, tail) in parts.items())
+
     def _lowered(self, text: str) -> str:
         """The text in lower case where that can't change its ids, so that fewer words differ."""
         return text.lower() if self.lower and text.isascii() and "<|" not in text else text
@@ -74,8 +110,7 @@ class WordEncoder:
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         split = [None if any(c in t for c in self.ODD_SPACES) else t.split() for t in map(self._lowered, texts)]
-        new = list({w for words in split if words for w in words}.difference(self.words))
-        self.words.update(zip(new, self._encoded(new)))
+        self._learn({w for words in split if words for w in words}.difference(self.words))
         get = self.words.__getitem__
         return [self._encoded([t])[0] if words is None else b"".join(map(get, words)) for t, words in zip(texts, split)]
 
@@ -225,7 +260,10 @@ def read_token_files(files: DataFrame, folder: str, doc_ids: list[int] | None =
                         yield found if wanted is None else found.filter(pa.array([int(i) in wanted for i in ids]))
 
     kinds = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", token_ids binary" * keep_ids
-    return starts.select("file", "start").repartition("file").mapInArrow(read, kinds)
+    count = files.count()
+    # A few files to each task, whatever their list weighs.
+    dealt = starts.select("file", "start", F.row_number().over(Window.orderBy("part")).alias("place"))
+    return dealt.repartitionById(max(1, count), F.col("place") - 1).mapInArrow(read, kinds)
 
 
 def new_folder(spark: SparkSession) -> str:

@@ -65,6 +65,22 @@ def test_token_files_round_trip(spark, documents, tokenizers_dir, tmp_path):
     assert {(r.doc_id, r.start) for r in some} == {(r.doc_id, r.start) for r in rows if r.doc_id in (5, 10)}
 
 
+def test_words_share_the_ids_of_their_letters(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    odd = ["Hello, world!! it's It'S rock'n'roll. a.b, (c) ... x_y_ 12.5% don't' É. e\u0301, İstanbul İ ß» 中文。ok. ǅ 1/2 ½. end=\u0338", "hello hello, HELLO. ,", "' 's 's. re' 're."]
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(odd)] == [library.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_very_long_runs_of_white_space(tokenizers_dir, blank):
+    encoding = lengths._encoding(os.path.join(tokenizers_dir, "byte_bpe_50k.tiktoken"))
+    for text in (blank * 120_000, f"a{blank * 120_000}b c{blank * 100_000}", f"{blank * 110_000} \t1"):
+        assert lengths.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    assert lengths.token_count(encoding, blank * 1_500_000 + "end") > 1000
+
+
 def test_damaged_frame_is_noticed():
     sink = io.BytesIO()
     writer = token_files.FrameWriter(sink, frame_bytes=8)
