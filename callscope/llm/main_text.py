@@ -217,9 +217,11 @@ def _loaded(data: bytes) -> BlockLabeller:
 
 def train_labeller(pages: DataFrame, rows: int = 300, chars: int = 40_000) -> BlockLabeller:
     """Fit on up to ``rows`` pages, chosen by a hash of page_id, of at most ``chars`` characters each."""
-    fitting = pages.select("page_id", "html").filter(F.length("html").between(1, chars))
-    sample = fitting.orderBy(F.xxhash64("page_id"), "page_id", "html").limit(rows)
-    return fit_labeller([r["html"] for r in sample.collect()])
+    fitting = pages.filter(F.length("html").between(1, chars))
+    marked = fitting.select(F.struct(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).alias("mark"), "html")
+    chosen = marked.select("mark").orderBy("mark").limit(rows)  # only marks are sorted and sent, not pages
+    sample = marked.join(F.broadcast(chosen), "mark", "left_semi").dropDuplicates(["mark"]).collect()
+    return fit_labeller([r["html"] for r in sorted(sample, key=lambda r: (r["mark"][0], r["mark"][2]))])
 
 
 def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:

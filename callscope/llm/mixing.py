@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.llm.batches import unused_name
 from callscope.llm.totals import totals_before
 from callscope.session import materialize
 
@@ -124,11 +125,14 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows of ``documents`` as often as :func:`mix_sources` takes them.
 
-    ``copy`` names a column to add that numbers the copies of a row from 1.
+    ``copy`` names a column to add that numbers the copies of a row from 1; one that has
+    this name already is replaced.
     """
     _, plan = _planned(documents, weights, share, most, seed)
-    plan = plan.select("of", F.struct("rounds", "prefix").alias("_plan"))
-    times = F.col("_plan.rounds") + (_hash(seed) <= F.col("_plan.prefix")).cast("long")
-    chosen = documents.join(plan, documents["source"].eqNullSafe(F.col("of"))).withColumn("_times", times.cast("int"))
-    numbered = chosen.filter("_times > 0").withColumn(copy or "_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return numbered.select(*documents.columns, *([copy] if copy else []))
+    of, rule, times, place = (unused_name(documents, name) for name in ("of", "rule", "times", copy or "copy"))
+    plan = plan.select(F.col("of").alias(of), F.struct("rounds", "prefix").alias(rule))
+    taken = F.col(f"{rule}.rounds") + (_hash(seed) <= F.col(f"{rule}.prefix")).cast("long")
+    chosen = documents.join(plan, documents["source"].eqNullSafe(F.col(of))).withColumn(times, taken.cast("int"))
+    numbered = chosen.filter(F.col(times) > 0).withColumn(place, F.explode(F.sequence(F.lit(1), F.col(times))))
+    kept = [c for c in documents.columns if c != copy]
+    return numbered.select(*kept, *([F.col(place).alias(copy)] if copy else []))

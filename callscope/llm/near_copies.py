@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.batches import unused_name
 from callscope.llm.components import connected_components
 from callscope.llm.pieces import scramble
 from callscope.session import materialize
@@ -272,10 +273,11 @@ def keep_one_per_class(documents: DataFrame, **settings) -> DataFrame:
     key = F.struct("doc_id", "text_hash")
     kept = joined.groupBy("class_key").agg(F.min(key).alias("kept")).select("kept.*")
     times = joined.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times"))
-    of, mark = F.col("doc_id").alias("of"), F.col("text_hash").alias("mark")
-    kept = kept.select(of, mark).join(times, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("mark") == F.col("text_hash"))).select("of", "mark", "times")
-    same = documents["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(documents["text"]) == F.col("mark"))
-    once = documents.join(kept.filter("times = 1"), same, "left_semi")
+    of, mark, n = (unused_name(documents, name) for name in ("of", "mark", "times"))
+    named = kept.toDF(of, mark)
+    kept = named.join(times, F.col(of).eqNullSafe(F.col("doc_id")) & (F.col(mark) == F.col("text_hash"))).select(of, mark, F.col("times").alias(n))
+    same = documents["doc_id"].eqNullSafe(F.col(of)) & (F.xxhash64(documents["text"]) == F.col(mark))
+    once = documents.join(kept.filter(F.col(n) == 1), same, "left_semi")
     # Rows that repeat both doc_id and text would all stay; one of them is enough.
-    again = documents.join(kept.filter("times > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    again = documents.join(kept.filter(F.col(n) > 1), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return once.unionByName(again)

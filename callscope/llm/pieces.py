@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.batches import slices
+from callscope.llm.batches import slices, unused_name
 
 SPACE = "▁"
 #: Words up to this many characters are merged many at a time; longer ones have an agenda each.
 SHORT = 48
 #: Segmentations that a worker keeps; it starts afresh beyond that.
-KEPT = 400_000
+KEPT = 120_000
+#: Characters of text that a worker encodes at a time.
+RUN = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = re.compile(r"\n[^ \n]*| +[^ \n]*|[^ \n]+")
 
@@ -66,7 +68,6 @@ class PieceEncoder:
         self.pair_keys = np.array([a << 32 | b for a, b in order] or [-1], dtype=np.int64)
         self.pair_ids = np.array([pairs[p] for p in order] or [0], dtype=np.int32)
         self.scores = np.array([model.get_score(i) for i in range(len(self.pieces))], dtype=np.float64)
-        self.text_of = [bytes([self.byte.index(i)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() if p in self.ids else b"" for i, p in enumerate(self.pieces)]
         self.joined = {self.pieces[i].replace(SPACE, " "): i for i in pairs.values()}
         self.longest = max(map(len, self.joined), default=0)
         self.dropout = dropout
@@ -247,10 +248,20 @@ class PieceEncoder:
         found = map(self.known.__getitem__, cuts)
         return [b"".join(itertools.islice(found, len(part))) for part in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The text that the ids stand for."""
-        text = self.text_of
-        return b"".join([text[i] for i in np.frombuffer(ids, dtype="<i4").tolist()])[1:].decode()
+
+@functools.lru_cache(maxsize=2)
+def piece_texts(path: str) -> list[bytes]:
+    """What every id of a model stands for, in bytes; nothing for control pieces."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    byte = {model.piece_to_id(f"<0x{b:02X}>"): bytes([b]) for b in range(256)}
+
+    def text(i: int) -> bytes:
+        silent = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        return byte.get(i, b"" if silent else model.id_to_piece(i).replace(SPACE, " ").encode())
+
+    return [text(i) for i in range(model.get_piece_size())]
 
 
 @functools.lru_cache(maxsize=2)
@@ -268,14 +279,15 @@ def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed:
     the ids are those of SentencePiece itself. Null and empty texts have no ids. A
     column that is already called token_ids is replaced.
     """
-    rows = documents.drop("token_ids").withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text", *([copy] if copy else [])))
+    key = unused_name(documents, "key")
+    rows = documents.drop("token_ids").withColumn(key, F.xxhash64(F.lit(seed), "doc_id", "text", *([copy] if copy else [])))
     schema = documents.drop("token_ids").withColumn("token_ids", F.array(F.lit(0))).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model, dropout)
         for batch in batches:
-            texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column("_key").to_numpy().view(np.uint64)
-            found = [ids for part in slices(texts) for ids in encoder.encode(texts[part], keys[part])]
+            texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column(key).to_numpy().view(np.uint64)
+            found = [ids for part in slices(texts, RUN) for ids in encoder.encode(texts[part], keys[part])]
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
@@ -288,10 +300,11 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     schema = encoded.drop("decoded").withColumn("decoded", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(model, 0.0)
+        text_of = piece_texts(model)
         for batch in batches:
-            column = batch.column("token_ids")
-            texts = [None if x is None or not x.is_valid else encoder.decode(x.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()) for x in column]
+            ids = (x.as_py() for x in batch.column("token_ids"))
+            # The first piece begins with the space that stands before every text.
+            texts = [None if x is None else b"".join([text_of[i] for i in x])[1:].decode() for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.drop("decoded").mapInArrow(decode, schema)
