@@ -1,15 +1,15 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Byte-pair merging keeps an agenda of neighbouring symbols that join to a known piece
-and takes the best piece first, the leftmost among equals. With dropout, each
-candidate merge is skipped with a given probability, decided by a hash of the seed,
-the document, the word's position and the merge. Each occurrence of a word is thus cut
-on its own, all segmentations decode to the text exactly, and a rerun gives the same ones.
-
-No piece of such a model runs on past the start of a word, so words are segmented
-on their own. What a word is cut into depends only on which of its merges are skipped,
-so a worker first draws these for every occurrence, and segments a word once for each
-set of skipped merges.
+and takes the best piece first, the leftmost among equals. With dropout, each merge
+that comes up for the agenda is skipped with a given probability, decided by a hash of the
+seed, the document, the word's position and the skips before it. Each occurrence of a word
+is thus cut on its own, all segmentations decode to the text exactly, and a rerun gives the same ones.
+
+No piece of such a model holds letters and other characters, or goes on past a space, so runs
+of either are segmented on their own. A hash says how many merges an occurrence takes on before it skips one, so
+most need a single draw. What it skips leads it down a tree that a worker keeps for each
+word: every node is one way to cut the word, and is worked out when the first occurrence gets there.
 """
 
 from __future__ import annotations
@@ -17,25 +17,31 @@ from __future__ import annotations
 import functools
 import heapq
 import itertools
+import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.batches import slices, unused_name
 
 SPACE = "▁"
-#: Words up to this many characters are merged many at a time; longer ones have an agenda each.
+#: Longer words are cut for each occurrence anew, since hardly two of them skip the same merges.
 SHORT = 48
-#: Segmentations that a worker keeps; it starts afresh beyond that.
-KEPT = 120_000
-#: Characters of text that a worker encodes at a time.
-RUN = 1 << 18
+#: Ways to cut words, and ids in them, that a worker keeps; it starts afresh beyond that.
+KEPT, KEPT_IDS = 600_000, 6_000_000
+#: Characters of text that a worker encodes at a time, and ids that it decodes at a time.
+RUN = 1 << 19
+#: Rank of two pieces that don't join; above all others.
+NOTHING = 1 << 30
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CHUNK = re.compile(r"\n[^ \n]*| +[^ \n]*|[^ \n]+")
+#: Words: letters or other characters in a row with the spaces before them. Line breaks stand alone.
+WORD = re.compile(r" *[^\W\d_²³¹¼-¾]+| *(?:[^\w \n]|[\d_²³¹¼-¾])+|\n| +")
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -52,201 +58,165 @@ class PieceEncoder:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        plain = [i for i in range(len(self.pieces)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.ids = {self.pieces[i]: i for i in plain}
-        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
-            raise ValueError("the model has pieces that cross word starts")
+        plain = [i for i in range(len(pieces)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+        ids = {pieces[i]: i for i in plain}
+        if any(len(WORD.findall(p.replace(SPACE, " "))) != 1 for p in ids):
+            raise ValueError("the model has pieces that cross the bounds of words")
         # A space mark that stands in the text itself is spelled in bytes, so that it is not read as a space.
-        self.letters = {p.replace(SPACE, " "): i for p, i in self.ids.items() if len(p) == 1}
-        self.by_point = np.full(0x110000, -1, dtype=np.int32)
-        self.by_point[[ord(c) for c in self.letters]] = list(self.letters.values())
-        pairs = {(self.ids[p[:k]], self.ids[p[k:]]): i for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids}
-        order = sorted(pairs)
-        self.pairs = pairs
-        self.pair_keys = np.array([a << 32 | b for a, b in order] or [-1], dtype=np.int64)
-        self.pair_ids = np.array([pairs[p] for p in order] or [0], dtype=np.int32)
-        self.scores = np.array([model.get_score(i) for i in range(len(self.pieces))], dtype=np.float64)
-        self.joined = {self.pieces[i].replace(SPACE, " "): i for i in pairs.values()}
-        self.longest = max(map(len, self.joined), default=0)
-        self.dropout = dropout
-        self.limit = np.uint64(min(int(dropout * 2.0**64), 2**64 - 1))
-        self.known: dict[tuple[str, int], bytes] = {}
-        self.merges: dict[str, np.ndarray] = {}
-
-    @staticmethod
-    def _marks(starts: np.ndarray, merged: np.ndarray) -> np.ndarray:
-        """A number for each merge: where in the word it starts and the piece it gives."""
+        self.letters = {p.replace(SPACE, " "): i for p, i in ids.items() if len(p) == 1}
+        # What two pieces join to, with the best score first in an agenda.
+        self.pairs = {(ids[p[:k]], ids[p[k:]]): (-model.get_score(i), i) for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
+        rank = {score: k for k, score in enumerate(sorted({score for score, _ in self.pairs.values()}))}
+        self.ranks = {pair: rank[score] for pair, (score, _) in self.pairs.items()}
+        self.rate = math.log1p(-dropout) if dropout < 1 else -math.inf
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known ways to cut words."""
+        self.roots: dict[str, int] = {}
+        self.branches: dict[int, int] = {}
+        self.paths: list[tuple[str, tuple[int, ...]]] = []
+        self.offered, self.ends, self.ids = array("q"), array("q", [0]), array("i")
+
+    def _kept_before_skip(self, draws: np.ndarray, turn: int) -> np.ndarray:
+        """How many merges each occurrence takes on after its last skip, ``turn`` in number, before it skips one."""
+        if not self.rate:
+            return np.full(len(draws), 2**31)
         with np.errstate(over="ignore"):
-            return starts.astype(np.uint64) * MIX + (merged.astype(np.uint64) << np.uint64(32))
-
-    def _skipped(self, draws: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """Which candidate merges dropout skips; draws holds a hash for each occurrence of a word."""
-        if not self.dropout:
-            return np.zeros(np.broadcast(draws, marks).shape, dtype=bool)
-        with np.errstate(over="ignore"):
-            return scramble(draws + marks) < self.limit
-
-    def _possible(self, word: str) -> np.ndarray:
-        """Marks of all merges that the word can have."""
-        chars, n = self._symbols(word), len(word) + (not word.startswith("\n"))
-        found = [(a, self.joined[chars[a:b]]) for a in range(n) for b in range(a + 2, min(n, a + self.longest) + 1) if chars[a:b] in self.joined]
-        return self._marks(*np.array(found, dtype=np.int64).reshape(-1, 2).T)
-
-    def _outcomes(self, words: list[str], draws: np.ndarray) -> np.ndarray:
-        """A hash of the set of merges that each occurrence skips, 0 for none; long words count as all different."""
-        if not self.dropout:
-            return np.zeros(len(words), dtype=np.uint64)
-        number = {w: k for k, w in enumerate(dict.fromkeys(words))}
-        for w in number.keys() - self.merges.keys():
-            self.merges[w] = self._possible(w) if len(w) <= SHORT else np.empty(0, dtype=np.uint64)
-        each = [self.merges[w] for w in number]
-        marks, sizes = np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
-        long = np.fromiter((len(w) > SHORT for w in number), bool, len(number))
-        starts, names = np.cumsum(sizes) - sizes, scramble(marks)
-        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        out = np.where(long[at], draws, np.uint64(0))
-        for k in range(0, len(words), 16_384):
-            part = at[k : k + 16_384]
-            owner = np.repeat(np.arange(len(part)), sizes[part])
-            first = np.cumsum(sizes[part]) - sizes[part]
-            merge = np.arange(len(owner)) + (starts[part] - first)[owner]
-            skipped = np.flatnonzero(self._skipped(draws[k : k + 16_384][owner], marks[merge]))
-            np.add.at(out, k + owner[skipped], names[merge[skipped]])
-        return out
-
-    def _points(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Code points of all words, one after another, and each word's length."""
-        chars = [self._symbols(w) for w in words]
-        return np.frombuffer("".join(chars).encode("utf-32-le"), dtype="<u4"), np.fromiter(map(len, chars), np.int64, len(chars))
-
-    def _symbols(self, word: str) -> str:
-        """The word's characters, with the space before it unless it starts a line."""
-        return word if word.startswith("\n") else " " + word
-
-    def _spell(self, symbols: list[int], chars: str) -> list[int]:
-        """Symbols as ids; a symbol below 0 stands for the unknown character at its position."""
-        out: list[int] = []
-        for s in symbols:
-            out += [s] if s >= 0 else [self.byte[b] for b in chars[-s - 1].encode()]
-        return out
-
-    def segment(self, word: str, draw: int) -> list[int]:
-        """One word by an agenda of its own, in O(n log n)."""
-        chars = self._symbols(word)
-        key = np.array([draw], dtype=np.uint64)
-        symbol = [self.letters.get(c, -k - 1) for k, c in enumerate(chars)]
-        after, before = list(range(1, len(chars) + 1)), list(range(-1, len(chars) - 1))
+            hashed = scramble(draws + np.uint64(turn + 1) * MIX)
+        share = ((hashed >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+        return np.minimum(np.log(share) / self.rate, 2.0**31).astype(np.int64)
+
+    def skips(self, draw: int) -> Iterator[int]:
+        """Numbers of the merges that one occurrence skips, ascending, without end."""
+        at, draws = -1, np.array([draw], dtype=np.uint64)
+        for turn in itertools.count():
+            at += 1 + int(self._kept_before_skip(draws, turn)[0])
+            yield at
+
+    def segment(self, word: str, skips: Iterable[int]) -> tuple[list[int], int]:
+        """Ids of a word and how many merges came up; ``skips`` numbers those to leave out, ascending."""
+        n, pairs, letters = len(word), self.pairs, self.letters
+        symbol = [letters.get(c, -k - 1) for k, c in enumerate(word)]  # below 0: an unknown character's place
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[float, int, int, int, int]] = []
-
-        def offer(left: int) -> None:
-            right = after[left]
-            if right < len(chars) and (merged := self.pairs.get((symbol[left], symbol[right]))) is not None:
-                if not self._skipped(key, self._marks(np.array([left]), np.array([merged])))[0]:
-                    heapq.heappush(agenda, (-self.scores[merged], left, symbol[left], symbol[right], merged))
-
-        for k in range(len(chars) - 1):
-            offer(k)
-        gone = [False] * len(chars)
-        while agenda:
+        skips, offered = iter(skips), 0
+        skip = next(skips, -1)
+        offers = list(range(n - 1))
+        while True:
+            for left in offers:
+                right = after[left]
+                if left >= 0 and right < n and (found := pairs.get((symbol[left], symbol[right]))) is not None:
+                    if offered == skip:
+                        skip = next(skips, -1)
+                    else:
+                        heapq.heappush(agenda, (found[0], left, symbol[left], symbol[right], found[1]))
+                    offered += 1
+            offers = ()
+            if not agenda:
+                break
             _, left, a, b, merged = heapq.heappop(agenda)
             right = after[left]
-            if gone[left] or right >= len(chars) or symbol[left] != a or symbol[right] != b:
-                continue
-            symbol[left], gone[right], after[left] = merged, True, after[right]
-            if after[left] < len(chars):
-                before[after[left]] = left
-            if before[left] >= 0:
-                offer(before[left])
-            offer(left)
-        return self._spell([s for s, dead in zip(symbol, gone) if not dead], chars)
-
-    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The piece that two symbols join to, or -1."""
-        keys = left.astype(np.int64) << 32 | right.astype(np.int64)
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ids[at], -1)
-
-    def _candidates(self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        merged = self._merged(left, right)
-        ok = merged >= 0
-        ok[ok] = ~self._skipped(words[ok], self._marks(starts[ok], merged[ok]))
-        return merged, np.where(ok, self.scores[merged], -np.inf)
-
-    def segment_many(self, words: list[str], draws: list[int]) -> list[bytes]:
-        """Short words together: each step takes the best merge of every word that still has one."""
-        points, lengths = self._points(words)
-        width, none = int(lengths.max()), -(2**31)
-        symbol = np.full((len(words), width + 1), none, dtype=np.int32)
-        inside = np.arange(width + 1) < lengths[:, None]
-        letters = self.by_point[points]
-        symbol[inside] = np.where(letters >= 0, letters, -1 - np.nonzero(inside)[1])
-        start = np.tile(np.arange(width + 1, dtype=np.int32), (len(words), 1))
-        key = np.array(draws, dtype=np.uint64)
-        merged, score = self._candidates(symbol[:, :-1], symbol[:, 1:], start[:, :-1], np.repeat(key[:, None], width, 1))
-        rows, final = np.arange(len(words)), np.full_like(symbol, none)
-        while len(rows):
-            each, best = np.arange(len(rows)), score.argmax(axis=1)
-            more = score[each, best] > -np.inf
-            if not more.all():
-                final[rows[~more], : symbol.shape[1]] = symbol[~more]
-                rows, symbol, start, merged, score, key, best = (x[more] for x in (rows, symbol, start, merged, score, key, best))
-                each = each[: len(rows)]
-            if not len(rows):
-                break
-            symbol[each, best] = merged[each, best]
-            keep = np.ones(symbol.shape, dtype=bool)
-            keep[each, best + 1] = False
-            symbol, start = symbol[keep].reshape(len(rows), -1), start[keep].reshape(len(rows), -1)
-            keep = np.ones(merged.shape, dtype=bool)
-            keep[each, best] = False
-            merged, score = merged[keep].reshape(len(rows), -1), score[keep].reshape(len(rows), -1)
-            for at in (best, best - 1):
-                real = (at >= 0) & (at < merged.shape[1])
-                r, c = each[real], at[real]
-                merged[r, c], score[r, c] = self._candidates(symbol[r, c], symbol[r, c + 1], start[r, c], key[r])
-            if not merged.shape[1]:
-                final[rows, : symbol.shape[1]] = symbol
-                break
-        used = final > none
-        data, ends = final[used].astype("<i4").tobytes(), (4 * np.cumsum(used.sum(axis=1))).tolist()
-        found = [data[a:b] for a, b in zip([0, *ends], ends)]
-        for k in np.flatnonzero((used & (final < 0)).any(axis=1)):
-            found[k] = np.array(self._spell(final[k][used[k]].tolist(), self._symbols(words[k])), dtype="<i4").tobytes()
+            if right < n and symbol[left] == a and symbol[right] == b:
+                symbol[left], symbol[right], after[left] = merged, None, after[right]
+                if after[left] < n:
+                    before[after[left]] = left
+                offers = (before[left], left)
+        out: list[int] = []
+        for s in symbol:
+            if s is not None:
+                out += [s] if s >= 0 else [self.byte[b] for b in word[-s - 1].encode()]
+        return out, offered
+
+    def segment_short(self, word: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
+        """The same for a short word, whose agenda is a plain list of the ranks at which neighbours join."""
+        find, pairs = self.ranks.get, self.pairs
+        symbol = list(map(self.letters.get, word, range(-1, -len(word) - 1, -1)))
+        agenda = list(map(find, zip(symbol, symbol[1:]), itertools.repeat(NOTHING)))
+        offered = len(agenda) - agenda.count(NOTHING)
+        left_out = set(skips)
+        if skips and skips[0] < offered:
+            places = [k for k, rank in enumerate(agenda) if rank != NOTHING]
+            for skip in skips:
+                if skip < offered:
+                    agenda[places[skip]] = NOTHING
+        while agenda and (best := min(agenda)) != NOTHING:
+            k = agenda.index(best)
+            symbol[k] = merged = pairs[symbol[k], symbol[k + 1]][1]
+            del symbol[k + 1], agenda[k]
+            if k:
+                if (rank := find((symbol[k - 1], merged), NOTHING)) != NOTHING:
+                    if offered in left_out:
+                        rank = NOTHING
+                    offered += 1
+                agenda[k - 1] = rank
+            if k < len(agenda):
+                if (rank := find((merged, symbol[k + 1]), NOTHING)) != NOTHING:
+                    if offered in left_out:
+                        rank = NOTHING
+                    offered += 1
+                agenda[k] = rank
+        if min(symbol) < 0:
+            symbol = [i for s in symbol for i in ([s] if s >= 0 else [self.byte[b] for b in word[-s - 1].encode()])]
+        return symbol, offered
+
+    def _learn(self, word: str, skips: Iterable[int]) -> int:
+        """Cut a word in a new way and return its number."""
+        ids, offered = (self.segment_short if len(word) <= SHORT else self.segment)(word, skips)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        self.offered.append(offered if len(word) <= SHORT else 0)
+        self.paths.append((word, skips) if isinstance(skips, tuple) else ("", ()))
+        return len(self.paths) - 1
+
+    def _branch(self, key: int) -> int:
+        """The way to cut a word that skips one more merge than another way."""
+        if (found := self.branches.get(key)) is None:
+            word, skips = self.paths[key >> 32]
+            found = self.branches[key] = self._learn(word, (*skips, key & 0xFFFFFFFF))
         return found
 
-    def learn(self, wanted: dict[tuple[str, int], int]) -> None:
-        """Segment words by the draws given for each word and set of skipped merges."""
-        by_length = sorted(wanted, key=lambda x: len(x[0]))
-        short = [x for x in by_length if len(x[0]) <= SHORT]
-        for k in range(0, len(short), 4096):
-            part = short[k : k + 4096]
-            self.known.update(zip(part, self.segment_many([w for w, _ in part], [wanted[x] for x in part])))
-        for x in by_length[len(short) :]:
-            self.known[x] = np.array(self.segment(x[0], wanted[x]), dtype="<i4").tobytes()
-
-    def encode(self, texts: list[str], keys: np.ndarray) -> list[bytes]:
-        """The ids of every text as little-endian 32-bit numbers; keys set the draws of each text."""
-        if len(self.known) > KEPT or len(self.merges) > KEPT:
-            self.known, self.merges = {}, {}
-        split = []
-        for text in texts:
-            if "  " in text or " \n" in text or text.startswith(" "):
-                words = [w[1:] if w[0] == " " else w for w in CHUNK.findall(text if text.startswith("\n") else " " + text)]
-                split.append(["", *words] if text.startswith("\n") else words)
-            else:
-                split.append(text.replace("\n", " \n").split(" ") if text else [])
-        words = [w for part in split for w in part]
-        if not words:
-            return [b""] * len(texts)
+    def cuts(self, words: list[str], draws: np.ndarray) -> np.ndarray:
+        """The way in which each occurrence of a word is cut, by its draw."""
+        for w in set(words).difference(self.roots):
+            self.roots[w] = self._learn(w, ()) if len(w) <= SHORT else -1
+        cut = np.fromiter(map(self.roots.__getitem__, words), np.int64, len(words))
+        for k in np.flatnonzero(cut < 0).tolist():
+            cut[k] = self._learn(words[k], self.skips(int(draws[k])) if self.rate else ())
+        open_, last = np.arange(len(words)), np.full(len(words), -1)
+        for turn in itertools.count():
+            last = last + 1 + self._kept_before_skip(draws[open_], turn)
+            more = last < np.frombuffer(self.offered, dtype=np.int64)[cut[open_]]
+            open_, last = open_[more], last[more]
+            if not len(open_):
+                return cut
+            keys, at = np.unique(cut[open_] << 32 | last, return_inverse=True)
+            cut[open_] = np.fromiter(map(self._branch, keys.tolist()), np.int64, len(keys))[at]
+
+    def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and each text's number of ids; keys set the draws of each text."""
+        if len(self.paths) > KEPT or len(self.ids) > KEPT_IDS:
+            self._forget()
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        if not counts.sum():
+            return np.empty(0, dtype=np.int32), counts
         with np.errstate(over="ignore"):
-            place = np.concatenate([np.arange(len(part), dtype=np.uint64) for part in split])
-            draws = scramble(np.repeat(keys, [len(part) for part in split]) + place * MIX)
-        cuts = list(zip(words, self._outcomes(words, draws).tolist()))
-        self.learn({x: draw for x, draw in zip(cuts, draws.tolist()) if x not in self.known})
-        found = map(self.known.__getitem__, cuts)
-        return [b"".join(itertools.islice(found, len(part))) for part in split]
+            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            draws = scramble(np.repeat(keys, counts) + place.astype(np.uint64) * MIX)
+        cut = self.cuts(list(itertools.chain.from_iterable(split)), draws)
+        ends = np.frombuffer(self.ends, dtype=np.int64)
+        sizes = ends[cut + 1] - ends[cut]
+        totals = np.r_[0, np.cumsum(sizes)]
+        ids = np.frombuffer(self.ids, dtype=np.int32)[spans(ends[cut], sizes)]
+        return ids, np.diff(totals[np.r_[0, np.cumsum(counts)]])
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of runs that start at ``starts``, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
 @functools.lru_cache(maxsize=2)
@@ -287,9 +257,10 @@ def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed:
         encoder = piece_encoder(model, dropout)
         for batch in batches:
             texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column(key).to_numpy().view(np.uint64)
-            found = [ids for part in slices(texts, RUN) for ids in encoder.encode(texts[part], keys[part])]
-            ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+            parts = [encoder.encode(texts[part], keys[part]) for part in slices(texts, RUN)] or [(np.empty(0, np.int32), np.empty(0, np.int64))]
+            found, sizes = (np.concatenate(x) for x in zip(*parts))
+            ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(found))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
 
     return rows.mapInArrow(encode, schema)
@@ -301,10 +272,17 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_of = piece_texts(model)
+        table, sizes = np.frombuffer(b"".join(text_of), dtype=np.uint8), np.fromiter(map(len, text_of), np.int64, len(text_of))
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            ids = (x.as_py() for x in batch.column("token_ids"))
+            column = batch.column("token_ids")
+            ids = column.flatten().to_numpy()
+            data = b"".join(table[spans(starts[part], sizes[part])].tobytes() for part in (ids[k : k + RUN] for k in range(0, len(ids), RUN)))
+            upto = np.r_[0, np.cumsum(sizes[ids])][np.r_[0, np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())]]
+            texts = pa.StringArray.from_buffers(len(column), pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(data))
+            texts.validate(full=True)
             # The first piece begins with the space that stands before every text.
-            texts = [None if x is None else b"".join([text_of[i] for i in x])[1:].decode() for x in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            texts = pc.if_else(column.is_null(), None, pc.utf8_slice_codeunits(texts, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.drop("decoded").mapInArrow(decode, schema)

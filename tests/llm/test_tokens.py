@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import os
 
 import numpy as np
@@ -30,12 +31,20 @@ def test_dropout_varies_and_decodes_exactly(documents, tokenizers_dir):
     assert ids(one) == ids(one) != ids(two)
 
 
-def test_long_and_short_words_merge_alike(tokenizers_dir):
+def test_every_occurrence_is_cut_as_its_own_draws_say(tokenizers_dir):
     encoder = pieces.PieceEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), 0.4)
-    for word in ("international", "a", "", "  spaced", "\nstart", "ツé😀x"):
-        for draw in (0, 1):
-            many = encoder.segment_many([word, "filler"], [draw, 0])[0]
-            assert np.frombuffer(many, "<i4").tolist() == encoder.segment(word, draw)
+    words = [" international", "a", " ", "  spaced", " " * 40, "\n", "ツé😀x", "long" * 40] * 30
+    draws = pieces.scramble(np.arange(len(words), dtype=np.uint64))
+    for k, cut in enumerate(encoder.cuts(words, draws).tolist()):
+        kept = encoder.ids[encoder.ends[cut] : encoder.ends[cut + 1]].tolist()
+        assert kept == encoder.segment(words[k], encoder.skips(int(draws[k])))[0]
+
+
+def test_share_of_skipped_merges_is_the_dropout(tokenizers_dir):
+    encoder = pieces.PieceEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), 0.1)
+    merges = 200_000
+    skipped = sum(1 for _ in itertools.takewhile(lambda at: at < merges, encoder.skips(5)))
+    assert 0.095 < skipped / merges < 0.105
 
 
 def test_each_occurrence_and_copy_has_its_own_segmentation(spark, tokenizers_dir):
@@ -46,10 +55,8 @@ def test_each_occurrence_and_copy_has_its_own_segmentation(spark, tokenizers_dir
     encoder, first = pieces.PieceEncoder(path, 0.3), SentencePieceProcessor(model_file=path)
     words = "".join(f"|{first.id_to_piece(i)}" for i in one).split("|▁")[1:]
     assert len(words) == 500 and len(set(words)) > 10
-    draws = pieces.scramble(np.arange(500, dtype=np.uint64))
-    outcomes = encoder._outcomes(["international"] * 500, draws)
-    cuts = [tuple(encoder.segment("international", d)) for d in draws.tolist()]
-    assert len(set(zip(outcomes.tolist(), cuts))) == len(set(outcomes.tolist()))
+    cuts = encoder.cuts([" international"] * 500, pieces.scramble(np.arange(500, dtype=np.uint64)))
+    assert len(set(cuts.tolist())) > 10
 
 
 def test_token_files_round_trip(spark, documents, tokenizers_dir, tmp_path):
