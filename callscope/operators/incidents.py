@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import is_response
@@ -13,6 +13,12 @@ from callscope.operators import prepare
 CALL_FIELDS = ("trace_id", "transaction_id", "event_code")
 
 
+def _failed() -> Column:
+    """Whether a response's last ``status=`` is followed by anything but ``OK``."""
+    status = F.regexp_extract(F.substring_index("message", "status=", -1), r"^\S+", 0)
+    return F.col("message").contains("status=") & ~status.isin("", "OK")
+
+
 def service_error_rates(lines: DataFrame) -> DataFrame:
     """Responses and failed ones per UTC hour, caller, callee and method.
 
@@ -20,19 +26,42 @@ def service_error_rates(lines: DataFrame) -> DataFrame:
     is an error; a response without one counts as a response only.
     """
     responses = prepare.dedupe_lines(prepare.client_lines(lines).filter(is_response("message")))
-    status = F.regexp_extract(F.substring_index("message", "status=", -1), r"^\S+", 0)
-    failed = F.col("message").contains("status=") & ~status.isin("", "OK")
     keys = ["hour", "service_name", "callee", "event_code"]
     return (
         prepare.with_callee(prepare.with_event_time(responses))
         .withColumn("hour", floor_timestamp("event_time", 3600))
         .dropna(subset=keys)
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("responses"), F.count(F.when(failed, 1)).alias("errors"))
+        .agg(F.count(F.lit(1)).alias("responses"), F.count(F.when(_failed(), 1)).alias("errors"))
         .withColumn("error_rate", F.col("errors") / F.col("responses"))
     )
 
 
+def error_origins(lines: DataFrame) -> DataFrame:
+    """Failures of every called method: those passed on from services that it called, and those that began in it.
+
+    A failure is passed on when the called service itself got another failed response in the same
+    trace, no later. For that, each service's earliest failure in a trace is enough, with the number
+    of failures at that time, since a service that calls itself mustn't explain its own failure.
+    """
+    responses = prepare.dedupe_lines(prepare.client_lines(lines).filter(is_response("message") & _failed()))
+    failures = prepare.with_callee(prepare.with_event_time(responses)).dropna(subset=["trace_id", "event_time"])
+    failures = failures.groupBy("trace_id", "service_name", "callee", "event_code", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    known = failures.groupBy("trace_id", F.col("service_name").alias("callee"), "event_time").agg(F.sum("n").alias("n"))
+    first = known.groupBy("trace_id", "callee").agg(F.min(F.struct("event_time", "n")).alias("first"))
+    itself = F.when(F.col("service_name") == F.col("callee"), 1).otherwise(0)
+    passed_on = (F.col("first.event_time") < F.col("event_time")) | (
+        (F.col("first.event_time") == F.col("event_time")) & (F.col("first.n") > itself)
+    )
+    return (
+        failures.dropna(subset=["callee", "event_code"])
+        .join(first, ["trace_id", "callee"], "left")
+        .groupBy("callee", "event_code")
+        .agg(F.sum("n").alias("failures"), F.sum(F.when(passed_on, F.col("n")).otherwise(0)).alias("passed_on"))
+        .withColumn("began", F.col("failures") - F.col("passed_on"))
+    )
+
+
 def mispaired_calls(lines: DataFrame, chunk: int = prepare.DEFAULT_CHUNK) -> DataFrame:
     """Timed calls whose response carries another trace, span or method, and their own response.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators import depth, graph, incidents, latency, nesting, prepare, quality, select, stats
+from callscope.operators import call_trees, depth, graph, incidents, latency, nesting, prepare, quality, select, stats
 from callscope.plans import views
 from callscope.sources.calls import dedupe_by_seq, load_calls, type_calls
 from callscope.sources.tables import read_call_records, read_log_lines, read_table, read_view_requests
@@ -106,6 +106,11 @@ def service_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.service_error_rates(read_log_lines(spark, folder))
 
 
+def error_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Per called method, failures that began there and those passed on from services it called."""
+    return incidents.error_origins(read_log_lines(spark, folder))
+
+
 def mispaired_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Calls timed against another call's response, with the latency their own gives."""
     return incidents.mispaired_calls(read_log_lines(spark, folder))
@@ -121,6 +126,16 @@ def service_self_time(spark: SparkSession, folder: str) -> DataFrame:
     return nesting.service_self_time(calls_of(spark, folder), read_table(spark, folder, "call_links"))
 
 
+def trace_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of request: traces that made the same calls in the same nesting."""
+    return call_trees.trace_shapes(calls_of(spark, folder), read_table(spark, folder, "call_links"))
+
+
+def service_outage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Traces and calls that an outage of each called service would cost."""
+    return call_trees.service_outage_impact(calls_of(spark, folder), read_table(spark, folder, "call_links"))
+
+
 # ----- selections and listings ----------------------------------------------
 
 def load_calls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.time import utc_date
-from callscope.operators import anomaly, critical_path, graph, judged, prepare, quality, stats
+from callscope.operators import anomaly, call_trees, critical_path, graph, judged, prepare, quality, stats
 from callscope.plans import answers
 from callscope.plans.jobs import calls_of
 from callscope.session import run_folder, setting
@@ -245,6 +245,13 @@ def write_call_table(calls: DataFrame, target: str, file_rows: int = 4_000_000)
         ordered.write.mode("overwrite").option("maxRecordsPerFile", file_rows).parquet(target)
 
 
+def infer_call_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduce which call every call ran inside, and write it as ``call_links.parquet`` in a folder of its own."""
+    target = run_folder(spark, "deduced-links")
+    call_trees.infer_call_parents(calls_of(spark, folder)).write.parquet(f"{target}/call_links.parquet")
+    return read_table(spark, target, "call_links")
+
+
 def answer_view_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Load the call table once and say for every dashboard request what it selects.
 

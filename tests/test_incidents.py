@@ -26,6 +26,21 @@ def test_error_rates(spark):
     assert got[0]["hour"] == dt.datetime(2025, 6, 3, 10)
 
 
+def test_error_origins(spark):
+    rows = [  # seq, second, caller, trace, callee, status
+        (1, "05.000", "web", "t", "cart", "500"),  # passed on: cart itself got a failure before
+        (2, "04.000", "cart", "t", "db", "500"),
+        (3, "03.000", "web", "t", "cart", "500"),  # began: before the failure of cart's own call
+        (4, "04.000", "web", "u", "cart", "500"),  # another trace
+        (5, "04.000", "loop", "u", "loop", "500"),  # doesn't explain itself
+        (6, "04.000", "pair", "u", "pair", "500"), (7, "04.000", "pair", "u", "pair", "500"),  # explain each other
+        (8, "05.000", "web", None, "cart", "500"), (9, "01.000", "cart", "t", "db", "OK"),
+    ]
+    lines = [(k, DAY + at, who, "m", "p", trace, "x", f"<- Client:{to}:m status={status}") for k, at, who, trace, to, status in [*rows, rows[0]]]
+    got = incidents.error_origins(spark.createDataFrame(lines, LINE_SCHEMA)).collect()
+    assert {r[0]: tuple(r)[2:] for r in got} == {"cart": (3, 1, 2), "db": (1, 0, 1), "loop": (1, 0, 1), "pair": (2, 2, 0)}
+
+
 def test_mispaired_calls(spark):
     ask, answer = "-> Client:cart:get", "<- Client:cart:get"
     rows = [
