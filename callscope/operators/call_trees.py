@@ -21,29 +21,39 @@ def call_parents(calls: DataFrame, links: DataFrame, within: str | None = None)
     return named.join(own, "seq").join(outer, "parent_seq").filter("own = outer").select("seq", "parent_seq")
 
 
-def infer_call_parents(calls: DataFrame, slice_s: int = 60) -> DataFrame:
-    """seq and parent_seq, the call that each call most likely ran inside; null where none fits.
+def _latest_fitting(calls: DataFrame, scope: list[str], slice_s: int) -> DataFrame:
+    """seq and fits, the latest earlier call in the same scope to the service that makes the call.
 
-    That is the latest earlier call of the same trace to the service that makes this call. Calls
-    at the same time count in the order of seq, so parents never lead round in a loop. A trace's
-    latest call to a service is carried from one slice of time to the next, so that a
-    trace with very many calls spreads over many tasks.
+    A scope's latest call to a service is carried from one slice of time to the next, so that
+    a scope with very many calls spreads over many tasks.
     """
-    rows = calls.select("seq", "trace_id", "service_name", F.regexp_replace("callee", r"^\s+|\s+$", "").alias("callee"), F.unix_micros("timestamp").alias("at"))
-    at = F.struct("at", "seq")
     both = F.array(
         F.struct(F.col("service_name").alias("service"), F.lit(0).alias("called"), F.lit(None).cast("struct<at:bigint,seq:bigint>").alias("call")),
-        F.struct(F.col("callee").alias("service"), F.lit(1).alias("called"), at.alias("call")),
+        F.struct(F.col("callee").alias("service"), F.lit(1).alias("called"), F.struct("at", "seq").alias("call")),
     )
-    events = rows.select("seq", "trace_id", "at", F.inline(both)).dropna(subset=["trace_id", "at", "service"])
-    keys = ["trace_id", "service", "slice"]
+    keys = [*scope, "service", "slice"]
+    events = calls.select("seq", "at", *scope, F.inline(both)).dropna(subset=["at", "service", *scope])
     events = events.withColumn("slice", F.floor(F.col("at") / (slice_s * 1_000_000))).repartition(*keys)
     inside = Window.partitionBy(*keys).orderBy("at", "seq", "called").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("trace_id", "service").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*scope, "service").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     latest = events.groupBy(*keys).agg(F.max("call").alias("latest"))
     carried = latest.select(*keys, F.max("latest").over(earlier).alias("carried"))
     found = events.withColumn("nearest", F.max("call").over(inside)).filter("called = 0").join(carried, keys)
-    found = found.select("seq", F.coalesce("nearest.seq", "carried.seq").alias("parent_seq"))
+    return found.select("seq", F.coalesce("nearest.seq", "carried.seq").alias("fits"))
+
+
+def infer_call_parents(calls: DataFrame, slice_s: int = 60) -> DataFrame:
+    """seq and parent_seq, the call that each call most likely ran inside; null where none fits.
+
+    That is the latest earlier call, in the same trace and span, to the service that makes this
+    call, or else the latest one in the same trace. Calls at the same time count in the order of
+    seq, so parents never lead round in a loop.
+    """
+    callee = F.regexp_replace("callee", r"^\s+|\s+$", "").alias("callee")
+    rows = calls.select("seq", "trace_id", "transaction_id", "service_name", callee, F.unix_micros("timestamp").alias("at"))
+    in_span = _latest_fitting(rows, ["trace_id", "transaction_id"], slice_s).withColumnRenamed("fits", "near")
+    in_trace = _latest_fitting(rows, ["trace_id"], slice_s)
+    found = in_trace.join(in_span, "seq", "left").select("seq", F.coalesce("near", "fits").alias("parent_seq"))
     return calls.select("seq").join(found, "seq", "left")
 
 

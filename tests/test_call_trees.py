@@ -12,6 +12,7 @@ import pytest
 from callscope.operators import call_trees
 from tests.builders import CALL_SCHEMA
 
+SPANS = ["x", "x", "y", "x", None, "y", "y"]
 BASE = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
 
@@ -21,7 +22,7 @@ def _tables(spark, seed):
     calls = {k: (draw.choice([None, *(f"t{k // 3}" for _ in range(9))]), draw.choice("ab"), draw.choice(["a", "b", " c", None]),
                  draw.choice([None, *[draw.randrange(200_000)] * 9]), draw.choice([None, 1.0, 2.0, 7.0])) for k in range(240)}
     links = {k: draw.choice([None, k, 9999, k // 3 * 3, k // 3 * 3 + 1, k - 1, k - 1, k + 1]) for k in calls}
-    rows = [(k, None if at is None else BASE + dt.timedelta(milliseconds=at), s, "m", "p", t, "x", "->", c, d) for k, (t, s, c, at, d) in calls.items()]
+    rows = [(k, None if at is None else BASE + dt.timedelta(milliseconds=at), s, "m", "p", t, SPANS[k % 7], "->", c, d) for k, (t, s, c, at, d) in calls.items()]
     return calls, links, spark.createDataFrame(rows, CALL_SCHEMA), spark.createDataFrame([*links.items(), *links.items()], "seq long, parent_seq long")
 
 
@@ -75,12 +76,12 @@ def test_outage_impact_equals_plain_recursion(spark):
 def test_deduced_parents_are_the_latest_fitting_calls(spark):
     calls, _, table, _ = _tables(spark, 4)
     calls[500] = calls[501] = ("t0", "a", "a", 7, 1.0)  # calls to itself at one time
-    extra = [(k, BASE + dt.timedelta(milliseconds=7), "a", "m", "p", "t0", "x", "->", "a", 1.0) for k in (500, 501)]
+    extra = [(k, BASE + dt.timedelta(milliseconds=7), "a", "m", "p", "t0", SPANS[k % 7], "->", "a", 1.0) for k in (500, 501)]
     table = table.unionByName(spark.createDataFrame(extra, CALL_SCHEMA))
     want = {}
     for k, (trace, caller, _, at, _) in calls.items():
-        fits = [(c[3], p) for p, c in calls.items() if None not in (trace, at, c[3]) and c[0] == trace and (c[2] or "").strip() == caller and (c[3], p) < (at, k)]
-        want[k] = max(fits)[1] if fits else None
+        fits = [(SPANS[k % 7] is not None and SPANS[p % 7] == SPANS[k % 7], c[3], p) for p, c in calls.items() if None not in (trace, at, c[3]) and c[0] == trace and (c[2] or "").strip() == caller and (c[3], p) < (at, k)]
+        want[k] = max(fits)[2] if fits else None
     got = call_trees.infer_call_parents(table, slice_s=20).collect()
     assert {r.seq: r.parent_seq for r in got} == want and len(got) == len(calls)
 
