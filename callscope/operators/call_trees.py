@@ -150,12 +150,12 @@ def service_outage_impact(calls: DataFrame, links: DataFrame) -> DataFrame:
     own = calls.filter(F.col("callee").isNotNull()).groupBy("callee").agg(
         F.count(F.lit(1)).alias("calls"), F.count_distinct("trace_id").alias("traces_hit")
     )
-    total = calls.agg(F.count_distinct("trace_id").alias("all_traces"))
+    all_traces = calls.select("trace_id").dropna().distinct().count()
     inside = own.select(F.col("callee").alias("service"), F.lit(0).cast("long").alias("inside"))
     for level in lost:
         inside = inside.unionByName(level)
     inside = inside.groupBy(F.col("service").alias("callee")).agg(F.sum("inside").alias("inside"))
-    return own.join(inside, "callee").crossJoin(F.broadcast(total)).select(
+    return own.join(inside, "callee").select(
         "callee", "calls", (F.col("calls") + F.col("inside")).alias("calls_lost"), "traces_hit",
-        F.when(F.col("all_traces") > 0, F.col("traces_hit") / F.col("all_traces")).alias("traces_share"),
+        (F.col("traces_hit") / F.lit(all_traces or None).cast("double")).alias("traces_share"),
     )
