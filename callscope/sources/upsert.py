@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callscope.session import list_children, read_text_file, write_text_file
+from callscope.sources.calls import dedupe_by_seq
 
 BLOCK_BITS = 20
 BLOCK = "seq_block"
@@ -45,19 +46,19 @@ def merge_by_seq(
     target: str,
     deletes: DataFrame | None = None,
     block_bits: int = BLOCK_BITS,
-) -> None:
+) -> list[int]:
     """Upsert ``rows`` (one per seq after dropping copies) and delete ``deletes`` seqs.
 
-    A seq in both is upserted.
+    A seq in both is upserted. Returns the blocks that were written.
     """
-    rows = rows.dropDuplicates(["seq"])
     keys = rows.select("seq")
+    rows = dedupe_by_seq(rows)
     if deletes is not None:
         keys = keys.union(deletes.select("seq"))
     block = F.shiftright(F.col("seq"), block_bits)
     touched = [r[0] for r in keys.select(block).distinct().collect()]
     if not touched:
-        return
+        return []
     number, places = _version(spark, target)
     merged = rows
     old = {str(b): places[str(b)] for b in touched if str(b) in places}
@@ -76,6 +77,7 @@ def merge_by_seq(
     )
     places |= {str(b): folder for b in touched}
     write_text_file(spark, f"{target}/_versions/{number + 1}", json.dumps(places))
+    return touched
 
 
 def read_table(

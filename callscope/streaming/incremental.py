@@ -1,11 +1,11 @@
-"""Keep the call table current as export files arrive, file by file.
+"""Keep the call table current as export files arrive, without preparing old ones again.
 
 A new file can hold lines with smaller ``seq`` than lines already seen, and a
 new response can become the next response of requests paired earlier. The
-state therefore keeps every client line, in blocks of ``seq``; per file the
-job recomputes only:
+state therefore keeps every client line, in blocks of ``seq``; per step of one or
+more new files the job recomputes only:
 
-* the blocks the file touches (all their requests re-pair inside the block),
+* the blocks the files touch (all their requests re-pair inside the block),
 * per (provider, block), the first response, so a request whose block has no
   later response finds the first one in a later block,
 * the requests whose response lies outside their own block ("open"
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.operators import prepare
-from callscope.session import read_text_file, run_folder, write_text_file
+from callscope.session import list_children, materialize, read_text_file, run_folder, write_text_file
 from callscope.sources import upsert
 from callscope.sources.tables import read_log_lines
 
@@ -45,17 +45,21 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
     """Apply one export file's lines; False when the file was already processed."""
     if read_text_file(spark, _marker(state, name)) is not None:
         return False
+    process_files(spark, lines, [name], state, target, block_bits)
+    return True
+
+
+def process_files(spark: SparkSession, lines: DataFrame, names: list[str], state: str, target: str, block_bits: int = 20) -> None:
+    """Apply the lines of export files that arrived together and record every file as processed."""
     prepare.check_log_columns(lines)
     columns = [c for c in lines.columns]
     client = (
-        prepare.with_event_time(prepare.client_lines(prepare.dedupe_lines(lines)))
+        prepare.with_event_time(prepare.client_lines(lines))
         .withColumn("is_request", prepare.is_request("message"))
         .withColumn("is_response", prepare.is_response("message"))
     )
     store = f"{state}/lines"
-    upsert.merge_by_seq(spark, client, store, block_bits=block_bits)
-
-    touched = [r[0] for r in client.select(F.shiftright("seq", block_bits)).distinct().collect()]
+    touched = upsert.merge_by_seq(spark, client, store, block_bits=block_bits)
     block_lines = upsert.read_table(spark, store, touched, schema=client.schema).withColumn(
         BLOCK, F.shiftright("seq", block_bits)
     )
@@ -106,7 +110,7 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
         "_found", F.coalesce("local", "later")
     )
     duration = (F.unix_millis(F.col("_found.rtime")) - F.unix_millis(F.col("event_time"))).cast("double")
-    outcome = resolved.withColumn("duration_ms", duration)
+    outcome, _ = materialize(resolved.withColumn("duration_ms", duration), "paired")
 
     calls = prepare.with_callee(
         outcome.filter(F.col("duration_ms").isNotNull()).withColumn("timestamp", F.col("event_time"))
@@ -119,21 +123,42 @@ def process_file(spark: SparkSession, lines: DataFrame, name: str, state: str, t
     closed = outcome.filter(F.col("local").isNotNull()).select("seq")
     upsert.merge_by_seq(spark, still_open, open_path, deletes=closed, block_bits=block_bits)
 
-    write_text_file(spark, _marker(state, name), name)
-    return True
+    for name in names:
+        write_text_file(spark, _marker(state, name), name)
+
+
+def export_files(lines: DataFrame) -> list[tuple[str, int]]:
+    """Export files and their line counts, in ascending order of their smallest ``seq`` (a short list)."""
+    order = lines.groupBy("source_file").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("lines"))
+    return [(r["source_file"], r["lines"]) for r in order.orderBy("first", "source_file").collect()]
+
 
+def backlog_steps(waiting: list[tuple[str, int]], done: int) -> list[list[str]]:
+    """Waiting files in order, in steps of at most as many lines as came before the step, or of one file.
 
-def export_files(lines: DataFrame) -> list[str]:
-    """Export files in ascending order of their smallest ``seq`` (a short list)."""
-    order = lines.groupBy("source_file").agg(F.min("seq").alias("first")).orderBy("first", "source_file")
-    return [r[0] for r in order.collect()]
+    ``done`` counts the lines processed so far. A file that arrives alone is a step of its own. A long
+    backlog takes few steps, as each may double the table, so what every step costs hardly counts.
+    """
+    steps: list[list[str]] = []
+    room = 0
+    for name, lines in waiting:
+        if not steps or lines > room:
+            steps.append([])
+            room = done
+        steps[-1].append(name)
+        room -= lines
+        done += lines
+    return steps
 
 
 def run_incremental(spark: SparkSession, lines: DataFrame, state: str, block_bits: int = 20) -> DataFrame:
     """Process every export file of ``lines`` not yet recorded in ``state``."""
     target = f"{state}/calls"
-    for name in export_files(lines):
-        process_file(spark, lines.filter(F.col("source_file") == name), name, state, target, block_bits)
+    recorded = set(list_children(spark, f"{state}/processed"))
+    files = [(name, count, _marker(state, name).rsplit("/", 1)[-1] in recorded) for name, count in export_files(lines)]
+    done = sum(count for _, count, known in files if known)
+    for names in backlog_steps([(name, count) for name, count, known in files if not known], done):
+        process_files(spark, lines.filter(F.col("source_file").isin(names)), names, state, target, block_bits)
     return upsert.read_table(spark, target, schema=prepare.prepare_calls(lines.limit(0)).schema)
 
 

@@ -116,3 +116,27 @@ def test_incremental_handles_late_files_and_redelivery(spark):
     got = sorted(map(tuple, incremental.upsert.read_table(spark, target).collect()))
     want = sorted(map(tuple, prepare.prepare_calls(lines).collect()))
     assert got == want
+
+
+def test_a_backlog_takes_few_steps_and_gives_the_same_table(spark):
+    waiting = [(f"{i}.csv", 10) for i in range(100)]
+    steps = incremental.backlog_steps(waiting, 0)
+    assert [name for step in steps for name in step] == [name for name, _ in waiting]
+    assert len(steps) <= 9 and len(steps[0]) == 1
+    assert incremental.backlog_steps([("new.csv", 10)], 1000) == [["new.csv"]]
+
+    # Made-up export files of two lines each.
+    lines = pairing_lines(spark).withColumn("source_file", F.concat(F.floor(F.col("seq") / 2).cast("string"), F.lit(".csv")))
+    state = tempfile.mkdtemp()
+    incremental.run_incremental(spark, lines.filter("seq < 8"), state, block_bits=2)
+    got = incremental.run_incremental(spark, lines, state, block_bits=2)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, prepare.prepare_calls(lines).collect()))
+
+
+def test_lines_delivered_again_change_nothing_and_no_line_is_remembered(spark):
+    lines = pairing_lines(spark).toPandas()
+    land, state = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(lines, land, [(0, 10), (10, 19), (0, 7)], 0)
+    got = sorted(map(tuple, stream_prepare.run_prepare_stream(spark, land, state).collect()))
+    assert got == sorted(map(tuple, prepare.prepare_calls(pairing_lines(spark)).collect()))
+    assert not os.path.exists(f"{state}/checkpoint/state")
