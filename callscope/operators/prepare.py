@@ -27,6 +27,8 @@ REQUIRED_LOG_COLUMNS = ("seq", "message", "timestamp", "event_provider")
 # Lines per pairing chunk: bounds the rows of one window partition whatever
 # the provider skew.
 DEFAULT_CHUNK = 1 << 20
+# Lines whose ``seq`` is equal but for so many low bits are shuffled together.
+NEIGHBOUR_BITS = 12
 
 
 def check_log_columns(lines: DataFrame) -> None:
@@ -37,8 +39,16 @@ def check_log_columns(lines: DataFrame) -> None:
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per line position; rows sharing a ``seq`` are full copies."""
-    return lines.dropDuplicates(["seq"])
+    """One row per line position; rows sharing a ``seq`` are full copies.
+
+    Text columns rule out a hash aggregate, and ``dropDuplicates`` would sort all rows before
+    and after the shuffle. Here they are sorted once, after it. Neighbouring lines stay
+    together, since their texts are alike and so take less room in the shuffle.
+    """
+    block = F.shiftright(F.col("seq").try_cast("bigint"), NEIGHBOUR_BITS)
+    upto = Window.partitionBy("_near", "seq").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = lines.withColumn("_near", block).repartition("_near")
+    return near.withColumn("_copy", F.count(F.lit(1)).over(upto)).filter(F.col("_copy") == 1).drop("_near", "_copy")
 
 
 def client_lines(lines: DataFrame) -> DataFrame:
