@@ -71,7 +71,7 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
 
     ``client`` holds client lines with ``seq``, ``event_provider``, ``message``
     and ``event_time``; other columns pass through. When ``dedupe`` is true,
-    copies of a line are dropped inside the same shuffle that pairing needs.
+    copies of a line are dropped by the same sort that pairing needs.
     Adds ``is_request``, ``is_response``, ``response_seq``, ``response_time``
     and ``duration_ms`` (response time minus request time, in ms).
     """
@@ -96,19 +96,17 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
     )
 
     lines = lines.repartition(*keys)
-    if dedupe:
-        lines = lines.dropDuplicates(keys + ["seq"])
-
     answer = F.when(
         F.col("is_response"),
         F.struct(F.col("seq").alias("rseq"), F.col("event_time").alias("rtime")),
     )
-    following = Window.partitionBy(*keys).orderBy(F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = lines.withColumn("_answer", answer).withColumn(
-        "_local", F.last("_answer", ignorenulls=True).over(following)
-    )
+    order = Window.partitionBy(*keys).orderBy(F.col("seq").desc())
+    following = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Copies of a line are neighbours in this order. The first has only later lines before it.
+    copy = (F.count(F.lit(1)).over(following) > 0) & F.lag("seq").over(order).eqNullSafe(F.col("seq"))
+    local = lines.withColumn("_answer", answer).select(
+        "*", F.last("_answer", ignorenulls=True).over(following).alias("_local"), (copy if dedupe else F.lit(False)).alias("_copy")
+    ).filter(~F.col("_copy"))
 
     paired = local.join(carry, on=keys, how="left")
     found = F.when(
@@ -121,7 +119,7 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
         paired.withColumn("response_seq", F.col("_found.rseq"))
         .withColumn("response_time", F.col("_found.rtime"))
         .withColumn("duration_ms", duration)
-        .drop("_chunk", "_answer", "_local", "_later", "_found")
+        .drop("_chunk", "_answer", "_local", "_copy", "_later", "_found")
     )
 
 

@@ -100,3 +100,11 @@ def test_time_range_bounds_are_instants(spark):
     summary = stats.dataset_summary(calls).first()
     kept = select.in_time_range(calls, summary["min_timestamp"], summary["max_timestamp"])
     assert sorted(r["seq"] for r in kept.collect()) == [0, 2, 4, 11, 13]
+
+
+def test_text_rows_are_not_sorted_again_to_drop_copies(spark):
+    lines = pairing_lines(spark)
+    copied = lines.union(lines.filter("seq in (2, 14)"))
+    for unique in (prepare.dedupe_lines(copied), prepare.pairing_rows(copied)):
+        assert "SortAggregate" not in unique._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, prepare.dedupe_lines(copied).collect()), key=lambda r: r[0]) == sorted(map(tuple, lines.collect()))
