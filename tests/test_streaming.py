@@ -140,3 +140,13 @@ def test_lines_delivered_again_change_nothing_and_no_line_is_remembered(spark):
     got = sorted(map(tuple, stream_prepare.run_prepare_stream(spark, land, state).collect()))
     assert got == sorted(map(tuple, prepare.prepare_calls(pairing_lines(spark)).collect()))
     assert not os.path.exists(f"{state}/checkpoint/state")
+
+
+def test_edge_windows_know_calls_delivered_again(spark):
+    frame = _records()
+    whole, pieces = [tempfile.mkdtemp() for _ in range(2)], [tempfile.mkdtemp() for _ in range(2)]
+    _land(frame, whole[0], [(0, 120)], 0)
+    _land(frame, pieces[0], [(0, 60), (60, 120), (20, 70)], 0)
+    want, got = (sorted(map(tuple, edge_windows.run_edge_windows(spark, *at).collect())) for at in (whole, pieces))
+    assert got == want
+    assert not os.path.exists(f"{pieces[1]}/checkpoint/state")
