@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.text import callee_of, is_client_line, is_request, is_response
 from callscope.functions.time import add_event_time
+from callscope.session import shuffle_tasks
 
 REQUIRED_LOG_COLUMNS = ("seq", "message", "timestamp", "event_provider")
 
@@ -95,7 +96,7 @@ def pair_calls(client: DataFrame, chunk: int = DEFAULT_CHUNK, dedupe: bool = Tru
         *keys, F.last("_first", ignorenulls=True).over(later).alias("_later")
     )
 
-    lines = lines.repartition(*keys)
+    lines = lines.repartition(shuffle_tasks(lines), *keys)
     answer = F.when(
         F.col("is_response"),
         F.struct(F.col("seq").alias("rseq"), F.col("event_time").alias("rtime")),

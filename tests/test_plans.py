@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from callscope.operators import prepare
 from callscope.plans import jobs
 
 # Jobs whose plans may hold a nested-loop join: each crosses a single-row table
@@ -39,3 +41,11 @@ def test_pairing_reads_only_what_it_needs(spark, small):
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert scans and all(set(s.split(",")) == {"seq:bigint", "timestamp:string", "event_provider:string",
                                                "message:string"} for s in scans)
+
+
+def test_pairing_keeps_its_tasks_however_well_lines_compress(spark):
+    lines = spark.range(400).select(
+        F.col("id").alias("seq"), F.concat(F.lit("pod-"), F.col("id") % 40).alias("event_provider"),
+        F.lit("-> Client:cart:Get").alias("message"), F.lit("Mar 3, 2025 @ 00:00:02.698").alias("timestamp"),
+    )
+    assert prepare.pairing_rows(lines).select(F.spark_partition_id()).distinct().count() > 4
