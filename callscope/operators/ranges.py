@@ -20,9 +20,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.session import shuffle_tasks
+
 # Bits of a key that one level adds, and levels 0..LEVELS: they cover all times up to the year 9999.
 BITS, LEVELS = 6, 6
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+# Parts into which the requests for one block are dealt when nothing but the time selects facts.
+PARTS = 16
 
 
 def _shr(value: Column, bits: Column) -> Column:
@@ -117,5 +121,10 @@ def range_totals(
     ).select(request_key, *match, F.col("_b.level").alias("level"), F.col("_b.block").alias("block"))
     needed = cover.select(*match, "level", "block").distinct()
     totals = block_totals(facts, match + group, ts, sums, merge, needed)
-    joined = cover.join(totals, [*match, "level", "block"])
+    # A long range's block meets every request for it, each with all groups: few bytes make many rows.
+    parts = 1 if match else PARTS
+    on, tasks = ["_part", *match, "level", "block"], shuffle_tasks(facts)
+    cover = cover.withColumn("_part", F.pmod(F.xxhash64(request_key), F.lit(parts)).cast("int"))
+    totals = totals.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    joined = cover.repartition(tasks, *on).join(totals.repartition(tasks, *on), on)
     return joined.groupBy(request_key, *match, *group).agg(*[merge(n).alias(n) for n in sums])

@@ -49,3 +49,9 @@ def test_pairing_keeps_its_tasks_however_well_lines_compress(spark):
         F.lit("-> Client:cart:Get").alias("message"), F.lit("Mar 3, 2025 @ 00:00:02.698").alias("timestamp"),
     )
     assert prepare.pairing_rows(lines).select(F.spark_partition_id()).distinct().count() > 4
+
+
+@pytest.mark.parametrize("job", [jobs.view_dependency_edges, jobs.view_dependency_nodes])
+def test_ranges_meet_their_blocks_in_many_tasks(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(_part#\d+, level#\d+, block#\d+L?, 8\), REPARTITION_BY_NUM", plan)
