@@ -86,7 +86,8 @@ def block_totals(
     ``needed`` names the blocks that anyone asks for, by any of the keys besides level and
     block; others are dropped before they are shuffled.
     """
-    per_key = facts.groupBy(*keys, time_key(ts).alias("_key")).agg(
+    dealt = facts.withColumn("_key", time_key(ts)).repartition(shuffle_tasks(facts), *keys, "_key")
+    per_key = dealt.groupBy(*keys, "_key").agg(
         *[expr.alias(name) for name, expr in sums.items()]
     )
     expanded = per_key.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))).withColumn(

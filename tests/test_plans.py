@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators import prepare
-from callscope.plans import jobs
+from callscope.plans import jobs, runs
 
 # Jobs whose plans may hold a nested-loop join: each crosses a single-row table
 # (the incoming range or the line total) with a grouped result.
@@ -55,3 +55,8 @@ def test_pairing_keeps_its_tasks_however_well_lines_compress(spark):
 def test_ranges_meet_their_blocks_in_many_tasks(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(_part#\d+, level#\d+, block#\d+L?, 8\), REPARTITION_BY_NUM", plan)
+
+
+def test_calls_of_a_request_are_summed_in_many_tasks(spark, small):
+    plan = runs.answer_view_requests(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\([^)]*_key#\d+L?, 8\), REPARTITION_BY_NUM", plan)
