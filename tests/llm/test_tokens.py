@@ -7,6 +7,7 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -40,6 +41,23 @@ def test_every_occurrence_is_cut_as_its_own_draws_say(tokenizers_dir):
         assert kept == encoder.segment(words[k], encoder.skips(int(draws[k])))[0]
 
 
+def test_words_merged_side_by_side_are_cut_as_alone(tokenizers_dir):
+    encoder = pieces.PieceEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), 0.3)
+    words = [f" {a}{b}" for a in ("inter", "un", "Über", "x", "") for b in ("national", "believable", "größe", "qzj", "s")]
+    skips = [(), (0,), (1, 2), (0, 3, 9)]
+    table = np.array([(-1,) * (3 - len(s)) + s for _ in words for s in skips]).T
+    ids, sizes, offered = encoder.segment_many([w for w in words for _ in skips], table)
+    alone = [encoder.segment(w, s) for w in words for s in skips]
+    assert ids.tolist() == [i for found, _ in alone for i in found]
+    assert list(zip(sizes.tolist(), offered.tolist())) == [(len(found), n) for found, n in alone]
+
+
+def test_many_ids_are_decoded_in_runs():
+    rows = pa.record_batch({"token_ids": pa.array([[1] * (pieces.RUN // 2), None, [2] * pieces.RUN, [], [3] * (2 * pieces.RUN), [4]])})
+    runs = list(pieces.runs_of_ids(rows))
+    assert len(runs) == 3 and pa.Table.from_batches(runs).column(0).to_pylist() == rows.column(0).to_pylist()
+
+
 def test_share_of_skipped_merges_is_the_dropout(tokenizers_dir):
     encoder = pieces.PieceEncoder(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), 0.1)
     merges = 200_000
