@@ -38,7 +38,7 @@ SHORT = 48
 #: Ways to cut words, and ids in them, that a worker keeps; it starts afresh beyond that.
 KEPT, KEPT_IDS = 600_000, 6_000_000
 #: Characters of text that a worker encodes at a time, and ids that it decodes at a time.
-RUN = 1 << 20
+RUN, DECODED = 1 << 20, 1 << 18
 #: Rank of two pieces that don't join; above all others.
 NOTHING = 1 << 24
 #: Instead of the way to cut a word: it was not seen yet, only once so far, or is cut anew each time.
@@ -420,9 +420,9 @@ def encode_pieces(documents: DataFrame, model: str, dropout: float = 0.1, seed:
 
 
 def runs_of_ids(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch after about every ``RUN`` ids; a document with more is not cut."""
+    """Cut a batch after about every ``DECODED`` ids; a document with more is not cut."""
     upto = np.cumsum(pc.list_value_length(batch.column("token_ids")).fill_null(0).to_numpy())
-    run = upto // RUN
+    run = upto // DECODED
     bounds = np.r_[0, np.flatnonzero(np.diff(run)) + 1, len(run)]
     for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
         yield batch.slice(start, end - start)
@@ -439,7 +439,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         for batch in itertools.chain.from_iterable(map(runs_of_ids, batches)):
             column = batch.column("token_ids")
             ids = column.flatten().to_numpy()
-            data = b"".join(table[spans(starts[part], sizes[part])].tobytes() for part in (ids[k : k + RUN] for k in range(0, len(ids), RUN)))
+            data = b"".join(table[spans(starts[part], sizes[part])].tobytes() for part in (ids[k : k + DECODED] for k in range(0, len(ids), DECODED)))
             upto = np.r_[0, np.cumsum(sizes[ids])][np.r_[0, np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())]]
             texts = pa.StringArray.from_buffers(len(column), pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(data))
             texts.validate(full=True)

@@ -53,7 +53,7 @@ def test_words_merged_side_by_side_are_cut_as_alone(tokenizers_dir):
 
 
 def test_many_ids_are_decoded_in_runs():
-    rows = pa.record_batch({"token_ids": pa.array([[1] * (pieces.RUN // 2), None, [2] * pieces.RUN, [], [3] * (2 * pieces.RUN), [4]])})
+    rows = pa.record_batch({"token_ids": pa.array([[1] * (pieces.DECODED // 2), None, [2] * pieces.DECODED, [], [3] * (2 * pieces.DECODED), [4]])})
     runs = list(pieces.runs_of_ids(rows))
     assert len(runs) == 3 and pa.Table.from_batches(runs).column(0).to_pylist() == rows.column(0).to_pylist()
 
