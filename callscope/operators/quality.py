@@ -25,12 +25,15 @@ def unpaired_requests(paired: DataFrame) -> DataFrame:
 
 
 def _sharers(paired: DataFrame) -> DataFrame:
-    """Requests per response line, for responses answering at least two requests."""
+    """Requests per response line, for responses answering at least two requests.
+
+    A response and its requests come from one provider. As a key it lets requests be counted
+    without sorting them, which a text among the aggregates would need.
+    """
     return (
         paired.filter(F.col("is_request") & F.col("response_seq").isNotNull())
-        .groupBy("response_seq")
+        .groupBy("response_seq", "event_provider")
         .agg(
-            F.first("event_provider").alias("event_provider"),
             F.count(F.lit(1)).alias("requests"),
             F.min("seq").alias("first_request_seq"),
             F.max("seq").alias("last_request_seq"),

@@ -60,3 +60,8 @@ def test_ranges_meet_their_blocks_in_many_tasks(spark, small, job):
 def test_calls_of_a_request_are_summed_in_many_tasks(spark, small):
     plan = runs.answer_view_requests(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\([^)]*_key#\d+L?, 8\), REPARTITION_BY_NUM", plan)
+
+
+@pytest.mark.parametrize("job", [jobs.shared_responses])
+def test_rows_are_counted_without_sorting_them(spark, small, job):
+    assert "SortAggregate" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()
