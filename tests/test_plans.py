@@ -62,6 +62,6 @@ def test_calls_of_a_request_are_summed_in_many_tasks(spark, small):
     assert re.search(r"hashpartitioning\([^)]*_key#\d+L?, 8\), REPARTITION_BY_NUM", plan)
 
 
-@pytest.mark.parametrize("job", [jobs.shared_responses])
+@pytest.mark.parametrize("job", [jobs.shared_responses, jobs.view_dependency_edges, jobs.view_dependency_nodes])
 def test_rows_are_counted_without_sorting_them(spark, small, job):
     assert "SortAggregate" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()
