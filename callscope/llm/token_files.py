@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,32 @@ INDEX_MAGIC, SEEK_MAGIC, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
 #: Bytes of token ids after which a frame is closed; a longer document has a frame of its own.
 FRAME_BYTES = 1 << 18
-#: Distinct words whose ids a worker keeps at a time; it starts afresh beyond that.
-WORDS_KEPT = 500_000
+#: Distinct words after which a worker starts a new table of their ids; it looks into the last one too.
+WORDS_KEPT = 400_000
+
+
+def is_latin(text: str) -> bool:
+    """Whether all characters are among the first 256, none of which joins with another."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+class WordIds(dict):
+    """Ids by word, found by ``encode`` when a word is first looked up.
+
+    ``before`` holds the words of an earlier table, so that common ones are not encoded again.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], before: dict[str, bytes]):
+        self.encode, self.before = encode, before
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.before.get(word)
+        self[word] = found = self.encode(word) if found is None else found
+        return found
 
 
 class WordEncoder:
@@ -52,67 +77,61 @@ class WordEncoder:
     """
 
     ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
-    #: Words of letters alone that the tokenizer sees as one text.
-    RUN = 2_000
+    LAST_LATIN = "\u024f"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.words = Tokenizer.from_file(path), {}
-        rule = self.tokenizer.normalizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.words = self.tokenizer.model, WordIds(self._word, {})
+        rule, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lower = rule is not None and rule.normalize_str("A") == "a"
-        pieces = self.tokenizer.pre_tokenizer
         self.apart = pieces is not None and all(len(pieces.pre_tokenize_str(f"a{mark}")) == 2 for mark in string.punctuation)
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        if suffix:
-            self.ends[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for k in range(0, len(texts), 4096):
-            found = self.tokenizer.encode_batch_fast(texts[k : k + 4096], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in found]
-        return out
-
-    def _encoded_letters(self, words: list[str]) -> list[bytes]:
-        """The same for words of letters alone: many at once, cut where a token ends a word."""
-        out: list[bytes] = []
-        for k in range(0, len(words), self.RUN):
-            run = words[k : k + self.RUN]
-            ids = np.array(self.tokenizer.encode(" ".join(run), add_special_tokens=False).ids, dtype="<u4")
-            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
-            data = ids.tobytes()
-            # Letters can become several pieces in the tokenizer's normal form; the count shows it.
-            out += [data[a:b] for a, b in zip([0, *cuts], cuts)] if len(cuts) == len(run) else self._encoded(run)
-        return out
-
-    def _learn(self, new: set[str]) -> None:
-        """Keep the ids of new words, put together from their letters and the punctuation after them."""
-        parts = {}
-        if self.apart:
-            bare = ((w, w.rstrip(string.punctuation)) for w in new)
-            parts = {w: (core, w[len(core) :]) for w, core in bare if len(core) < len(w) and core[-1:].isalnum()}
-        missing = new.difference(parts).union(*parts.values()).difference(self.words)
-        letters = [w for w in missing if w.isalpha()]
-        self.words.update(zip(letters, self._encoded_letters(letters)))
-        others = list(missing.difference(letters))
-        self.words.update(zip(others, self._encoded(others)))
-        self.words.update((w, self.words[core] + self.words[tail]) for w, (core, tail) in parts.items())
+        accented = "".join(map(chr, range(0xC0, 0x100)))
+        self.lower_latin = self.lower and rule.normalize_str(accented) == accented.lower()
+        self.spelling = self._spelling() if pieces is not None else {}
+        self.spelled = re.compile(f"[{''.join(map(chr, self.spelling))}]+" if self.spelling else "(?!)").fullmatch
+
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer's model sees each Latin letter, if words of letters reach it as one piece."""
+        rule, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def seen(text: str) -> list[str]:
+            return [piece for piece, _ in pieces.pre_tokenize_str(rule.normalize_str(text) if rule else text)]
+
+        alone = {c: seen(c) for c in map(chr, range(ord(self.LAST_LATIN) + 1)) if c.isalpha()}
+        letters = {c: found[0] for c, found in alone.items() if len(found) == 1}
+        whole = seen("".join(letters)) == ["".join(letters.values())]
+        named = any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        return {ord(c): found for c, found in letters.items()} if whole and not named else {}
+
+    def _encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a new word, put together from its letters and the punctuation after them."""
+        if self.spelled(word):
+            return array("I", [token.id for token in self.model.tokenize(word.translate(self.spelling))]).tobytes()
+        core = word.rstrip(string.punctuation) if self.apart else word
+        if len(core) < len(word) and core[-1:].isalnum():
+            return self.words[core] + self.words[word[len(core) :]]
+        return self._encoded(word)
 
     def _lowered(self, text: str) -> str:
         """The text in lower case where that can't change its ids, so that fewer words differ."""
-        return text.lower() if self.lower and text.isascii() and "<|" not in text else text
+        known = self.lower and text.isascii() or self.lower_latin and is_latin(text)
+        return text.lower() if known and "<|" not in text else text
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian 32-bit numbers."""
         if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        split = [None if any(c in t for c in self.ODD_SPACES) else t.split() for t in map(self._lowered, texts)]
-        self._learn({w for words in split if words for w in words}.difference(self.words))
+            self.words = WordIds(self._word, dict(self.words))
         get = self.words.__getitem__
-        return [self._encoded([t])[0] if words is None else b"".join(map(get, words)) for t, words in zip(texts, split)]
+        return [
+            self._encoded(text) if any(c in text for c in self.ODD_SPACES) else b"".join(map(get, text.split()))
+            for text in map(self._lowered, texts)
+        ]
 
 
 @functools.lru_cache(maxsize=2)

@@ -98,6 +98,23 @@ def test_words_share_the_ids_of_their_letters(tokenizers_dir):
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(odd)] == [library.encode(t, add_special_tokens=False).ids for t in odd]
 
 
+def test_words_keep_their_ids_when_a_new_table_begins(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "WORDS_KEPT", 2)
+    encoder = token_files.WordEncoder(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    texts = ["one two, thr\u00e9e \u00c9t\u00c9 4th"]
+    first = encoder.encode(texts)
+    encoder.tokenizer = encoder.model = None  # nothing is encoded again
+    assert encoder.encode(texts) == first
+
+
+def test_words_of_all_latin_letters_equal_the_library(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    letters = [c for c in map(chr, range(0x260)) if c.isalpha()]
+    words = [f"{a}n{b}" for a, b in zip(letters, letters[7:])] + ["".join(letters)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(words)] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 @pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
 def test_very_long_runs_of_white_space(tokenizers_dir, blank):
     encoding = lengths._encoding(os.path.join(tokenizers_dir, "byte_bpe_50k.tiktoken"))
